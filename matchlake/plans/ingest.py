@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from matchlake.operators import fixtures as fx
 from matchlake.operators import marts, predictions
 from matchlake.operators import statistics as st
-from matchlake.plans.shared import LakeViews
+from matchlake.plans.shared import (
+    LakeViews,
+    sql_good,
+    sql_metrics,
+    sql_trim,
+    sql_weekly_metric,
+    sql_whole,
+    with_lake_views,
+)
 from matchlake.sources.lake import Lake
 
 
@@ -132,3 +140,95 @@ def fixture_team_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Fixtures whose statistics teams differ from the fixture's teams."""
     v = LakeViews(spark, root)
     return marts.fixture_team_mismatch(v.current_fixtures, v.current_statistics)
+
+
+# Reference SQL (DuckDB) for the queries above, over the landed tables.
+
+_WEEKLY_ROWS = """
+  SELECT r.fixture.id AS idfixture, r.fixture.status.long AS status,
+    substr(r.fixture.date, 1, 10) AS date, substr(r.fixture.date, 12, 5) AS time,
+    r.teams.home.id AS idhometeam, r.teams.away.id AS idawayteam,
+    r.goals.home AS goalshometeam, r.goals.away AS goalsawayteam
+  FROM fixture_responses, unnest(response) AS u(r)"""
+
+FLATTEN_FIXTURES_WEEKLY_SQL = _WEEKLY_ROWS
+FLATTEN_FIXTURES_BACKFILL_SQL = """
+  SELECT r.fixture_id AS idfixture, r.status AS status,
+    substr(r.event_date, 1, 10) AS date, substr(r.event_date, 12, 5) AS time,
+    r.homeTeam.team_id AS idhometeam, r.awayTeam.team_id AS idawayteam,
+    r.goalsHomeTeam AS goalshometeam, r.goalsAwayTeam AS goalsawayteam
+  FROM backfill_fixtures, unnest(api.fixtures) AS u(r)"""
+FINISHED_FIXTURES_SQL = f"SELECT * FROM ({_WEEKLY_ROWS}) WHERE status = 'Match Finished'"
+FILTER_STATUS_PREFIX_SQL = (f"SELECT * FROM ({_WEEKLY_ROWS}) "
+                            "WHERE regexp_matches(status, '^(?:Match Finished)')")
+INGEST_FIXTURES_SQL = with_lake_views("""
+  SELECT file_key, idfixture, status, date, time, idhometeam, idawayteam, goalshometeam,
+    goalsawayteam, idleague, season, round, kickoff_ts, snapshot_ts FROM weekly_snapshots""")
+UNION_SNAPSHOTS_SQL = with_lake_views("""
+  SELECT idfixture, status, date, time, idhometeam, idawayteam, goalshometeam, goalsawayteam, idleague, season, round, kickoff_ts, snapshot_ts, source, file_key, as_of
+  FROM snapshots""")
+CURRENT_FIXTURES_SQL = with_lake_views("""
+  SELECT idfixture, status, date, time, idhometeam, idawayteam, goalshometeam, goalsawayteam, idleague, season, round, kickoff_ts, snapshot_ts, source, file_key, as_of
+  FROM current_fixtures""")
+KICKOFF_TIMES_SQL = with_lake_views("""
+  SELECT file_key, idfixture, iso, date, time, kickoff_ts, CAST(kickoff_ts AS DATE) AS utc_date
+  FROM snapshots""")
+PIVOT_STATISTICS_WEEKLY_SQL = f"""
+  SELECT {sql_whole('parameters.fixture', 'BIGINT')} AS idfixture,
+    response[1].team.id AS idhometeam, response[2].team.id AS idawayteam,
+    {sql_metrics(sql_weekly_metric('response[1]'), sql_weekly_metric('response[2]'))}
+  FROM statistics_responses WHERE len(response) >= 2"""
+INGEST_STATISTICS_SQL = with_lake_views("SELECT * FROM weekly_statistics")
+CURRENT_STATISTICS_SQL = with_lake_views("SELECT * EXCLUDE (landed_ts, source), landed_ts, source FROM current_statistics")
+BACKFILL_STATISTICS_SQL = with_lake_views(
+    "SELECT * EXCLUDE (file_key, landed_ts) FROM backfill_statistics_rows")
+QUARANTINE_STATISTICS_SQL = f"""
+  SELECT DISTINCT ON (file_key, landed_ts) file_key, landed_ts,
+    {sql_whole('parameters.fixture', 'BIGINT')} AS idfixture, len(response)::INTEGER AS teams,
+    CASE WHEN NOT {sql_good('errors')} THEN 'error' WHEN len(response) = 0 THEN 'no_teams'
+         ELSE 'one_team' END AS reason
+  FROM statistics_responses WHERE NOT {sql_good('errors')} OR len(response) < 2"""
+_PCT = "CASE WHEN regexp_matches({t}, '^[0-9]+(\\.[0-9]+)?%$') THEN try_cast(rtrim({t}, '%') AS DOUBLE) END"
+POSSESSION_PCT_SQL = with_lake_views(f"""
+  SELECT idfixture, home_pct, away_pct,
+    CASE WHEN home_pct IS NOT NULL AND away_pct IS NOT NULL THEN home_pct + away_pct = 100 END AS sum_ok
+  FROM (SELECT idfixture,
+    {_PCT.format(t=sql_trim('ballpossessionhometeam'))} AS home_pct,
+    {_PCT.format(t=sql_trim('ballpossessionawayteam'))} AS away_pct FROM current_statistics)""")
+METRIC_CATALOG_SQL = f"""
+  WITH v AS (
+    SELECT s.type AS metric, s.value AS value
+    FROM statistics_responses, unnest(response) AS e(e), unnest(e.statistics) AS x(s)
+    UNION ALL SELECT s.name, s.home FROM backfill_statistics, unnest(api.statistics) AS x(s)
+    UNION ALL SELECT s.name, s.away FROM backfill_statistics, unnest(api.statistics) AS x(s)),
+  c AS (SELECT metric, value, {sql_trim('value')} AS t FROM v)
+  SELECT metric, count(*) AS values,
+    count(*) FILTER (regexp_matches(t, '^[+-]?[0-9]+$')) AS as_count,
+    count(*) FILTER (regexp_matches(t, '^[0-9]+(\\.[0-9]+)?%$')) AS as_percent,
+    count(*) FILTER (value IS NOT NULL AND t = '') AS empty,
+    count(*) FILTER (value IS NULL) AS nulls,
+    count(*) FILTER (value IS NOT NULL AND t <> '' AND NOT regexp_matches(t, '^[+-]?[0-9]+$')
+                     AND NOT regexp_matches(t, '^[0-9]+(\\.[0-9]+)?%$')) AS other
+  FROM c GROUP BY metric"""
+PARSE_PREDICTION_LINES_SQL = with_lake_views("SELECT * FROM parsed_predictions")
+PREDICTION_CONFLICTS_SQL = with_lake_views("""
+  SELECT idfixture, idteam, count(*) AS lines, count(DISTINCT file_key) AS files,
+    min(xgoals) AS min_xg, max(xgoals) AS max_xg,
+    arg_max(xgoals, {'a': landed_ts, 'b': file_key, 'c': line_no}) AS kept_xg
+  FROM parsed_predictions GROUP BY 1, 2 HAVING count(*) > 1""")
+BUILD_TEAM_MATCH_SQL = with_lake_views("SELECT * FROM team_match")
+BUILD_TRAINING_SET_SQL = with_lake_views("""
+  SELECT goals, shotsongoal, shotsinsidebox, totalshots, ballpossession FROM team_match
+  WHERE goals IS NOT NULL""")
+SPLIT_TRAIN_VALIDATION_SQL = with_lake_views("""
+  SELECT idfixture, idteam,
+    CASE WHEN ('0x' || substr(md5(CAST(idfixture AS VARCHAR)), 1, 8))::UBIGINT % 100 < 20
+         THEN 'validation' ELSE 'train' END AS split
+  FROM team_match WHERE goals IS NOT NULL""")
+FIXTURE_TEAM_MISMATCH_SQL = with_lake_views("""
+  SELECT f.idfixture, f.idhometeam AS fixture_home, f.idawayteam AS fixture_away,
+    s.idhometeam AS stats_home, s.idawayteam AS stats_away,
+    CASE WHEN s.idhometeam IS NOT DISTINCT FROM f.idawayteam
+          AND s.idawayteam IS NOT DISTINCT FROM f.idhometeam THEN 'swapped' ELSE 'different' END AS kind
+  FROM current_fixtures f JOIN current_statistics s USING (idfixture)
+  WHERE s.idhometeam IS DISTINCT FROM f.idhometeam OR s.idawayteam IS DISTINCT FROM f.idawayteam""")

@@ -83,3 +83,142 @@ class LakeViews:
     def match_candidates(self) -> DataFrame:
         return marts.match_candidates(self.current_fixtures, self.current_statistics,
                                       self.chosen_predictions)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the same derived tables, written from the
+# table descriptions independently of the DataFrame code. Tests run it over
+# the landed tables, registered as views under their own names, and compare.
+# ---------------------------------------------------------------------------
+
+def sql_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def sql_whole(x: str, t: str = "INTEGER") -> str:
+    return f"CASE WHEN regexp_matches({sql_trim(x)}, '^[+-]?[0-9]+$') THEN try_cast({sql_trim(x)} AS {t}) END"
+
+
+def sql_good(errors: str) -> str:
+    return f"coalesce({sql_trim(errors)} = '[]', false)"
+
+
+def sql_metrics(home: str, away: str) -> str:
+    names = [("shotsongoal", "Shots on Goal"), ("shotsinsidebox", "Shots insidebox"),
+             ("totalshots", "Total Shots"), ("ballpossession", "Ball Possession")]
+    out = []
+    for stem, name in names:
+        for side, fn in (("hometeam", home), ("awayteam", away)):
+            v = fn(name)
+            out.append(f"{v if stem == 'ballpossession' else sql_whole(v)} AS {stem}{side}")
+    return ",\n      ".join(out)
+
+
+def sql_weekly_metric(entry: str):
+    return lambda name: f"list_filter({entry}.statistics, lambda s: s.type = '{name}')[1].value"
+
+
+def sql_backfill_metric(side: str):
+    return lambda name: f"list_filter(api.statistics, lambda s: s.name = '{name}')[1].{side}"
+
+
+SQL_FIRST_ORDER = ("as_of DESC NULLS LAST, snapshot_ts DESC NULLS LAST, "
+                   "coalesce(starts_with(status, 'Match Finished'), false) DESC, "
+                   "(source = 'weekly') DESC, file_key DESC")
+
+LAKE_VIEWS_SQL = f"""
+weekly_snapshots AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT f.file_key, r.fixture.id AS idfixture, r.fixture.status.long AS status,
+      substr(r.fixture.date, 1, 10) AS date, substr(r.fixture.date, 12, 5) AS time,
+      r.teams.home.id AS idhometeam, r.teams.away.id AS idawayteam,
+      r.goals.home AS goalshometeam, r.goals.away AS goalsawayteam,
+      r.league.id AS idleague, r.league.season AS season, r.league.round AS round,
+      try_strptime(r.fixture.date, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' AS kickoff_ts,
+      f.landed_ts AS snapshot_ts, 'weekly' AS source,
+      try_cast(f.parameters."from" AS DATE) + 7 AS as_of, r.fixture.date AS iso,
+      row_number() OVER (PARTITION BY f.file_key, f.landed_ts, r.fixture.id ORDER BY pos) AS rn
+    FROM fixture_responses f, unnest(f.response) WITH ORDINALITY AS u(r, pos)
+    WHERE {sql_good('f.errors')}) WHERE rn = 1),
+backfill_snapshots AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT b.file_key, r.fixture_id AS idfixture, r.status AS status,
+      substr(r.event_date, 1, 10) AS date, substr(r.event_date, 12, 5) AS time,
+      r.homeTeam.team_id AS idhometeam, r.awayTeam.team_id AS idawayteam,
+      r.goalsHomeTeam AS goalshometeam, r.goalsAwayTeam AS goalsawayteam,
+      b.idleague, b.season, r.round AS round,
+      try_strptime(r.event_date, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' AS kickoff_ts,
+      b.landed_ts AS snapshot_ts, 'backfill' AS source, CAST(b.landed_ts AS DATE) AS as_of,
+      r.event_date AS iso,
+      row_number() OVER (PARTITION BY b.file_key, b.landed_ts, r.fixture_id ORDER BY pos) AS rn
+    FROM backfill_fixtures b, unnest(b.api.fixtures) WITH ORDINALITY AS u(r, pos)) WHERE rn = 1),
+snapshots AS (SELECT * FROM weekly_snapshots UNION ALL SELECT * FROM backfill_snapshots),
+current_fixtures AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY idfixture ORDER BY {SQL_FIRST_ORDER}) AS rn
+    FROM snapshots WHERE idfixture IS NOT NULL) WHERE rn = 1),
+weekly_statistics AS (
+  SELECT DISTINCT ON (file_key, landed_ts) file_key, landed_ts,
+      {sql_whole('parameters.fixture', 'BIGINT')} AS idfixture,
+      response[1].team.id AS idhometeam, response[2].team.id AS idawayteam,
+      {sql_metrics(sql_weekly_metric('response[1]'), sql_weekly_metric('response[2]'))}
+  FROM statistics_responses WHERE {sql_good('errors')} AND len(response) >= 2),
+backfill_finished AS (
+  SELECT r.fixture_id AS idfixture, min({{'h': r.homeTeam.team_id, 'a': r.awayTeam.team_id}}) AS t
+  FROM backfill_fixtures, unnest(api.fixtures) AS u(r)
+  WHERE r.status = 'Match Finished' GROUP BY 1),
+backfill_statistics_rows AS (
+  SELECT b.file_key, b.landed_ts, k.idfixture, k.t.h AS idhometeam, k.t.a AS idawayteam,
+      {sql_metrics(sql_backfill_metric('home'), sql_backfill_metric('away'))}
+  FROM (SELECT *, CASE WHEN regexp_extract(file_key, '-statistics-([0-9]+)\\.json$', 1) <> ''
+          THEN try_cast(regexp_extract(file_key, '-statistics-([0-9]+)\\.json$', 1) AS BIGINT)
+          END AS fid FROM backfill_statistics) b
+  JOIN backfill_finished k ON k.idfixture = b.fid),
+current_statistics AS (
+  SELECT * EXCLUDE (rn, file_key) FROM (
+    SELECT *, row_number() OVER (PARTITION BY idfixture
+        ORDER BY landed_ts DESC NULLS LAST, (source = 'weekly') DESC, file_key DESC) AS rn
+    FROM (SELECT *, 'weekly' AS source FROM weekly_statistics
+          UNION ALL BY NAME SELECT *, 'backfill' AS source FROM backfill_statistics_rows)
+    WHERE idfixture IS NOT NULL) WHERE rn = 1),
+prediction_lines AS (
+  SELECT file_key, line_no, landed_ts, regexp_replace(line, '\\r+$', '') AS l FROM xg_lines),
+parsed_predictions AS (
+  SELECT * FROM (
+    SELECT file_key, line_no,
+      try_cast(regexp_extract(l, '{{re}}', 1) AS BIGINT) AS idfixture,
+      try_cast(regexp_extract(l, '{{re}}', 2) AS BIGINT) AS idteam,
+      try_cast(regexp_extract(l, '{{re}}', 3) AS DOUBLE) AS xgoals, landed_ts
+    FROM prediction_lines WHERE regexp_matches(l, '{{re}}'))
+  WHERE idfixture IS NOT NULL AND idteam IS NOT NULL),
+chosen_predictions AS (
+  SELECT idfixture, idteam, xgoals FROM (
+    SELECT *, row_number() OVER (PARTITION BY idfixture, idteam
+        ORDER BY landed_ts DESC, file_key DESC, line_no DESC) AS rn FROM parsed_predictions)
+  WHERE rn = 1),
+team_match AS (
+  SELECT f.idfixture, f.idhometeam AS idteam, f.goalshometeam AS goals,
+      s.shotsongoalhometeam AS shotsongoal, s.shotsinsideboxhometeam AS shotsinsidebox,
+      s.totalshotshometeam AS totalshots, s.ballpossessionhometeam AS ballpossession
+  FROM current_fixtures f JOIN current_statistics s USING (idfixture, idhometeam, idawayteam)
+  UNION ALL
+  SELECT f.idfixture, f.idawayteam, f.goalsawayteam, s.shotsongoalawayteam,
+      s.shotsinsideboxawayteam, s.totalshotsawayteam, s.ballpossessionawayteam
+  FROM current_fixtures f JOIN current_statistics s USING (idfixture, idhometeam, idawayteam)),
+results AS (
+  SELECT * FROM current_fixtures
+  WHERE coalesce(starts_with(status, 'Match Finished'), false)
+    AND goalshometeam IS NOT NULL AND goalsawayteam IS NOT NULL),
+results_xg AS (
+  SELECT r.*, h.xgoals AS xg_home, a.xgoals AS xg_away FROM results r
+  LEFT JOIN chosen_predictions h ON h.idfixture = r.idfixture AND h.idteam = r.idhometeam
+  LEFT JOIN chosen_predictions a ON a.idfixture = r.idfixture AND a.idteam = r.idawayteam),
+stats_results_xg AS (
+  SELECT * FROM results_xg WHERE idfixture IN (SELECT idfixture FROM current_statistics))
+"""
+
+
+def with_lake_views(query: str) -> str:
+    """A full DuckDB query: the shared views above, then ``query``."""
+    from matchlake.operators.predictions import LINE_RE
+    return "WITH " + LAKE_VIEWS_SQL.replace("{re}", LINE_RE) + query
