@@ -155,7 +155,8 @@ def team_name_mismatches(fixture_responses: DataFrame, team_codes: DataFrame) ->
 
 
 def approx_distinct(df: DataFrame, groups: Sequence[str], columns: dict[str, Column],
-                    exact_below: int = 100, rsd: float = 0.01) -> DataFrame:
+                    exact_below: int = 100, rsd: float = 0.01,
+                    with_rows: bool = False) -> DataFrame:
     """HyperLogLog distinct counts per group, made exact where the count is small.
 
     The sketch runs in one pass with partial aggregation. Where a group's
@@ -170,6 +171,7 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], columns: dict[str, Col
     valued = df.select(*(groups or [F.lit(0).alias("_g")]),
                        *[c.alias(n) for n, c in columns.items()])
     est = valued.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
         *[F.approx_count_distinct(n, rsd).alias(f"_a_{n}") for n in names])
     any_small = F.lit(False)
     for n in names:
@@ -181,4 +183,5 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], columns: dict[str, Col
                     for n in names]))
     out = [F.when(F.col(f"_a_{n}") < margin, F.col(f"_e_{n}")).otherwise(F.col(f"_a_{n}"))
            .alias(n) for n in names]
-    return est.join(exact, keys, "left").select(*groups, *out)
+    rows = [F.col("rows")] if with_rows else []
+    return est.join(exact, keys, "left").select(*groups, *out, *rows)

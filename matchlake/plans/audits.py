@@ -66,12 +66,11 @@ def approx_teams_per_league(spark: SparkSession, root: str) -> DataFrame:
     teams = (snaps.select("idleague", "season", F.explode(F.array("idhometeam", "idawayteam"))
                           .alias("idteam")))
     t = audit.approx_distinct(teams, ["idleague", "season"], {"approx_teams": F.col("idteam")})
-    f = audit.approx_distinct(snaps, ["idleague", "season"], {"approx_fixtures": F.col("idfixture")})
-    n = snaps.groupBy("idleague", "season").agg(F.count(F.lit(1)).alias("snapshots"))
-    keys = ["idleague", "season"]
-    return (t.join(f, keys, "full_outer").join(n, keys, "inner")
+    f = audit.approx_distinct(snaps, ["idleague", "season"], {"approx_fixtures": F.col("idfixture")},
+                              with_rows=True)
+    return (f.join(t, ["idleague", "season"], "left")
             .select("idleague", "season", F.col("approx_teams").cast("bigint"),
-                    F.col("approx_fixtures").cast("bigint"), "snapshots"))
+                    F.col("approx_fixtures").cast("bigint"), F.col("rows").alias("snapshots")))
 
 
 def decode_file_events(spark: SparkSession, root: str) -> DataFrame:
