@@ -74,7 +74,9 @@ def late_landings(fixture_responses: DataFrame, statistics_responses: DataFrame)
 
 
 def _history_order() -> list[Column]:
-    return [F.col("as_of"), F.col("snapshot_ts"), F.col("source"), F.col("file_key")]
+    # Oldest first; an unknown run day counts as oldest, as in current_fixtures.
+    return [F.col("as_of").asc_nulls_first(), F.col("snapshot_ts").asc_nulls_first(),
+            F.col("source"), F.col("file_key")]
 
 
 def fixture_status_history(snapshots: DataFrame) -> DataFrame:
@@ -82,8 +84,8 @@ def fixture_status_history(snapshots: DataFrame) -> DataFrame:
     w = Window.partitionBy("idfixture").orderBy(*_history_order())
     prev = F.lag(F.struct(F.col("status").alias("s")), 1).over(w)
     changed = prev.isNull() | ~prev["s"].eqNullSafe(F.col("status"))
-    step = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_history_order())],
-                    F.col("status").alias("status"))
+    keys = [F.col("as_of"), F.col("snapshot_ts"), F.col("source"), F.col("file_key")]
+    step = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(keys)], F.col("status").alias("status"))
     marked = snapshots.select("idfixture", step.alias("step"), changed.alias("changed"))
     hist = marked.groupBy("idfixture").agg(
         F.count(F.lit(1)).alias("snapshots"),
@@ -96,7 +98,7 @@ def fixture_status_history(snapshots: DataFrame) -> DataFrame:
 
 def rescheduled_fixtures(snapshots: DataFrame) -> DataFrame:
     """Fixtures whose kick-off moved between snapshots, first and latest kick-off."""
-    order = F.struct(*_history_order())
+    order = F.struct("as_of", "snapshot_ts", "source", "file_key")
     per = snapshots.groupBy("idfixture").agg(
         F.count_distinct("kickoff_ts").alias("kickoffs"),
         F.min_by("kickoff_ts", order).alias("first_kickoff"),

@@ -111,7 +111,8 @@ FIXTURE_STATUS_HISTORY_SQL = with_lake_views("""
   , o AS (
     SELECT idfixture, status, row_number() OVER w AS rn,
       lag(status) OVER w AS prev, count(*) OVER (PARTITION BY idfixture) AS snapshots
-    FROM snapshots WINDOW w AS (PARTITION BY idfixture ORDER BY as_of, snapshot_ts, source, file_key)),
+    FROM snapshots WINDOW w AS (PARTITION BY idfixture
+        ORDER BY as_of NULLS FIRST, snapshot_ts NULLS FIRST, source, file_key)),
   k AS (SELECT * FROM o WHERE rn = 1 OR prev IS DISTINCT FROM status)
   SELECT idfixture, list(status ORDER BY rn) AS statuses, any_value(snapshots) AS snapshots,
     CAST(count(*) - 1 AS INTEGER) AS changes, arg_max(status, rn) AS final_status
@@ -119,7 +120,7 @@ FIXTURE_STATUS_HISTORY_SQL = with_lake_views("""
 
 RESCHEDULED_FIXTURES_SQL = with_lake_views("""
   , o AS (SELECT *, row_number() OVER (PARTITION BY idfixture
-        ORDER BY as_of, snapshot_ts, source, file_key) AS rn,
+        ORDER BY as_of NULLS FIRST, snapshot_ts NULLS FIRST, source, file_key) AS rn,
       count(*) OVER (PARTITION BY idfixture) AS n FROM snapshots)
   SELECT idfixture, any_value(kickoff_ts) FILTER (rn = 1) AS first_kickoff,
     any_value(kickoff_ts) FILTER (rn = n) AS last_kickoff,
