@@ -185,9 +185,7 @@ def train_linear(spark: SparkSession, root: str, reg_param: float = 0.0,
                  elastic_net: float = 0.0) -> DataFrame:
     """Least-squares coefficients of goals on the assembled features (no penalty by default)."""
     fs = feature_set(spark, root)
-    params = {"regParam": reg_param, "elasticNetParam": elastic_net, "solver": "normal"}
-    fitted = models.regressor("linear", "assembled", params).fit(fs.train)
-    return models.linear_terms(spark, fitted)
+    return models.least_squares(spark, fs.train, "assembled", reg_param, elastic_net)
 
 
 def train_boosted_trees(spark: SparkSession, root: str, max_iter: int = 50, max_depth: int = 5,

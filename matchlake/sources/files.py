@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# CSV options shared by writer and reader: nulls get their own marker so that
+# empty text survives, and white space inside values is kept as written.
+CSV_OPTIONS = {"escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 CORRUPT = "corrupt"
 
 
@@ -19,12 +23,12 @@ def write_csv(df: DataFrame, path: str, num_files: int | None = None, mode: str
     choice that scales.
     """
     out = df.repartition(num_files) if num_files else df
-    out.write.mode(mode).option("header", header).option("escape", '"').csv(path)
+    out.write.mode(mode).option("header", header).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read CSV files back with an explicit schema (no inference pass)."""
-    return (spark.read.schema(schema).option("header", header).option("escape", '"')
+    return (spark.read.schema(schema).option("header", header).options(**CSV_OPTIONS)
             .option("mode", "PERMISSIVE").csv(path))
 
 
