@@ -23,9 +23,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters trimmed from text: blank, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trimmed(c) -> Column:
     """Text without leading or trailing white space (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def whole_number(c, type_name: str = "int") -> Column:

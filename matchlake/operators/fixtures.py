@@ -71,13 +71,11 @@ def filter_status_prefix(fixtures: DataFrame, pattern: str = "Match Finished",
     return fixtures.where(F.col("status").rlike(f"^(?:{pattern})"))
 
 
-def weekly_snapshots(fixture_responses: DataFrame) -> DataFrame:
-    """Every fixture of every good weekly document, one row per (document, fixture id).
+def weekly_items(fixture_responses: DataFrame) -> DataFrame:
+    """Every listed fixture of every good weekly document, with its position in the list.
 
-    Copies of a document (same key and landing time) collapse, and a fixture
-    listed twice in one document keeps its first element. The run day
-    (``as_of``) is the request's start date plus 7 days. ``iso`` keeps the
-    landed kick-off text.
+    The run day (``as_of``) is the request's start date plus 7 days; ``iso``
+    keeps the landed kick-off text. Copies of a document are not collapsed.
     """
     items = (fixture_responses
              .where(good_document(F.col("errors")))
@@ -93,11 +91,24 @@ def weekly_snapshots(fixture_responses: DataFrame) -> DataFrame:
         F.lit("weekly").alias("source"),
         F.date_add(F.try_to_date("date_from"), 7).alias("as_of"),
         r["fixture"]["date"].alias("iso"))
-    return first_per_key(flat, ["file_key", "snapshot_ts", "idfixture"], [F.col("pos")]).drop("pos")
+    return flat
 
 
-def backfill_snapshots(backfill_fixtures: DataFrame) -> DataFrame:
-    """Every fixture of every older-layout document, one row per (document, fixture id)."""
+def weekly_snapshots(fixture_responses: DataFrame) -> DataFrame:
+    """One row per (document, fixture id) of good weekly documents.
+
+    Copies of a document (same key and landing time) collapse, and a fixture
+    listed twice in one document keeps its first element.
+    """
+    return _one_per_document(weekly_items(fixture_responses))
+
+
+def _one_per_document(items: DataFrame) -> DataFrame:
+    return first_per_key(items, ["file_key", "snapshot_ts", "idfixture"], [F.col("pos")]).drop("pos")
+
+
+def backfill_items(backfill_fixtures: DataFrame) -> DataFrame:
+    """Every fixture of every older-layout document, with its position in the list."""
     items = backfill_fixtures.select("file_key", "landed_ts", "idleague", "season",
                                      F.posexplode("api.fixtures").alias("pos", "r"))
     r = F.col("r")
@@ -109,7 +120,12 @@ def backfill_snapshots(backfill_fixtures: DataFrame) -> DataFrame:
         F.lit("backfill").alias("source"),
         F.to_date("landed_ts").alias("as_of"),
         r["event_date"].alias("iso"))
-    return first_per_key(flat, ["file_key", "snapshot_ts", "idfixture"], [F.col("pos")]).drop("pos")
+    return flat
+
+
+def backfill_snapshots(backfill_fixtures: DataFrame) -> DataFrame:
+    """One row per (document, fixture id) of older-layout documents, first element winning."""
+    return _one_per_document(backfill_items(backfill_fixtures))
 
 
 def ingest_fixtures(fixture_responses: DataFrame) -> DataFrame:
@@ -132,6 +148,13 @@ def union_snapshots(fixture_responses: DataFrame, backfill_fixtures: DataFrame,
             .unionByName(backfill_snapshots(backfill_fixtures).select(*cols)))
 
 
+def snapshot_candidates(fixture_responses: DataFrame, backfill_fixtures: DataFrame) -> DataFrame:
+    """Listed fixtures of both layouts with their list position, copies not collapsed."""
+    cols = [*SNAPSHOT_COLUMNS, "pos"]
+    return (weekly_items(fixture_responses).select(*cols)
+            .unionByName(backfill_items(backfill_fixtures).select(*cols)))
+
+
 def snapshot_order() -> list[Column]:
     """Newest first: run day, landing time, a result over no result, weekly, key."""
     return [F.col("as_of").desc_nulls_last(), F.col("snapshot_ts").desc_nulls_last(),
@@ -139,10 +162,19 @@ def snapshot_order() -> list[Column]:
             (F.col("source") == "weekly").desc(), F.col("file_key").desc()]
 
 
-def current_fixtures(snapshots: DataFrame) -> DataFrame:
-    """The newest snapshot per fixture id; a later snapshot wins even without goals."""
-    return first_per_key(snapshots.where(F.col("idfixture").isNotNull()), ["idfixture"],
-                         snapshot_order())
+def current_fixtures(candidates: DataFrame) -> DataFrame:
+    """The newest snapshot per fixture id; a later snapshot wins even without goals.
+
+    Given rows with a list position (``snapshot_candidates``), the earlier
+    element of a document wins a tie, so documents need no collapsing first:
+    copies tie on every column and either copy is the same row. That saves a
+    shuffle on the path every report takes.
+    """
+    order = snapshot_order()
+    if "pos" in candidates.columns:
+        order.append(F.col("pos").asc())
+    picked = first_per_key(candidates.where(F.col("idfixture").isNotNull()), ["idfixture"], order)
+    return picked.select(*SNAPSHOT_COLUMNS)
 
 
 def finished_results(current: DataFrame) -> DataFrame:

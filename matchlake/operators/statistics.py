@@ -41,15 +41,21 @@ STATISTICS_COLUMNS = [
 METRIC_COLUMNS = STATISTICS_COLUMNS[3:]
 
 
-def _metric_columns(home_value, away_value) -> list[Column]:
-    """Home and away metric columns, given functions from a metric name to its text."""
-    cols = []
-    for stem, name in METRICS.items():
-        for side, value in (("hometeam", home_value), ("awayteam", away_value)):
-            text = value(name)
-            col = text if stem == "ballpossession" else whole_number(text)
-            cols.append(col.alias(f"{stem}{side}"))
-    return cols
+def _metric_texts(home_value, away_value) -> list[Column]:
+    """Home and away metric texts, given functions from a metric name to its text."""
+    return [value(name).alias(f"{stem}{side}")
+            for stem, name in METRICS.items()
+            for side, value in (("hometeam", home_value), ("awayteam", away_value))]
+
+
+def _typed_metrics(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Counts read as whole numbers, possession text unchanged.
+
+    The lookups are projected first and typed in a second projection, so the
+    list search runs once per metric even though the parse reads it twice.
+    """
+    return df.select(*keep, *[F.col(c) if c.startswith("ballpossession") else
+                              whole_number(c).alias(c) for c in METRIC_COLUMNS])
 
 
 def _weekly_value(entry: Column):
@@ -61,15 +67,26 @@ def _weekly_value(entry: Column):
 def _weekly_row(response: Column) -> list[Column]:
     home, away = F.get(response, 0), F.get(response, 1)
     return [home["team"]["id"].alias("idhometeam"), away["team"]["id"].alias("idawayteam"),
-            *_metric_columns(_weekly_value(home), _weekly_value(away))]
+            *_metric_texts(_weekly_value(home), _weekly_value(away))]
+
+
+def _weekly_pivot(docs: DataFrame, keep: list[str]) -> DataFrame:
+    texts = docs.select(*keep, whole_number(F.col("parameters")["fixture"], "bigint").alias("idfixture"),
+                        *_weekly_row(F.col("response")))
+    return _typed_metrics(texts, [*keep, "idfixture", "idhometeam", "idawayteam"])
 
 
 def pivot_statistics_weekly(statistics_responses: DataFrame) -> DataFrame:
     """One row per weekly document with two or more team entries: entry 0 home, 1 away."""
-    return (statistics_responses.where(F.size("response") >= 2)
-            .select(whole_number(F.col("parameters")["fixture"], "bigint").alias("idfixture"),
-                    *_weekly_row(F.col("response")))
-            .select(*STATISTICS_COLUMNS))
+    return _weekly_pivot(statistics_responses.where(F.size("response") >= 2), []) \
+        .select(*STATISTICS_COLUMNS)
+
+
+def weekly_statistics_rows(statistics_responses: DataFrame) -> DataFrame:
+    """Pivoted rows of good documents (no error, two or more entries), copies not collapsed."""
+    good = statistics_responses.where(good_document(F.col("errors")) & (F.size("response") >= 2))
+    return _weekly_pivot(good, ["file_key", "landed_ts"]) \
+        .select("file_key", "landed_ts", *STATISTICS_COLUMNS)
 
 
 def ingest_statistics(statistics_responses: DataFrame) -> DataFrame:
@@ -78,12 +95,7 @@ def ingest_statistics(statistics_responses: DataFrame) -> DataFrame:
     The pivot projects each document down to a dozen columns before copies
     are collapsed, so the shuffle carries small rows, not whole documents.
     """
-    good = statistics_responses.where(good_document(F.col("errors")) & (F.size("response") >= 2))
-    return (good.select("file_key", "landed_ts",
-                        whole_number(F.col("parameters")["fixture"], "bigint").alias("idfixture"),
-                        *_weekly_row(F.col("response")))
-            .dropDuplicates(["file_key", "landed_ts"])
-            .select("file_key", "landed_ts", *STATISTICS_COLUMNS))
+    return weekly_statistics_rows(statistics_responses).dropDuplicates(["file_key", "landed_ts"])
 
 
 def quarantine_statistics(statistics_responses: DataFrame) -> DataFrame:
@@ -109,9 +121,10 @@ def _backfill_value(side: str):
 def pivot_statistics_backfill(backfill_statistics: DataFrame, keep_doc: bool = False) -> DataFrame:
     """One row per older-layout document, keyed by the fixture id in its file name."""
     doc = ["file_key", "landed_ts"] if keep_doc else []
-    return backfill_statistics.select(
+    texts = backfill_statistics.select(
         *doc, fixture_id_from_key("file_key").alias("idfixture"),
-        *_metric_columns(_backfill_value("home"), _backfill_value("away")))
+        *_metric_texts(_backfill_value("home"), _backfill_value("away")))
+    return _typed_metrics(texts, [*doc, "idfixture"])
 
 
 def backfill_statistics_rows(backfill_statistics: DataFrame, backfill_fixtures: DataFrame) -> DataFrame:
@@ -136,9 +149,10 @@ def backfill_statistics_rows(backfill_statistics: DataFrame, backfill_fixtures:
 def current_statistics(weekly: DataFrame, backfill: DataFrame) -> DataFrame:
     """Newest good statistics per fixture across both layouts.
 
-    ``weekly`` is ``ingest_statistics`` output and ``backfill`` is
-    ``backfill_statistics_rows`` output. The latest landing wins; on a tie the
-    weekly one, then the greater key.
+    ``weekly`` is ``ingest_statistics`` (or ``weekly_statistics_rows``)
+    output and ``backfill`` is ``backfill_statistics_rows`` output. The latest
+    landing wins; on a tie the weekly one, then the greater key. Copies of a
+    document tie on every column, so they need not be collapsed first.
     """
     cands = (weekly.withColumn("source", F.lit("weekly"))
              .unionByName(backfill.withColumn("source", F.lit("backfill")))

@@ -31,11 +31,12 @@ class LakeViews:
 
     @cached_property
     def current_fixtures(self) -> DataFrame:
-        return fx.current_fixtures(self.snapshots)
+        cands = fx.snapshot_candidates(self.lake.fixture_responses, self.lake.backfill_fixtures)
+        return fx.current_fixtures(cands)
 
     @cached_property
     def weekly_statistics(self) -> DataFrame:
-        return st.ingest_statistics(self.lake.statistics_responses)
+        return st.weekly_statistics_rows(self.lake.statistics_responses)
 
     @cached_property
     def backfill_statistics(self) -> DataFrame:
