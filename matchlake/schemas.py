@@ -44,3 +44,44 @@ def match_facts(scale: int = 4) -> StructType:
 
 
 TEAMS = _schema(("idteam", IntegerType()), ("code", StringType()), ("name", StringType()))
+
+
+# Landed document tables as the lake stores them (landing times as instants).
+LANDED_DDL = {
+    "fixture_responses": (
+        "file_key string, landed_ts timestamp, get string, "
+        "parameters struct<league:string,`from`:string,`to`:string,season:string>, errors string, "
+        "results int, paging struct<current:int,total:int>, "
+        "response array<struct<fixture:struct<id:bigint,referee:string,timezone:string,date:string,"
+        "timestamp:bigint,periods:struct<first:bigint,second:bigint>,"
+        "venue:struct<id:bigint,name:string,city:string>,"
+        "status:struct<long:string,short:string,elapsed:int>>,"
+        "league:struct<id:bigint,name:string,country:string,logo:string,flag:string,season:int,"
+        "round:string>,teams:struct<home:struct<id:bigint,name:string,logo:string,winner:boolean>,"
+        "away:struct<id:bigint,name:string,logo:string,winner:boolean>>,"
+        "goals:struct<home:int,away:int>,score:struct<halftime:struct<home:int,away:int>,"
+        "fulltime:struct<home:int,away:int>,extratime:struct<home:int,away:int>,"
+        "penalty:struct<home:int,away:int>>>>"),
+    "statistics_responses": (
+        "file_key string, landed_ts timestamp, idleague bigint, season int, get string, "
+        "parameters struct<fixture:string>, errors string, results int, "
+        "paging struct<current:int,total:int>, response array<struct<team:struct<id:bigint,"
+        "name:string,logo:string>,statistics:array<struct<type:string,value:string>>>>"),
+    "backfill_fixtures": (
+        "file_key string, landed_ts timestamp, idleague bigint, season int, "
+        "api struct<results:int,fixtures:array<struct<fixture_id:bigint,league_id:bigint,"
+        "event_date:string,event_timestamp:bigint,round:string,status:string,statusShort:string,"
+        "homeTeam:struct<team_id:bigint,team_name:string,logo:string>,"
+        "awayTeam:struct<team_id:bigint,team_name:string,logo:string>,goalsHomeTeam:int,"
+        "goalsAwayTeam:int,score:struct<halftime:string,fulltime:string,extratime:string,"
+        "penalty:string>>>>"),
+    "backfill_statistics": (
+        "file_key string, landed_ts timestamp, "
+        "api struct<results:int,statistics:array<struct<name:string,home:string,away:string>>>"),
+    "xg_lines": "file_key string, line_no int, line string, landed_ts timestamp",
+}
+
+
+def landed_schema(name: str) -> StructType:
+    """The fixed schema of a landed document table (needs an active session to parse)."""
+    return StructType.fromDDL(LANDED_DDL[name])
