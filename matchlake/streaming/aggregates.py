@@ -1,0 +1,203 @@
+"""Streaming goals against expected goals, kept equal to the batch report.
+
+All five landed sources are read as file streams and unioned into one
+envelope stream, so one ``foreachBatch`` sees every arrival in order. Each
+micro-batch
+
+1. upserts the current-state tables it feeds (fixtures, finished older-layout
+   pairs, statistics, chosen predictions), reading and rewriting only the
+   hash buckets its keys fall in;
+2. finds the (competition, season, team) groups its fixtures belong to, both
+   before and after the upsert, and recomputes just those groups from the
+   current-state tables;
+3. replaces those groups in the output table.
+
+A late prediction therefore updates its teams' figures rather than adding a
+row, and replaying a batch after a restart recomputes the same groups to the
+same values.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from matchlake.functions import first_per_key
+from matchlake.operators import fixtures as fx
+from matchlake.operators import predictions, standings
+from matchlake.operators import statistics as st
+from matchlake.streaming.jobs import _run, read_landed
+
+GROUP = ["idleague", "season", "idteam"]
+FX_COLS = [*fx.SNAPSHOT_COLUMNS, "pos"]
+
+
+def _envelope(kind: str, **structs: Column) -> list[Column]:
+    names = ("fx", "bf", "ws", "bs", "pr")
+    return [F.lit(kind).alias("kind")] + [
+        (structs[n] if n in structs else F.lit(None)).alias(n) for n in names]
+
+
+def envelope_stream(spark: SparkSession, dirs: dict[str, str]) -> DataFrame:
+    """One stream of typed arrivals from the five landed sources."""
+    weekly = fx.weekly_items(read_landed(spark, "fixture_responses", dirs["fixture_responses"]))
+    older = fx.backfill_items(read_landed(spark, "backfill_fixtures", dirs["backfill_fixtures"]))
+    stats = st.weekly_statistics_rows(read_landed(spark, "statistics_responses",
+                                                  dirs["statistics_responses"]))
+    bstats = st.pivot_statistics_backfill(read_landed(spark, "backfill_statistics",
+                                                      dirs["backfill_statistics"]), keep_doc=True)
+    preds = predictions.parse_prediction_lines(read_landed(spark, "xg_lines", dirs["xg_lines"]))
+    finished_pair = F.when(F.col("status") == "Match Finished",
+                           F.struct("idfixture", "idhometeam", "idawayteam"))
+    parts = [
+        weekly.select(*_envelope("fx", fx=F.struct(*FX_COLS))),
+        older.select(*_envelope("fx", fx=F.struct(*FX_COLS), bf=finished_pair)),
+        stats.select(*_envelope("ws", ws=F.struct(*stats.columns))),
+        bstats.select(*_envelope("bs", bs=F.struct(*bstats.columns))),
+        preds.select(*_envelope("pr", pr=F.struct(*preds.columns))),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+class _Tables:
+    """Bucketed Parquet tables of the stream's state, merged by key per micro-batch."""
+
+    def __init__(self, spark: SparkSession, base: str, buckets: int):
+        self.spark, self.base, self.buckets = spark, base, buckets
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}"
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """A state table read with its known schema; empty before its first write."""
+        if "bucket" not in schema.fieldNames():
+            schema = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def bucket(self, df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int"))
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        # Materialise first: the rows may have been read from the buckets replaced here.
+        rows = rows.checkpoint(eager=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path(name)))
+
+    def upsert(self, name: str, incoming: DataFrame, keys: list[str], pick) -> DataFrame:
+        """Merge ``incoming`` into table ``name`` with ``pick`` over the touched buckets."""
+        inc = self.bucket(incoming, keys)
+        touched = inc.select("bucket").distinct()
+        current = self.read(name, inc.schema).join(touched, "bucket", "left_semi")
+        self.write(name, pick(current.unionByName(inc)))
+        return self.read(name, inc.schema)
+
+    def replace(self, name: str, rows: DataFrame, affected: DataFrame, keys: list[str]) -> None:
+        """Replace the rows of the ``affected`` keys with ``rows`` (which may lack some)."""
+        new = self.bucket(rows, keys)
+        aff = self.bucket(affected, keys)
+        touched = sorted(r["bucket"] for r in aff.select("bucket").distinct().collect())
+        current = self.read(name, new.schema).where(F.col("bucket").isin(touched))
+        kept = current.join(aff, [*keys, "bucket"], "left_anti")
+        merged = kept.unionByName(new).checkpoint(eager=True)
+        present = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path(name)))
+        # A dynamic overwrite leaves alone a touched bucket that ends up empty,
+        # so such buckets are emptied explicitly (bucket ids are bounded).
+        for b in sorted(set(touched) - present):
+            (self.spark.createDataFrame([], new.drop("bucket").schema).write.mode("overwrite")
+             .parquet(f"{self.path(name)}/bucket={b}"))
+
+
+def _pick_fixture(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["idfixture"], [*fx.snapshot_order(), F.col("pos").asc()])
+
+
+def _pick_pair(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["idfixture"], [F.col("idhometeam"), F.col("idawayteam")])
+
+
+def _pick_doc(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, ["file_key", "landed_ts"], [F.col("idfixture")])
+
+
+def _pick_statistics(rows: DataFrame) -> DataFrame:
+    order = [F.col("landed_ts").desc_nulls_last(), (F.col("source") == "weekly").desc(),
+             F.col("file_key").desc()]
+    return first_per_key(rows, ["idfixture"], order)
+
+
+def _pick_prediction(rows: DataFrame) -> DataFrame:
+    order = [F.col("landed_ts").desc(), F.col("file_key").desc(), F.col("line_no").desc()]
+    return first_per_key(rows, ["idfixture", "idteam"], order)
+
+
+def _groups_of(fixtures: DataFrame) -> DataFrame:
+    return fixtures.select("idleague", "season",
+                           F.explode(F.array("idhometeam", "idawayteam")).alias("idteam"))
+
+
+def merge_batch(tables: _Tables):
+    """The foreachBatch body: upsert state, recompute touched groups, replace them."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.checkpoint(eager=True)
+        fxs = batch.where("kind = 'fx'").select("fx.*")
+        pairs = batch.where("bf IS NOT NULL").select("bf.*")
+        ws = batch.where("kind = 'ws'").select("ws.*").withColumn("source", F.lit("weekly"))
+        bs = batch.where("kind = 'bs'").select("bs.*")
+        pr = batch.where("kind = 'pr'").select("pr.*")
+        ids = (fxs.select("idfixture").unionByName(ws.select("idfixture"))
+               .unionByName(bs.select("idfixture")).unionByName(pr.select("idfixture"))
+               .where("idfixture IS NOT NULL").distinct()).checkpoint(eager=True)
+
+        fixtures_schema = fxs.schema
+        before = tables.read("fixtures", fixtures_schema).join(ids, "idfixture", "left_semi")
+        before_groups = _groups_of(before).checkpoint(eager=True)
+
+        current = tables.upsert("fixtures", fxs.where("idfixture IS NOT NULL"), ["idfixture"],
+                                _pick_fixture)
+        pair_table = tables.upsert("pairs", pairs, ["idfixture"], _pick_pair)
+        pivots = tables.upsert("backfill_pivots", bs, ["file_key", "landed_ts"], _pick_doc)
+        paired = (pivots.drop("bucket").join(ids, "idfixture", "left_semi")
+                  .join(pair_table.drop("bucket"), "idfixture", "inner")
+                  .withColumn("source", F.lit("backfill")))
+        cands = ws.unionByName(paired.select(*ws.columns)).where("idfixture IS NOT NULL")
+        stats = tables.upsert("statistics", cands, ["idfixture"], _pick_statistics)
+        chosen = tables.upsert("predictions", pr, ["idfixture", "idteam"], _pick_prediction)
+
+        after = current.drop("bucket").join(ids, "idfixture", "left_semi")
+        groups = before_groups.unionByName(_groups_of(after)).where(
+            "idteam IS NOT NULL").distinct().checkpoint(eager=True)
+        leagues = groups.select("idleague", "season").distinct()
+        matches = (fx.finished_results(current.drop("bucket"))
+                   .join(leagues, ["idleague", "season"], "left_semi")
+                   .join(stats.select("idfixture"), "idfixture", "left_semi"))
+        with_xg = standings.with_predictions(
+            matches, chosen.select("idfixture", "idteam", "xgoals"))
+        recomputed = (standings.goals_vs_expected(with_xg)
+                      .join(groups, GROUP, "left_semi"))
+        tables.replace("goals_vs_expected", recomputed, groups, GROUP)
+    return run
+
+
+def run_goals_vs_expected_stream(spark: SparkSession, dirs: dict[str, str], base: str,
+                                 checkpoint: str, buckets: int = 32) -> None:
+    """Run the streaming aggregate over whatever has landed (available-now trigger)."""
+    tables = _Tables(spark, base, buckets)
+    q = (envelope_stream(spark, dirs).writeStream.foreachBatch(merge_batch(tables))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(q)
+
+
+def read_goals_vs_expected(spark: SparkSession, base: str) -> DataFrame:
+    """The streamed aggregate in the columns of the batch report."""
+    return spark.read.parquet(f"{base}/goals_vs_expected").drop("bucket")

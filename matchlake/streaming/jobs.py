@@ -88,7 +88,6 @@ def _bucketed_merge(table: str, keys: list[str], pick: Callable[[DataFrame], Dat
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         incoming = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
         touched = incoming.select("bucket").distinct()
         try:
@@ -100,7 +99,8 @@ def _bucketed_merge(table: str, keys: list[str], pick: Callable[[DataFrame], Dat
             merged = pick(incoming)
         # Materialise before overwriting the buckets the merge read from.
         merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(table)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
     return merge
 
 
