@@ -157,11 +157,13 @@ def team_name_mismatches(fixture_responses: DataFrame, team_codes: DataFrame) ->
 
 
 def approx_distinct(df: DataFrame, groups: Sequence[str], columns: dict[str, Column],
-                    exact_below: int = 100, rsd: float = 0.01,
+                    exact_below: int = 100, lg_k: int = 14,
                     with_rows: bool = False) -> DataFrame:
     """HyperLogLog distinct counts per group, made exact where the count is small.
 
-    The sketch runs in one pass with partial aggregation. Where a group's
+    The sketch (DataSketches HLL, 2^lg_k buckets, about 1.04 / sqrt(2^lg_k)
+    relative error: 0.8% at the default) is a compact binary buffer that
+    merges across partitions, so one pass with partial aggregation builds it. Where a group's
     estimate for a column falls under a safety margin above ``exact_below``,
     a second pass counts that column exactly for that group only; such
     columns hold few distinct values, so the map-side aggregate collapses
@@ -174,12 +176,17 @@ def approx_distinct(df: DataFrame, groups: Sequence[str], columns: dict[str, Col
                        *[c.alias(n) for n, c in columns.items()])
     est = valued.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.approx_count_distinct(n, rsd).alias(f"_a_{n}") for n in names])
+        *[F.round(F.hll_sketch_estimate(F.hll_sketch_agg(n, lg_k))).cast("bigint").alias(f"_a_{n}")
+          for n in names])
     any_small = F.lit(False)
     for n in names:
         any_small = any_small | (F.col(f"_a_{n}") < margin)
     flags = est.where(any_small).select(
         *keys, *[(F.col(f"_a_{n}") < margin).alias(f"_s_{n}") for n in names])
+    # Without groups the flags are one row: broadcast it, so the rows are not
+    # all hashed on one constant key into a single task. With groups, the
+    # flags have one row per group and adaptive execution decides by size.
+    flags = flags if groups else F.broadcast(flags)
     exact = (valued.join(flags, keys, "inner").groupBy(*keys)
              .agg(*[F.count_distinct(F.when(F.col(f"_s_{n}"), F.col(n))).alias(f"_e_{n}")
                     for n in names]))

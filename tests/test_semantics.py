@@ -215,3 +215,21 @@ def test_changed_xg_and_merge(spark):
     assert merged.where("idfixture = 1").first()["xgoalshometeam"] == D("0.5")
     assert merged.count() == 3 and merged.schema.simpleString() == spark.createDataFrame(
         [], schema).schema.simpleString()
+
+
+def test_approx_distinct_is_exact_when_small_and_close_when_large(spark):
+    from matchlake.operators.audit import approx_distinct
+    rows = spark.range(200_000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") % 97).alias("small"),
+        F.col("id").alias("large"), F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 41)
+        .alias("nullable"))
+    got = {r["g"]: r for r in approx_distinct(rows, ["g"], {c: F.col(c) for c in
+                                                             ("small", "large", "nullable")},
+                                              with_rows=True).collect()}
+    exact = {r["g"]: r for r in rows.groupBy("g").agg(
+        *[F.count_distinct(c).alias(c) for c in ("small", "large", "nullable")]).collect()}
+    for g in range(3):
+        assert got[g]["small"] == exact[g]["small"]
+        assert got[g]["nullable"] == exact[g]["nullable"]
+        assert abs(got[g]["large"] - exact[g]["large"]) <= 0.05 * exact[g]["large"]
+        assert got[g]["rows"] == rows.where(F.col("g") == g).count()
