@@ -286,8 +286,8 @@ def train_xg_model(spark: SparkSession, root: str) -> DataFrame:
                         ("numeric_share", profile.profile_numeric_share(ts)),
                         ("describe", profile.profile_describe(ts, NUMERIC_TRAINING_COLUMNS)),
                         ("roles", profile.infer_column_roles(ts))):
-        table.write.mode("overwrite").parquet(f"{out}/profile/{name}")
-    tune_candidates(spark, root).write.mode("overwrite").parquet(f"{out}/trials")
+        table.write.parquet(f"{out}/profile/{name}")
+    tune_candidates(spark, root).write.parquet(f"{out}/trials")
     return final_xg_model(spark, root)
 
 

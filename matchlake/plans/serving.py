@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.operators import marts
 from matchlake.plans.shared import LakeViews, with_lake_views
 from matchlake.session import work_dir
-from matchlake.sources import files, jdbc
+from matchlake.sources import files, jdbc, versions
 from matchlake.sources.lake import Lake
 
 FIRST_LOAD_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
@@ -50,7 +50,7 @@ def run_match_facts(spark: SparkSession, root: str, out: str, scale: int = 4,
     """
     views = LakeViews(spark, root)
     cands = views.match_candidates
-    marts.match_facts_violations(cands).write.mode("overwrite").parquet(f"{out}/violations")
+    versions.write_version(marts.match_facts_violations(cands), f"{out}/violations")
     served = marts.served_match_facts(cands, scale)
     run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     appended = files.append_new_rows(served, f"{out}/match_facts", ["idfixture"],
@@ -65,7 +65,7 @@ def run_team_dimension(spark: SparkSession, root: str, out: str, jdbc_url: str |
                        jdbc_properties: dict | None = None) -> DataFrame:
     """The team job: write seed violations and load new teams; a rerun adds none."""
     seed = Lake(spark, root).team_codes
-    marts.team_seed_violations(seed).write.mode("overwrite").parquet(f"{out}/team_violations")
+    versions.write_version(marts.team_seed_violations(seed), f"{out}/team_violations")
     run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     appended = files.append_new_rows(marts.team_dimension(seed), f"{out}/teams", ["idteam"],
                                      f"{out}/staging/teams-{run}")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.audit import STATISTICS_KEY_PREFIX
+from matchlake.sources.versions import new_version
 
 FETCH_SCHEMA = ("request_id string, path string, params map<string,string>, target_key string, "
                 "status int, body string, error string, fetched_ts timestamp")
@@ -129,15 +130,14 @@ def statistics_requests(plan: DataFrame) -> DataFrame:
 def land_answers(fetched: DataFrame, folder: str) -> None:
     """Land each answer body as one JSON line by fetch date; failed calls are kept apart.
 
-    Landing overwrites by fetch date, so re-running a fetch of one day
-    replaces that day's documents rather than duplicating them.
+    Each run lands under its own run id, so documents carry the request key
+    and readers keep the newest landing per key.
     """
     ok = F.col("error").isNull() & (F.col("status") == 200)
     day = F.to_date("fetched_ts").alias("ingest_date")
+    run = F.lit(new_version()).alias("run")
     (fetched.where(ok).select(F.to_json(F.struct(
-        "target_key", "request_id", F.col("body"))).alias("value"), day)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").text(f"{folder}/documents"))
-    (fetched.where(~ok).select("request_id", "target_key", "status", "error", day)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").parquet(f"{folder}/failed"))
+        "target_key", "request_id", F.col("body"))).alias("value"), day, run)
+     .write.mode("append").partitionBy("ingest_date", "run").text(f"{folder}/documents"))
+    (fetched.where(~ok).select("request_id", "target_key", "status", "error", day, run)
+     .write.mode("append").partitionBy("ingest_date", "run").parquet(f"{folder}/failed"))

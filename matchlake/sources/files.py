@@ -87,7 +87,7 @@ def append_new_rows(df: DataFrame, table_path: str, keys: list[str], staging_pat
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         delta = df
-    delta.write.mode("overwrite").parquet(staging_path)
+    delta.write.parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     staged.write.mode("append").parquet(table_path)
     return staged

@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from matchlake.functions import first_per_key
 from matchlake.operators import fixtures as fx
 from matchlake.operators import predictions, standings
 from matchlake.operators import statistics as st
+from matchlake.sources import versions
 from matchlake.streaming.jobs import _run, read_landed
 
 GROUP = ["idleague", "season", "idteam"]
@@ -64,7 +65,7 @@ def envelope_stream(spark: SparkSession, dirs: dict[str, str]) -> DataFrame:
 
 
 class _Tables:
-    """Bucketed Parquet tables of the stream's state, merged by key per micro-batch."""
+    """Bucketed, versioned Parquet tables of the stream's state, merged by key per micro-batch."""
 
     def __init__(self, spark: SparkSession, base: str, buckets: int):
         self.spark, self.base, self.buckets = spark, base, buckets
@@ -73,49 +74,32 @@ class _Tables:
         return f"{self.base}/{name}"
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """A state table read with its known schema; empty before its first write."""
-        if "bucket" not in schema.fieldNames():
-            schema = StructType([*schema.fields, StructField("bucket", IntegerType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], schema)
+        """The newest version of every bucket of a state table (empty before its first write)."""
+        return versions.read_latest_buckets(self.spark, self.path(name), schema)
 
     def bucket(self, df: DataFrame, keys: list[str]) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int"))
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        # Materialise first: the rows may have been read from the buckets replaced here.
-        rows = rows.checkpoint(eager=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path(name)))
+    def _touched(self, df: DataFrame) -> list[int]:
+        # Bounded by the bucket count.
+        return sorted(r["bucket"] for r in df.select("bucket").distinct().collect())
 
     def upsert(self, name: str, incoming: DataFrame, keys: list[str], pick) -> DataFrame:
         """Merge ``incoming`` into table ``name`` with ``pick`` over the touched buckets."""
-        inc = self.bucket(incoming, keys)
-        touched = inc.select("bucket").distinct()
-        current = self.read(name, inc.schema).join(touched, "bucket", "left_semi")
-        self.write(name, pick(current.unionByName(inc)))
+        inc = self.bucket(incoming, keys).checkpoint(eager=True)
+        touched = self._touched(inc)
+        current = self.read(name, inc.schema).where(F.col("bucket").isin(touched))
+        versions.write_buckets(pick(current.unionByName(inc)), self.path(name), touched)
         return self.read(name, inc.schema)
 
     def replace(self, name: str, rows: DataFrame, affected: DataFrame, keys: list[str]) -> None:
         """Replace the rows of the ``affected`` keys with ``rows`` (which may lack some)."""
         new = self.bucket(rows, keys)
-        aff = self.bucket(affected, keys)
-        touched = sorted(r["bucket"] for r in aff.select("bucket").distinct().collect())
+        aff = self.bucket(affected, keys).checkpoint(eager=True)
+        touched = self._touched(aff)
         current = self.read(name, new.schema).where(F.col("bucket").isin(touched))
         kept = current.join(aff, [*keys, "bucket"], "left_anti")
-        merged = kept.unionByName(new).checkpoint(eager=True)
-        present = {r["bucket"] for r in merged.select("bucket").distinct().collect()}
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path(name)))
-        # A dynamic overwrite leaves alone a touched bucket that ends up empty,
-        # so such buckets are emptied explicitly (bucket ids are bounded).
-        for b in sorted(set(touched) - present):
-            (self.spark.createDataFrame([], new.drop("bucket").schema).write.mode("overwrite")
-             .parquet(f"{self.path(name)}/bucket={b}"))
+        versions.write_buckets(kept.unionByName(new), self.path(name), touched)
 
 
 def _pick_fixture(rows: DataFrame) -> DataFrame:
@@ -200,4 +184,7 @@ def run_goals_vs_expected_stream(spark: SparkSession, dirs: dict[str, str], base
 
 def read_goals_vs_expected(spark: SparkSession, base: str) -> DataFrame:
     """The streamed aggregate in the columns of the batch report."""
-    return spark.read.parquet(f"{base}/goals_vs_expected").drop("bucket")
+    schema = StructType.fromDDL(
+        "idleague bigint, season int, idteam bigint, matches bigint, goals_for bigint, "
+        "goals_against bigint, xg_matches bigint, xg_for double, xg_against double")
+    return versions.read_latest_buckets(spark, f"{base}/goals_vs_expected", schema).drop("bucket")

@@ -12,6 +12,7 @@ from matchlake.functions import first_per_key
 from matchlake.operators import fixtures as fx
 from matchlake.operators import statistics as st
 from matchlake.schemas import TEAM_MATCH, landed_schema
+from matchlake.sources import versions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -81,26 +82,20 @@ def _bucketed_merge(table: str, keys: list[str], pick: Callable[[DataFrame], Dat
     """A foreachBatch merge into a Parquet table hash-partitioned on ``keys``.
 
     Only the buckets a micro-batch touches are read, merged with ``pick``
-    and rewritten (dynamic partition overwrite), so a batch costs its own
-    size plus the touched buckets, not the whole table. Replaying a batch
-    gives the same table, so the at-least-once delivery of foreachBatch is
-    harmless.
+    and written as their new versions, so a batch costs its own size plus
+    the touched buckets, not the whole table, and nothing is deleted.
+    Replaying a batch gives the same table, so the at-least-once delivery of
+    foreachBatch is harmless.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        touched = incoming.select("bucket").distinct()
-        try:
-            current = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-            merged = pick(current.unionByName(incoming))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            merged = pick(incoming)
-        # Materialise before overwriting the buckets the merge read from.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        incoming = incoming.checkpoint(eager=True)
+        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        current = versions.read_latest_buckets(spark, table, incoming.schema) \
+            .where(F.col("bucket").isin(touched))
+        merged = pick(current.unionByName(incoming))
+        versions.write_buckets(merged, table, touched)
     return merge
 
 
@@ -129,7 +124,13 @@ def run_current_fixtures_stream(spark: SparkSession, fixtures_dir: str, backfill
 
 def read_current_fixtures(spark: SparkSession, table: str) -> DataFrame:
     """The streamed current-state table in the columns of ``current_fixtures``."""
-    return spark.read.parquet(table).select(*fx.SNAPSHOT_COLUMNS)
+    return versions.read_latest_buckets(spark, table, _candidate_schema(spark)) \
+        .select(*fx.SNAPSHOT_COLUMNS)
+
+
+def _candidate_schema(spark: SparkSession):
+    empty = fx.weekly_items(spark.createDataFrame([], landed_schema("fixture_responses")))
+    return empty.select(*fx.SNAPSHOT_COLUMNS, "pos").schema
 
 
 def run_scoring_stream(spark: SparkSession, team_match_dir: str, model_path: str, out: str,
@@ -151,16 +152,15 @@ def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, chec
     """One weekly run: ingest only fixtures documents not processed before.
 
     The file source remembers processed files in the checkpoint; each
-    micro-batch is written to its own folder, replaced if the batch is
-    replayed, so a repeated or restarted run appends nothing twice.
+    micro-batch is written to its own folder as a version, and readers take
+    one version per batch, so a replayed batch or a restarted run adds
+    nothing twice.
     """
     docs = read_landed(spark, "fixture_responses", landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = fx.ingest_fixtures(batch)
-        rows.write.mode("overwrite").parquet(f"{out}/fixtures/batch={batch_id}")
-        fx.fixture_rejects(batch).write.mode("overwrite").parquet(
-            f"{out}/fixture_rejects/batch={batch_id}")
+        versions.write_version(fx.ingest_fixtures(batch), f"{out}/fixtures/batch={batch_id}")
+        versions.write_version(fx.fixture_rejects(batch), f"{out}/fixture_rejects/batch={batch_id}")
 
     q = (docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -168,5 +168,7 @@ def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, chec
 
 
 def read_incremental(spark: SparkSession, out: str) -> DataFrame:
-    """All rows the incremental runs appended."""
-    return spark.read.parquet(f"{out}/fixtures").drop("batch")
+    """All rows the incremental runs appended (the newest version of each batch)."""
+    schema = fx.ingest_fixtures(spark.createDataFrame([], landed_schema("fixture_responses"))).schema
+    return versions.read_latest_buckets(spark, f"{out}/fixtures", schema, group="batch") \
+        .drop("batch")
