@@ -69,3 +69,16 @@ def fixture_id_from_key(file_key) -> Column:
     """Digits between '-statistics-' and '.json' at the end of an object key."""
     digits = F.regexp_extract(_col(file_key), r"-statistics-([0-9]+)\.json$", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
+
+
+def request_window(as_of, days_back: int = 7, days_ahead: int = 6) -> tuple[Column, Column]:
+    """The weekly request's first and last day as 'yyyy-MM-dd' text around a run day."""
+    d = F.to_date(_col(as_of))
+    return (F.date_format(F.date_sub(d, days_back), "yyyy-MM-dd"),
+            F.date_format(F.date_add(d, days_ahead), "yyyy-MM-dd"))
+
+
+def object_key(prefix: str, token_of, name) -> Column:
+    """'<prefix><6-hex token>-<name>': the token is an MD5 prefix, so reruns give the same key."""
+    token = F.substring(F.md5(_col(token_of).cast("string")), 1, 6)
+    return F.concat(F.lit(prefix), token, F.lit("-"), _col(name).cast("string"))

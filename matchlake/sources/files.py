@@ -50,12 +50,17 @@ def land_json_lines(df: DataFrame, path: str, partition_col: str, junk_line: str
     lines.write.mode(mode).partitionBy(partition_col).text(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read landed JSON, one document per line, keeping unparsable lines in ``corrupt``."""
+def read_json_lines(spark: SparkSession, path: str, schema: StructType,
+                    multi_line: bool = False) -> DataFrame:
+    """Read landed JSON, keeping unparsable input in ``corrupt``.
+
+    Line mode reads one document per line, so a junk line spoils only
+    itself; ``multi_line`` reads one pretty-printed document per file.
+    """
     full = StructType([*schema.fields, StructField(CORRUPT, StringType())])
     return (spark.read.schema(full)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .option("timestampFormat", JSON_TIMESTAMP)
+            .option("timestampFormat", JSON_TIMESTAMP).option("multiLine", multi_line)
             .json(path))
 
 
