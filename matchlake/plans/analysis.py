@@ -84,7 +84,7 @@ def weekly_fixture_windows(spark: SparkSession, root: str) -> DataFrame:
     return standings.weekly_fixture_windows(LakeViews(spark, root).current_fixtures)
 
 
-# Reference SQL (DuckDB) for the reports above, over the landed tables.
+# DuckDB check SQL for the reports above, over the landed tables.
 
 _TEAM_ROWS = """
 team_rows AS (

@@ -96,7 +96,7 @@ def fixture_rejects(spark: SparkSession, root: str) -> DataFrame:
     return fx.fixture_rejects(Lake(spark, root).fixture_responses)
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# DuckDB check SQL over the landed tables.
 
 VALIDATE_FIXTURE_PAYLOADS_SQL = f"""
   SELECT file_key, landed_ts, count(*) AS copies, any_value(len(response))::INTEGER AS items,

@@ -142,7 +142,7 @@ def fixture_team_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return marts.fixture_team_mismatch(v.current_fixtures, v.current_statistics)
 
 
-# Reference SQL (DuckDB) for the queries above, over the landed tables.
+# DuckDB check SQL for the queries above, over the landed tables.
 
 _WEEKLY_ROWS = """
   SELECT r.fixture.id AS idfixture, r.fixture.status.long AS status,

@@ -291,7 +291,7 @@ def train_xg_model(spark: SparkSession, root: str) -> DataFrame:
     return final_xg_model(spark, root)
 
 
-# The reference search declares ten candidates over five visible recipes.
+# The model search declares ten candidates over five feature recipes.
 CANDIDATES = {
     "dpp0": ("scaled", "trees"), "dpp1": ("scaled", "trees"), "dpp2": ("scaled", "trees"),
     "dpp3": ("scaled", "trees"), "dpp4": ("reduced", "linear"), "dpp5": ("scaled", "linear"),

@@ -106,7 +106,7 @@ def refresh_late_xg(spark: SparkSession, root: str, cutoff: datetime = LATE_XG_C
     return staged
 
 
-# Reference SQL (DuckDB) over the landed tables.
+# DuckDB check SQL over the landed tables.
 
 _SERVE_QUERY = """
 , cand AS (

@@ -87,7 +87,7 @@ class LakeViews:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the same derived tables, written from the
+# DuckDB check SQL for the same derived tables, written from the
 # table descriptions independently of the DataFrame code. Tests run it over
 # the landed tables, registered as views under their own names, and compare.
 # ---------------------------------------------------------------------------

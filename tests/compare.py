@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark DataFrame with check SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ def compare(df, root: str, sql: str) -> list[str]:
     exp = sorted((tuple(_norm(r[i]) for i in ref_idx) for r in ref),
                  key=lambda r: _key(_rounded(r)))
     if len(got) != len(exp):
-        problems.append(f"row count {len(got)} vs reference {len(exp)}")
+        problems.append(f"row count {len(got)} vs DuckDB {len(exp)}")
     bad = 0
     for g, e in zip(got, exp):
         if not _close(g, e):
