@@ -116,7 +116,6 @@ def served_match_facts(candidates: DataFrame, scale: int = 4) -> DataFrame:
         ok = ok & F.col(c).isNotNull() & _in_int_range(F.col(c))
     for c, w in MATCH_WIDTHS.items():
         ok = ok & F.coalesce(F.char_length(c) <= w, F.lit(True))
-    dup = F.count(F.lit(1)).over(Window.partitionBy("idfixture")) > 1
     dec = DecimalType(10, scale)
     typed = []
     for c in MATCH_FACTS_COLUMNS:
@@ -126,8 +125,10 @@ def served_match_facts(candidates: DataFrame, scale: int = 4) -> DataFrame:
             typed.append(F.round(F.col(c), scale).try_cast(dec).alias(c))
         else:
             typed.append(F.col(c))
-    return (candidates.where(ok).withColumn("_dup", dup).where(~F.col("_dup"))
-            .select(*typed))
+    # Candidates come from tables holding one row per fixture (and one
+    # prediction per fixture and team), so the key is unique by construction;
+    # the duplicate-key rule is still checked in match_facts_violations.
+    return candidates.where(ok).select(*typed)
 
 
 def distinct_seed(team_codes: DataFrame) -> DataFrame:

@@ -184,8 +184,15 @@ def _validation_predictions(fitted, fs: models.FeatureSet) -> DataFrame:
 def train_linear(spark: SparkSession, root: str, reg_param: float = 0.0,
                  elastic_net: float = 0.0) -> DataFrame:
     """Least-squares coefficients of goals on the assembled features (no penalty by default)."""
-    fs = feature_set(spark, root)
-    return models.least_squares(spark, fs.train, "assembled", reg_param, elastic_net)
+    art = _artifacts(spark, root)
+    if "features" in art:
+        train = art["features"].train
+    else:
+        # Only the assembled recipe is needed: fit it alone on checkpointed rows.
+        rows = _labelled(spark, root).checkpoint(eager=True)
+        train_rows = _train(rows)
+        train = feat.fit_features(train_rows, "assembled").transform(train_rows)
+    return models.least_squares(spark, train, "assembled", reg_param, elastic_net)
 
 
 def train_boosted_trees(spark: SparkSession, root: str, max_iter: int = 50, max_depth: int = 5,
