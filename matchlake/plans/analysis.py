@@ -236,3 +236,29 @@ WEEKLY_FIXTURE_WINDOWS_SQL = with_lake_views("""
   FROM runs r JOIN current_fixtures f
     ON try_cast(substr(f.date, 1, 10) AS DATE) BETWEEN r.run_day - 7 AND r.run_day + 6
   GROUP BY 1, 2, 3, 4""")
+
+STANDINGS_BY_ROUND_SQL = with_lake_views("," + _TEAM_ROWS.format(src="results_xg") + """
+  w AS (
+    SELECT idleague, season, idteam,
+      CAST(kickoff_ts AS DATE) - CAST((dayofweek(CAST(kickoff_ts AS DATE)) + 5) % 7 AS INTEGER)
+        AS week_start,
+      gf, ga, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS pts
+    FROM team_rows),
+  weeks AS (SELECT DISTINCT idleague, season, week_start FROM w),
+  firsts AS (SELECT idleague, season, idteam, min(week_start) AS first_week FROM w GROUP BY 1, 2, 3),
+  grid AS (
+    SELECT f.idleague, f.season, f.idteam, k.week_start FROM firsts f
+    JOIN weeks k ON k.idleague = f.idleague AND k.season = f.season AND k.week_start >= f.first_week),
+  cum AS (
+    SELECT g.idleague, g.season, g.idteam, g.week_start,
+      (SELECT count(*) FROM w WHERE w.idleague = g.idleague AND w.season = g.season
+         AND w.idteam = g.idteam AND w.week_start <= g.week_start) AS played,
+      (SELECT coalesce(sum(pts), 0) FROM w WHERE w.idleague = g.idleague AND w.season = g.season
+         AND w.idteam = g.idteam AND w.week_start <= g.week_start) AS points,
+      (SELECT coalesce(sum(gf - ga), 0) FROM w WHERE w.idleague = g.idleague AND w.season = g.season
+         AND w.idteam = g.idteam AND w.week_start <= g.week_start) AS goal_diff,
+      (SELECT coalesce(sum(gf), 0) FROM w WHERE w.idleague = g.idleague AND w.season = g.season
+         AND w.idteam = g.idteam AND w.week_start <= g.week_start) AS goals_for
+    FROM grid g)
+  SELECT *, rank() OVER (PARTITION BY idleague, season, week_start
+      ORDER BY points DESC, goal_diff DESC, goals_for DESC) AS rank FROM cum""")

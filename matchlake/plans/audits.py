@@ -86,9 +86,12 @@ def event_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Register each landed table as a view and list its column paths and types."""
+    """Register each landed table as a view and list its column paths and types.
+
+    Tables are described as the lake registers them (landing times as instants).
+    """
     lake = Lake(spark, root)
-    return discover(spark, {n: spark.read.parquet(lake.path(n)) for n in LANDED_TABLES})
+    return discover(spark, {n: lake.read(n) for n in LANDED_TABLES})
 
 
 def fixture_rejects(spark: SparkSession, root: str) -> DataFrame:
