@@ -12,11 +12,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
+    IDF,
     PCA,
+    CountVectorizer,
     Imputer,
+    OneHotEncoder,
     QuantileDiscretizer,
+    RegexTokenizer,
     SQLTransformer,
     StandardScaler,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -143,3 +148,44 @@ def tfidf(rows: DataFrame, column: str, vocabulary_size: int = 1000) -> DataFram
              .select("term", F.log((F.lit(n_train) + 1.0) / (F.col("df") + 1.0)).alias("idf")))
     return (tf.join(F.broadcast(vocab), "term", "inner")
             .select("idfixture", "idteam", "term", (F.col("tf") * F.col("idf")).alias("weight")))
+
+
+def possession_text_stages(labels: list[str], vocabulary_size: int = 1000) -> list:
+    """Categorical and text encodings of the possession text, as stock MLlib stages.
+
+    One-hot over the given frequent categories (rare, unseen and missing
+    values encode as all zeros), and TF-IDF over its lower-cased letter and
+    digit runs. Appends 'possession_onehot' and 'possession_tfidf'.
+    """
+    return [
+        StringIndexerModel.from_labels(labels, inputCol="possession_text",
+                                       outputCol="possession_index", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["possession_index"], outputCols=["possession_onehot"],
+                      dropLast=True, handleInvalid="keep"),
+        RegexTokenizer(inputCol="possession_text", outputCol="possession_terms",
+                       pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
+        CountVectorizer(inputCol="possession_terms", outputCol="possession_tf",
+                        vocabSize=vocabulary_size),
+        IDF(inputCol="possession_tf", outputCol="possession_tfidf"),
+    ]
+
+
+# Candidate recipes of the model search: the numeric block, then text blocks.
+CANDIDATE_RECIPES = {
+    "scaled_tfidf": ["scaled", "possession_tfidf"],
+    "scaled_onehot_tfidf": ["scaled", "possession_onehot", "possession_tfidf"],
+    "reduced_onehot_tfidf": ["reduced", "possession_onehot", "possession_tfidf"],
+    "scaled": ["scaled"],
+}
+
+
+def fit_candidate(train: DataFrame, blocks: list[str], min_count: int = 10) -> PipelineModel:
+    """Fit one candidate recipe: the numeric recipe, the possession encodings, one merged vector."""
+    numeric = Pipeline(stages=feature_stages("reduced")).fit(train)
+    prepared = numeric.transform(train)
+    labels = [r["category"] for r in
+              frequent_categories(prepared, "possession_text", min_count).orderBy(
+                  "category_index").collect()]
+    merge = VectorAssembler(inputCols=blocks, outputCol="features", handleInvalid="keep")
+    text = Pipeline(stages=[*possession_text_stages(labels), merge]).fit(prepared)
+    return PipelineModel(stages=[*numeric.stages, *text.stages])

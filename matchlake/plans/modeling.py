@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from matchlake.operators import features as feat
 from matchlake.operators import models, profile
 from matchlake.operators.audit import approx_distinct
 from matchlake.plans.shared import LakeViews
-from matchlake.session import work_dir
+from matchlake.session import checkpoint_root, work_dir
 from matchlake.sources import files
 
 MINIMUM_TRAINING_ROWS = 500
@@ -189,6 +190,7 @@ def train_linear(spark: SparkSession, root: str, reg_param: float = 0.0,
         train = art["features"].train
     else:
         # Only the assembled recipe is needed: fit it alone on checkpointed rows.
+        checkpoint_root(spark)
         rows = _labelled(spark, root).checkpoint(eager=True)
         train_rows = _train(rows)
         train = feat.fit_features(train_rows, "assembled").transform(train_rows)
@@ -300,31 +302,41 @@ def train_xg_model(spark: SparkSession, root: str) -> DataFrame:
 
 # The model search declares ten candidates over five feature recipes.
 CANDIDATES = {
-    "dpp0": ("scaled", "trees"), "dpp1": ("scaled", "trees"), "dpp2": ("scaled", "trees"),
-    "dpp3": ("scaled", "trees"), "dpp4": ("reduced", "linear"), "dpp5": ("scaled", "linear"),
-    "dpp6": ("scaled", "trees"), "dpp7": ("scaled", "trees"), "dpp8": ("scaled", "trees"),
-    "dpp9": ("scaled", "interactions"),
+    "dpp0": ("scaled_tfidf", "trees"), "dpp1": ("scaled_onehot_tfidf", "trees"),
+    "dpp2": ("scaled_onehot_tfidf", "trees"), "dpp3": ("scaled_tfidf", "trees"),
+    "dpp4": ("reduced_onehot_tfidf", "linear"), "dpp5": ("scaled_tfidf", "linear"),
+    "dpp6": ("scaled_onehot_tfidf", "trees"), "dpp7": ("scaled_onehot_tfidf", "trees"),
+    "dpp8": ("scaled_onehot_tfidf", "trees"), "dpp9": ("scaled", "interactions"),
 }
 
 
 def candidate_features(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the candidate recipes once and store each featurised dataset.
+    """Fit each candidate recipe once on the training rows and store its featurised rows.
 
-    Candidates sharing a recipe share its stored dataset. One row per
-    candidate: its recipe, model family, rows, vector size and folder.
+    Candidates sharing a recipe share its fitted model and stored dataset.
+    One row per candidate: recipe, model family, rows, vector size, folders.
     """
-    fs = feature_set(spark, root)
+    rows = _labelled(spark, root)
+    checkpoint_root(spark)
+    rows = rows.checkpoint(eager=True)
+    train = _train(rows)
     out = work_dir(spark, "candidates")
-    both = fs.train.unionByName(fs.validation)
-    for recipe in sorted({r for r, _ in CANDIDATES.values()}):
-        (both.select("idfixture", "idteam", "split", "label", F.col(recipe).alias("features"))
-         .write.parquet(f"{out}/{recipe}"))
-    rows = [(c, r, a, f"{out}/{r}") for c, (r, a) in sorted(CANDIDATES.items())]
-    table = spark.createDataFrame(rows, "candidate string, recipe string, algorithm string, path string")
-    sizes = None
+    facts = []
     for recipe in sorted({r for r, _ in CANDIDATES.values()}):
-        n = (spark.read.parquet(f"{out}/{recipe}").agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(recipe).alias("recipe"), "rows"))
-        sizes = n if sizes is None else sizes.unionByName(n)
-    return table.join(sizes, "recipe", "inner").select("candidate", "recipe", "algorithm", "rows",
-                                                       "path")
+        model = feat.fit_candidate(train, feat.CANDIDATE_RECIPES[recipe])
+        model.write().save(f"{out}/{recipe}/model")
+        data = model.transform(rows).select("idfixture", "idteam", "split", "label", "features")
+        data.write.parquet(f"{out}/{recipe}/data")
+        stored = spark.read.parquet(f"{out}/{recipe}/data")
+        size = stored.select(F.max(vector_size("features"))).first()[0]
+        facts.append((recipe, stored.count(), int(size or 0), f"{out}/{recipe}"))
+    table = spark.createDataFrame(facts, "recipe string, rows bigint, vector_size int, path string")
+    cands = spark.createDataFrame(sorted((c, r, a) for c, (r, a) in CANDIDATES.items()),
+                                  "candidate string, recipe string, algorithm string")
+    return cands.join(table, "recipe", "inner").select(
+        "candidate", "recipe", "algorithm", "rows", "vector_size", "path")
+
+
+def vector_size(column: str):
+    """The length of an MLlib vector column."""
+    return F.size(vector_to_array(column))

@@ -8,6 +8,7 @@ machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (also set as the RDD checkpoint folder).
 
-    Raises when the session names none: on a cluster this must be a folder
-    every executor can reach, so it is never guessed.
+    On a cluster the session must name one, since it has to be a folder every
+    executor can reach; it is never guessed there. Only a local-mode session
+    (one machine) that names none gets a fresh scratch folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -39,7 +41,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="matchlake-checkpoints-")
     sc.setCheckpointDir(root)
     return root.rstrip("/")
 

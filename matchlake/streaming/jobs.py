@@ -12,6 +12,7 @@ from matchlake.functions import first_per_key
 from matchlake.operators import fixtures as fx
 from matchlake.operators import statistics as st
 from matchlake.schemas import TEAM_MATCH, landed_schema
+from matchlake.session import checkpoint_root
 from matchlake.sources import versions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,7 @@ def _state_on_disk(spark: SparkSession) -> None:
 
 def read_landed(spark: SparkSession, name: str, folder: str, max_files: int | None = None) -> DataFrame:
     """A file stream of landed documents of one table, with its fixed schema."""
+    checkpoint_root(spark)  # merges materialise micro-batches there
     reader = spark.readStream.schema(landed_schema(name)).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

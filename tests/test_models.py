@@ -65,3 +65,20 @@ def test_saved_model_reloads_and_scores_alike(spark, lake_small):
     assert abs(mse - best["objective"]) < 1e-6
     assert mse <= 0.9 * base
     assert trials.select("trial_id").distinct().count() == trials.count()
+
+
+def test_candidate_recipe_encodes_rare_and_unseen_possession_as_zeros(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from matchlake.operators import features as feat
+    # Made up for the test: 30 team rows, '50%' frequent, '61%' rare.
+    rows = [(i, 1, i % 3, 4, 7, 12, "50%" if i < 25 else "61%") for i in range(30)]
+    df = spark.createDataFrame(rows, "idfixture bigint, idteam bigint, goals int, shotsongoal int, "
+                                     "shotsinsidebox int, totalshots int, ballpossession string")
+    model = feat.fit_candidate(df, ["scaled", "possession_onehot", "possession_tfidf"])
+    probe = spark.createDataFrame([(99, 1, 0, None, 7, 12, "77%"), (98, 1, 0, 3, 7, 12, "50%")],
+                                  df.schema)
+    out = {r["idfixture"]: r for r in model.transform(probe)
+           .select("idfixture", vector_to_array("possession_onehot").alias("oh")).collect()}
+    assert out[98]["oh"] == [1.0]
+    assert out[99]["oh"] == [0.0]
