@@ -160,8 +160,10 @@ def possession_text_stages(labels: list[str], vocabulary_size: int = 1000) -> li
     return [
         StringIndexerModel.from_labels(labels, inputCol="possession_text",
                                        outputCol="possession_index", handleInvalid="keep"),
+        # The indexer puts every other value in one extra last slot, which
+        # dropLast removes: rare and unseen values become all zeros.
         OneHotEncoder(inputCols=["possession_index"], outputCols=["possession_onehot"],
-                      dropLast=True, handleInvalid="keep"),
+                      dropLast=True),
         RegexTokenizer(inputCol="possession_text", outputCol="possession_terms",
                        pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
         CountVectorizer(inputCol="possession_terms", outputCol="possession_tf",
