@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from matchlake.operators import features as feat
 from matchlake.operators import models, profile
 from matchlake.operators.audit import approx_distinct
-from matchlake.plans.shared import LakeViews
+from matchlake.plans.shared import LakeViews, sql_trim, with_lake_views
 from matchlake.session import checkpoint_root, work_dir
 from matchlake.sources import files
 
@@ -340,3 +340,70 @@ def candidate_features(spark: SparkSession, root: str) -> DataFrame:
 def vector_size(column: str):
     """The length of an MLlib vector column."""
     return F.size(vector_to_array(column))
+
+
+# DuckDB check SQL for the profiles of the training table, over the landed tables.
+
+_TRAIN = """
+, ts AS (SELECT goals, shotsongoal, shotsinsidebox, totalshots, ballpossession
+         FROM team_match WHERE goals IS NOT NULL)
+"""
+_TEXT_MISSING = (f"(ballpossession IS NULL OR {sql_trim('ballpossession')} = '' "
+                 f"OR lower({sql_trim('ballpossession')}) = 'nan')")
+_NUMBER = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _per_column(expr) -> str:
+    cols = ["goals", "shotsongoal", "shotsinsidebox", "totalshots"]
+    parts = [f"SELECT '{c}' AS column_name, {expr(c, False)}" for c in cols]
+    parts.append(f"SELECT 'ballpossession', {expr('ballpossession', True)}")
+    return " UNION ALL ".join(parts)
+
+
+def _missing(c: str, text: bool) -> str:
+    return _TEXT_MISSING if text else f"{c} IS NULL"
+
+
+PROFILE_DATASET_SQL = with_lake_views(_TRAIN + """
+  SELECT count(*) AS rows, 5 AS columns, min(goals) AS label_min, max(goals) AS label_max,
+    avg(goals) AS label_mean, count(*) FILTER (goals IS NULL) AS label_missing,
+    count(*) >= 500 AS meets_minimum FROM ts""")
+
+PROFILE_MISSING_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _per_column(
+    lambda c, t: f"count(*) FILTER ({_missing(c, t)}) AS missing, "
+                 f"CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER ({_missing(c, t)}) / count(*)"
+                 f" ELSE 0 END AS percent FROM ts") + ")")
+
+PROFILE_DISTINCT_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _per_column(
+    lambda c, t: f"count(DISTINCT CASE WHEN NOT {_missing(c, t)} THEN {c} END) AS distinct FROM ts")
+    + ")")
+
+PROFILE_NUMERIC_SHARE_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _per_column(
+    lambda c, t: (f"count(*) FILTER (NOT {_missing(c, t)} AND regexp_matches({sql_trim(c)}, {_NUMBER}))"
+                  if t else f"count(*) FILTER (NOT {_missing(c, t)})") + " AS numeric, "
+    + (f"CASE WHEN count(*) FILTER (NOT {_missing(c, t)}) > 0 THEN 100.0 * count(*) FILTER "
+       f"(NOT {_missing(c, t)} AND {'regexp_matches(' + sql_trim(c) + ', ' + _NUMBER + ')' if t else 'true'})"
+       f" / count(*) FILTER (NOT {_missing(c, t)}) END AS percent FROM ts")) + ")")
+
+PROFILE_VOCABULARY_SQL = with_lake_views(_TRAIN + f"""
+  , v AS (SELECT ballpossession AS v FROM ts WHERE NOT {_TEXT_MISSING})
+  SELECT 'ballpossession' AS column_name, (SELECT count(*) FROM v) AS entries,
+    (SELECT count(DISTINCT v) FROM v) AS unique_entries,
+    (SELECT count(DISTINCT w) FROM (SELECT unnest(regexp_split_to_array(v, '\\s+')) AS w FROM v)
+     WHERE w <> '') AS unique_words""")
+
+PROFILE_DESCRIBE_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    f"quantile_cont({c}, 0.5) AS median, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM ts"
+    for c in ["goals", "shotsongoal", "shotsinsidebox", "totalshots"]) + ")")
+
+SAMPLE_ROWS_SQL = with_lake_views("""
+  SELECT * FROM team_match
+  ORDER BY md5(CAST(idfixture AS VARCHAR) || ':' || CAST(idteam AS VARCHAR)), idfixture LIMIT 10""")
+
+MISSING_INDICATOR_SQL = with_lake_views("""
+  SELECT idfixture, idteam,
+    CASE WHEN shotsongoal IS NULL THEN 1.0 ELSE 0.0 END AS shotsongoal_missing,
+    CASE WHEN shotsinsidebox IS NULL THEN 1.0 ELSE 0.0 END AS shotsinsidebox_missing,
+    CASE WHEN totalshots IS NULL THEN 1.0 ELSE 0.0 END AS totalshots_missing
+  FROM team_match WHERE goals IS NOT NULL""")
