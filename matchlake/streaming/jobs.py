@@ -150,13 +150,13 @@ def run_scoring_stream(spark: SparkSession, team_match_dir: str, model_path: str
     _run(q)
 
 
-def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
-    """One weekly run: ingest only fixtures documents not processed before.
+def start_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
+                             every: str | None = None):
+    """Start the weekly ingestion as a stream; returns the running query.
 
-    The file source remembers processed files in the checkpoint; each
-    micro-batch is written to its own folder as a version, and readers take
-    one version per batch, so a replayed batch or a restarted run adds
-    nothing twice.
+    With ``every`` (such as '1 second' or '7 days') the query keeps running
+    and handles files as they land; without it, it handles what has landed
+    and stops. See ``run_incremental_ingest``.
     """
     docs = read_landed(spark, "fixture_responses", landing_dir)
 
@@ -164,9 +164,20 @@ def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, chec
         versions.write_version(fx.ingest_fixtures(batch), f"{out}/fixtures/batch={batch_id}")
         versions.write_version(fx.fixture_rejects(batch), f"{out}/fixture_rejects/batch={batch_id}")
 
-    q = (docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
+    """One weekly run: ingest only fixtures documents not processed before.
+
+    The file source remembers processed files in the checkpoint; each
+    micro-batch is written to its own folder as a version, and readers take
+    one version per batch, so a replayed batch or a restarted run adds
+    nothing twice.
+    """
+    _run(start_incremental_ingest(spark, landing_dir, out, checkpoint))
 
 
 def read_incremental(spark: SparkSession, out: str) -> DataFrame:
