@@ -195,3 +195,18 @@ LATE_LANDINGS_SQL = """
     CAST(floor((epoch(landed_ts) - epoch(CAST(run_day AS TIMESTAMP) + INTERVAL 8 HOUR)) / 3600)
          AS BIGINT) AS hours_late
   FROM a WHERE epoch(landed_ts) - epoch(CAST(run_day AS TIMESTAMP) + INTERVAL 8 HOUR) >= 86400"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+  WITH r AS (
+    SELECT 'fixture_responses' AS table_name, file_key, landed_ts, f::VARCHAR AS content
+    FROM fixture_responses f
+    UNION ALL SELECT 'statistics_responses', file_key, landed_ts, s::VARCHAR
+    FROM statistics_responses s
+    UNION ALL SELECT 'backfill_fixtures', file_key, landed_ts, b::VARCHAR FROM backfill_fixtures b)
+  SELECT table_name, file_key, count(*) AS rows, count(DISTINCT landed_ts) AS versions,
+    count(DISTINCT content) = 1 AS identical
+  FROM r GROUP BY 1, 2 HAVING count(*) > 1"""
+
+FIXTURE_REJECTS_SQL = f"""
+  SELECT DISTINCT file_key, landed_ts, 'error' AS reason, errors
+  FROM fixture_responses WHERE NOT {sql_good('errors')}"""

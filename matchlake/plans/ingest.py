@@ -10,6 +10,7 @@ from matchlake.operators import marts, predictions
 from matchlake.operators import statistics as st
 from matchlake.plans.shared import (
     LakeViews,
+    sql_backfill_metric,
     sql_good,
     sql_metrics,
     sql_trim,
@@ -232,3 +233,30 @@ FIXTURE_TEAM_MISMATCH_SQL = with_lake_views("""
           AND s.idawayteam IS NOT DISTINCT FROM f.idhometeam THEN 'swapped' ELSE 'different' END AS kind
   FROM current_fixtures f JOIN current_statistics s USING (idfixture)
   WHERE s.idhometeam IS DISTINCT FROM f.idhometeam OR s.idawayteam IS DISTINCT FROM f.idawayteam""")
+
+PIVOT_STATISTICS_BACKFILL_SQL = f"""
+  SELECT CASE WHEN regexp_extract(file_key, '-statistics-([0-9]+)\\.json$', 1) <> ''
+      THEN try_cast(regexp_extract(file_key, '-statistics-([0-9]+)\\.json$', 1) AS BIGINT)
+      END AS idfixture,
+    {sql_metrics(sql_backfill_metric('home'), sql_backfill_metric('away'))}
+  FROM backfill_statistics"""
+
+_T = sql_trim("s.value")
+_PCT_TEXT = sql_trim(f"regexp_extract({_T}, '^(.*)%$', 1)")
+SPLIT_MIXED_TYPES_SQL = f"""
+  WITH e AS (
+    SELECT DISTINCT ON (d.file_key, d.landed_ts, e.pos, x.pos2) d.file_key, d.landed_ts,
+      CAST(e.pos - 1 AS INTEGER) AS entry, CAST(x.pos2 - 1 AS INTEGER) AS position,
+      x.s.type AS type, x.s.value AS value
+    FROM statistics_responses d, unnest(d.response) WITH ORDINALITY AS e(e, pos),
+      unnest(e.e.statistics) WITH ORDINALITY AS x(s, pos2)),
+  t AS (SELECT *, {sql_whole('value', 'BIGINT')} AS value_int,
+          CASE WHEN ends_with({sql_trim('value')}, '%') AND regexp_matches(
+            {sql_trim(f"regexp_extract({sql_trim('value')}, '^(.*)%$', 1)")},
+            '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+          THEN try_cast({sql_trim(f"regexp_extract({sql_trim('value')}, '^(.*)%$', 1)")} AS DOUBLE)
+          END AS pct FROM e)
+  SELECT file_key, landed_ts, entry, position, type, value_int,
+    CASE WHEN value_int IS NULL THEN pct END AS value_pct,
+    CASE WHEN value IS NOT NULL AND value_int IS NULL AND pct IS NULL THEN value END AS value_string
+  FROM t"""
