@@ -65,11 +65,14 @@ def late_landings(fixture_responses: DataFrame, statistics_responses: DataFrame)
           .select("file_key", "landed_ts",
                   F.date_sub(F.try_to_date(F.col("parameters")["to"]), 6).alias("run_day"))
           .dropDuplicates(["file_key", "landed_ts"]))
-    first = F.min("landed_ts").over(Window.partitionBy("fixture"))
-    st = (statistics_responses
-          .select("file_key", "landed_ts", F.col("parameters")["fixture"].alias("fixture"))
-          .dropDuplicates(["file_key", "landed_ts"])
-          .withColumn("run_day", F.to_date(first)))
+    docs = (statistics_responses
+            .select("file_key", "landed_ts", F.col("parameters")["fixture"].alias("fixture"))
+            .dropDuplicates(["file_key", "landed_ts"]))
+    # First landing per requested fixture: an aggregate (combined map-side)
+    # joined back, rather than a window that sorts a whole group in one task.
+    first = docs.groupBy("fixture").agg(F.to_date(F.min("landed_ts")).alias("run_day"))
+    st = docs.join(first, docs["fixture"].eqNullSafe(first["fixture"]), "left") \
+        .select(docs["file_key"], docs["landed_ts"], first["run_day"])
     return _late(fx, "fixture_responses").unionByName(_late(st, "statistics_responses"))
 
 
