@@ -374,16 +374,19 @@ PROFILE_MISSING_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _per_column(
                  f"CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER ({_missing(c, t)}) / count(*)"
                  f" ELSE 0 END AS percent FROM ts") + ")")
 
-PROFILE_DISTINCT_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _per_column(
+_DISTINCT_BODY = _per_column(
     lambda c, t: f"count(DISTINCT CASE WHEN NOT {_missing(c, t)} THEN {c} END) AS distinct FROM ts")
-    + ")")
 
-PROFILE_NUMERIC_SHARE_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _per_column(
+_NUMERIC_BODY = _per_column(
     lambda c, t: (f"count(*) FILTER (NOT {_missing(c, t)} AND regexp_matches({sql_trim(c)}, {_NUMBER}))"
                   if t else f"count(*) FILTER (NOT {_missing(c, t)})") + " AS numeric, "
     + (f"CASE WHEN count(*) FILTER (NOT {_missing(c, t)}) > 0 THEN 100.0 * count(*) FILTER "
        f"(NOT {_missing(c, t)} AND {'regexp_matches(' + sql_trim(c) + ', ' + _NUMBER + ')' if t else 'true'})"
-       f" / count(*) FILTER (NOT {_missing(c, t)}) END AS percent FROM ts")) + ")")
+       f" / count(*) FILTER (NOT {_missing(c, t)}) END AS percent FROM ts"))
+
+PROFILE_DISTINCT_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _DISTINCT_BODY + ")")
+
+PROFILE_NUMERIC_SHARE_SQL = with_lake_views(_TRAIN + " SELECT * FROM (" + _NUMERIC_BODY + ")")
 
 PROFILE_VOCABULARY_SQL = with_lake_views(_TRAIN + f"""
   , v AS (SELECT ballpossession AS v FROM ts WHERE NOT {_TEXT_MISSING})
@@ -407,3 +410,21 @@ MISSING_INDICATOR_SQL = with_lake_views("""
     CASE WHEN shotsinsidebox IS NULL THEN 1.0 ELSE 0.0 END AS shotsinsidebox_missing,
     CASE WHEN totalshots IS NULL THEN 1.0 ELSE 0.0 END AS totalshots_missing
   FROM team_match WHERE goals IS NOT NULL""")
+
+_PROFILE_CTES = ", distinct_p AS (" + _DISTINCT_BODY + "), numeric_p AS (" + _NUMERIC_BODY + ")"
+
+RANK_COLUMNS_SQL = with_lake_views(_TRAIN + _PROFILE_CTES + """
+  SELECT d.column_name, d.distinct,
+    CAST(row_number() OVER (ORDER BY d.distinct ASC, d.column_name) AS INTEGER) AS distinct_rank,
+    n.percent AS numeric_percent,
+    CAST(row_number() OVER (ORDER BY n.percent DESC NULLS LAST, d.column_name) AS INTEGER)
+      AS numeric_rank
+  FROM distinct_p d JOIN numeric_p n USING (column_name)""")
+
+INFER_COLUMN_ROLES_SQL = with_lake_views(_TRAIN + _PROFILE_CTES + """
+  SELECT d.column_name,
+    CASE WHEN d.column_name = 'goals' THEN 'target' WHEN n.percent = 100 THEN 'numeric'
+         WHEN d.distinct <= 100 THEN 'categorical' ELSE 'text' END AS role,
+    CASE WHEN d.column_name = 'goals' THEN (SELECT count(DISTINCT goals) > 2 FROM ts) END
+      AS regression
+  FROM distinct_p d JOIN numeric_p n USING (column_name)""")
