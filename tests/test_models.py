@@ -82,3 +82,11 @@ def test_candidate_recipe_encodes_rare_and_unseen_possession_as_zeros(spark):
            .select("idfixture", vector_to_array("possession_onehot").alias("oh")).collect()}
     assert out[98]["oh"] == [1.0]
     assert out[99]["oh"] == [0.0]
+
+
+def test_search_does_not_depend_on_parallelism(spark, lake_small):
+    fs = modeling.feature_set(spark, lake_small)
+    a = models.tune(spark, fs, trials=4, seed=3, parallelism=1).orderBy("trial_id").collect()
+    b = models.tune(spark, fs, trials=4, seed=3, parallelism=4).orderBy("trial_id").collect()
+    assert [r[:4] for r in a] == [r[:4] for r in b]
+    assert all(np.isclose(x["objective"], y["objective"], rtol=1e-9) for x, y in zip(a, b))
