@@ -230,13 +230,18 @@ def xg_over_under(results_xg: DataFrame, top: int = 10, min_matches: int = 5) ->
         "delta")
 
 
-def team_form(results_xg: DataFrame, games: int = 5) -> DataFrame:
-    """Points, goals and xG over each team's last ``games`` matches, after every match."""
+def team_form(results_xg: DataFrame, games: int = 5,
+              within: tuple[str, ...] = ()) -> DataFrame:
+    """Points, goals and xG over each team's last ``games`` matches, after every match.
+
+    ``within`` names columns (such as competition and season) that restart
+    the window: form then counts only earlier matches sharing those values.
+    """
     rows = team_rows(results_xg)
-    w = (Window.partitionBy("idteam").orderBy("kickoff_ts", "idfixture")
+    w = (Window.partitionBy(*within, "idteam").orderBy("kickoff_ts", "idfixture")
          .rowsBetween(-(games - 1), 0))
     return rows.select(
-        "idteam", "idfixture", "kickoff_ts",
+        *within, "idteam", "idfixture", "kickoff_ts",
         F.count(F.lit(1)).over(w).cast("int").alias("games"),
         F.sum("points").over(w).cast("bigint").alias("points_last5"),
         F.sum("goals_for").over(w).cast("bigint").alias("goals_for_last5"),

@@ -48,6 +48,13 @@ def team_form_rolling(spark: SparkSession, root: str) -> DataFrame:
     return standings.team_form(standings.with_predictions(v.results, v.chosen_predictions))
 
 
+def team_form_by_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Form over the last five matches, restarted for every competition and season."""
+    v = LakeViews(spark, root)
+    return standings.team_form(standings.with_predictions(v.results, v.chosen_predictions),
+                               within=("idleague", "season"))
+
+
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Record of every pair of teams that met."""
     return standings.head_to_head(LakeViews(spark, root).results)
@@ -195,6 +202,15 @@ TEAM_FORM_ROLLING_SQL = with_lake_views("," + _TEAM_ROWS.format(src="results_xg"
   FROM w WINDOW win AS (PARTITION BY idteam ORDER BY kickoff_ts, idfixture
                         ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""")
 
+TEAM_FORM_BY_COMPETITION_SQL = with_lake_views("," + _TEAM_ROWS.format(src="results_xg") + """
+  w AS (SELECT *, CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END AS pts FROM team_rows)
+  SELECT idleague, season, idteam, idfixture, kickoff_ts,
+    count(*) OVER win AS games, sum(pts) OVER win AS points_last5,
+    sum(gf) OVER win AS goals_for_last5, sum(ga) OVER win AS goals_against_last5,
+    sum(xf) OVER win AS xg_for_last5
+  FROM w WINDOW win AS (PARTITION BY idleague, season, idteam ORDER BY kickoff_ts, idfixture
+                        ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)""")
+
 SHOT_CONVERSION_SQL = with_lake_views("""
   SELECT f.season, t.idteam, count(*) AS matches, sum(t.goals) AS goals,
     coalesce(sum(t.totalshots), 0) AS shots, coalesce(sum(t.shotsongoal), 0) AS shots_on_goal,
