@@ -9,7 +9,7 @@ rows that break one are listed, not loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -97,12 +97,24 @@ def match_facts_violations(candidates: DataFrame) -> DataFrame:
         ("id_range", F.greatest(*[F.coalesce(~_in_int_range(F.col(c)), F.lit(False)) for c in ids])),
         *[(f"{c}_width", F.coalesce(F.char_length(c) > w, F.lit(False)))
           for c, w in MATCH_WIDTHS.items()],
-        ("duplicate_key", F.count(F.lit(1)).over(Window.partitionBy("idfixture")) > 1),
     ]
     flagged = candidates.select(
         "idfixture", F.array(*[F.when(ok, F.lit(rule)) for rule, ok in checks]).alias("_r"))
-    return (flagged.select("idfixture", F.explode(F.array_compact("_r")).alias("rule"))
-            .groupBy("idfixture", "rule").agg(F.count(F.lit(1)).alias("rows")))
+    per_row = (flagged.select("idfixture", F.explode(F.array_compact("_r")).alias("rule"))
+               .groupBy("idfixture", "rule").agg(F.count(F.lit(1)).alias("rows")))
+    return per_row.unionByName(_duplicate_keys(candidates, "idfixture"))
+
+
+def _duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
+    """(key, 'duplicate_key', rows) for every key on more than one row.
+
+    A grouped count rather than a count over a window: map tasks pre-count
+    their rows, so a key held by a large share of all rows (or every null
+    key) is never gathered into one task.
+    """
+    return (rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 1)
+            .select(key, F.lit("duplicate_key").alias("rule"), "rows"))
 
 
 def served_match_facts(candidates: DataFrame, scale: int = 4) -> DataFrame:
@@ -139,27 +151,31 @@ def distinct_seed(team_codes: DataFrame) -> DataFrame:
 def team_seed_violations(team_codes: DataFrame) -> DataFrame:
     """Every (idteam, rule) the distinct seed rows break, with how many rows break it."""
     seed = distinct_seed(team_codes)
-    per_id = F.count(F.lit(1)).over(Window.partitionBy("idteam"))
     checks = [
-        ("duplicate_key", F.col("idteam").isNotNull() & (per_id > 1)),
         ("id_range", F.coalesce(~_in_int_range(F.col("idteam")), F.lit(False))),
         ("code_width", F.coalesce(F.char_length("teamcode") > TEAM_WIDTHS["code"], F.lit(False))),
         ("name_width", F.coalesce(F.char_length("teamname") > TEAM_WIDTHS["name"], F.lit(False))),
         ("null_id", F.col("idteam").isNull()),
     ]
     flagged = seed.select("idteam", F.array(*[F.when(ok, F.lit(r)) for r, ok in checks]).alias("_r"))
-    return (flagged.select("idteam", F.explode(F.array_compact("_r")).alias("rule"))
-            .groupBy("idteam", "rule").agg(F.count(F.lit(1)).alias("rows")))
+    per_row = (flagged.select("idteam", F.explode(F.array_compact("_r")).alias("rule"))
+               .groupBy("idteam", "rule").agg(F.count(F.lit(1)).alias("rows")))
+    return per_row.unionByName(_duplicate_keys(seed.where(F.col("idteam").isNotNull()), "idteam"))
 
 
 def team_dimension(team_codes: DataFrame) -> DataFrame:
     """Seed rows that meet the teams table's constraints, as (idteam int, code, name)."""
     seed = distinct_seed(team_codes)
-    per_id = F.count(F.lit(1)).over(Window.partitionBy("idteam"))
     ok = (F.col("idteam").isNotNull() & _in_int_range(F.col("idteam"))
           & F.coalesce(F.char_length("teamcode") <= TEAM_WIDTHS["code"], F.lit(True))
           & F.coalesce(F.char_length("teamname") <= TEAM_WIDTHS["name"], F.lit(True)))
-    return (seed.withColumn("_n", per_id).where(ok & (F.col("_n") == 1))
+    # An id kept must sit on exactly one seed row, so that row's values are
+    # the group's only values: count and take them in one aggregate.
+    single = (seed.groupBy("idteam")
+              .agg(F.count(F.lit(1)).alias("_n"), F.first("teamcode").alias("teamcode"),
+                   F.first("teamname").alias("teamname"))
+              .where(F.col("_n") == 1))
+    return (single.where(ok)
             .select(F.col("idteam").cast("int").alias("idteam"),
                     F.col("teamcode").alias("code"), F.col("teamname").alias("name")))
 

@@ -119,6 +119,32 @@ def test_served_rounding_and_constraints(spark):
     assert rules == {(2, "id_range"), (2, "ballpossessionhometeam_width")}
 
 
+def test_violations_count_repeated_and_null_keys_like_brute_force(spark):
+    base = dict(idhometeam=10, idawayteam=20, date="2023-01-14", time="15:00",
+                ballpossessionhometeam="50%", ballpossessionawayteam="50%")
+    ids = [1, 1, 1, 2, None, None, 3]
+    rows = [dict(base, idfixture=i) for i in ids]
+    rows[2]["time"] = "15:00:00"
+    cands = spark.createDataFrame(
+        rows, "idfixture bigint, idhometeam bigint, idawayteam bigint, date string, "
+              "time string, ballpossessionhometeam string, ballpossessionawayteam string")
+    got = sorted(((r["idfixture"] or -1), r["rule"], r["rows"])
+                 for r in marts.match_facts_violations(cands).collect())
+    expected = {}
+    for r in rows:
+        key = r["idfixture"]
+        broken = []
+        if key is None:
+            broken.append("null_id")
+        if len(r["time"]) > 5:
+            broken.append("time_width")
+        if ids.count(key) > 1:
+            broken.append("duplicate_key")
+        for rule in broken:
+            expected[(key, rule)] = expected.get((key, rule), 0) + 1
+    assert got == sorted(((k or -1), rule, n) for (k, rule), n in expected.items())
+
+
 def test_team_seed_rules(spark):
     seed = spark.createDataFrame([
         (1, "AAA", "Alpha"), (1, "AAA", "Alpha"), (2, "BBB", "Beta"), (2, "BBB", "BETA"),
