@@ -71,6 +71,43 @@ def filter_status_prefix(fixtures: DataFrame, pattern: str = "Match Finished",
     return fixtures.where(F.col("status").rlike(f"^(?:{pattern})"))
 
 
+# Element fields of a weekly fixtures list that snapshots keep.
+WEEKLY_ITEM_FIELDS = ["fixture.id", "fixture.status.long", "fixture.date", "teams.home.id",
+                      "teams.away.id", "goals.home", "goals.away", "league.id", "league.season",
+                      "league.round"]
+
+# Element fields of an older-layout fixtures list that snapshots keep.
+BACKFILL_ITEM_FIELDS = ["fixture_id", "status", "event_date", "homeTeam.team_id",
+                        "awayTeam.team_id", "goalsHomeTeam", "goalsAwayTeam", "round"]
+
+
+def _only_fields(array: str, paths: list[str]) -> Column:
+    """The list with each element cut down to ``paths``, nested as before.
+
+    Spark prunes nested Parquet columns through an explode only when one
+    element field is used; reading each path as an array of its own (which
+    pruning follows) and zipping them back keeps the scan to those leaves
+    instead of whole elements with names, logos and venues. A null element
+    gives an element whose fields are all null, read the same way.
+    """
+    zipped = F.arrays_zip(*[F.col(f"{array}.{p}").alias(f"_{i}") for i, p in enumerate(paths)])
+
+    def rebuild(e: Column) -> Column:
+        tree: dict = {}
+        for i, p in enumerate(paths):
+            node = tree
+            *parents, leaf = p.split(".")
+            for part in parents:
+                node = node.setdefault(part, {})
+            node[leaf] = e[f"_{i}"]
+
+        def build(node: dict) -> Column:
+            return F.struct(*[(build(v) if isinstance(v, dict) else v).alias(k)
+                              for k, v in node.items()])
+        return build(tree)
+    return F.transform(zipped, rebuild)
+
+
 def weekly_items(fixture_responses: DataFrame) -> DataFrame:
     """Every listed fixture of every good weekly document, with its position in the list.
 
@@ -80,7 +117,7 @@ def weekly_items(fixture_responses: DataFrame) -> DataFrame:
     items = (fixture_responses
              .where(good_document(F.col("errors")))
              .select("file_key", "landed_ts", F.col("parameters")["from"].alias("date_from"),
-                     F.posexplode("response").alias("pos", "r")))
+                     F.posexplode(_only_fields("response", WEEKLY_ITEM_FIELDS)).alias("pos", "r")))
     r = F.col("r")
     flat = items.select(
         "file_key", "pos", *_weekly_item(r),
@@ -109,8 +146,9 @@ def _one_per_document(items: DataFrame) -> DataFrame:
 
 def backfill_items(backfill_fixtures: DataFrame) -> DataFrame:
     """Every fixture of every older-layout document, with its position in the list."""
-    items = backfill_fixtures.select("file_key", "landed_ts", "idleague", "season",
-                                     F.posexplode("api.fixtures").alias("pos", "r"))
+    items = backfill_fixtures.select(
+        "file_key", "landed_ts", "idleague", "season",
+        F.posexplode(_only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r"))
     r = F.col("r")
     flat = items.select(
         "file_key", "pos", *_backfill_item(r),

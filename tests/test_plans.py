@@ -48,8 +48,11 @@ def test_landing_cutoff_reaches_the_scan(spark, lake_small):
     assert "PushedFilters: [IsNotNull(landed_ts), LessThan(landed_ts" in plan
 
 
-def test_scans_read_only_needed_nested_fields(spark, lake_small):
-    plan = _physical(analysis.league_table(spark, lake_small))
+@pytest.mark.parametrize("query", [analysis.league_table, ingest.current_fixtures,
+                                   ingest.build_team_match, ingest.ingest_fixtures],
+                         ids=lambda q: q.__name__)
+def test_scans_read_only_needed_nested_fields(spark, lake_small, query):
+    plan = _physical(query(spark, lake_small))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scans
     for line in scans:
