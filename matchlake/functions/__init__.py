@@ -10,6 +10,7 @@ from matchlake.functions.parse import (
     trimmed,
     whole_number,
 )
+from matchlake.functions.nested import nested_element, only_fields
 from matchlake.functions.rows import competition_rank, first_per_key, md5_bucket
 
 __all__ = [
@@ -20,6 +21,8 @@ __all__ = [
     "is_decimal_text",
     "iso_instant",
     "md5_bucket",
+    "nested_element",
+    "only_fields",
     "percent_number",
     "starts_with_finished",
     "trimmed",

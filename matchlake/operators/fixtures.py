@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions import first_per_key, iso_instant, starts_with_finished, trimmed
+from matchlake.functions import (
+    first_per_key,
+    iso_instant,
+    nested_element,
+    only_fields,
+    starts_with_finished,
+    trimmed,
+)
 
 FIXTURE_COLUMNS = ["idfixture", "status", "date", "time", "idhometeam", "idawayteam",
                    "goalshometeam", "goalsawayteam"]
@@ -81,34 +88,6 @@ BACKFILL_ITEM_FIELDS = ["fixture_id", "status", "event_date", "homeTeam.team_id"
                         "awayTeam.team_id", "goalsHomeTeam", "goalsAwayTeam", "round"]
 
 
-def _only_fields(array: str, paths: list[str]) -> Column:
-    """The list cut down to ``paths``: one element per item, fields ``_0``, ``_1``, ...
-
-    Spark prunes nested Parquet columns through an explode only when one
-    element field is used; reading each path as an array of its own (which
-    pruning follows) and zipping them keeps the scan to those leaves instead
-    of whole elements with names, logos and venues. A null element gives an
-    element whose fields are all null, read the same way.
-    """
-    return F.arrays_zip(*[F.col(f"{array}.{p}").alias(f"_{i}") for i, p in enumerate(paths)])
-
-
-def _nested(element: Column, paths: list[str]) -> Column:
-    """One exploded element of ``_only_fields`` nested again as the landed layout."""
-    tree: dict = {}
-    for i, p in enumerate(paths):
-        node = tree
-        *parents, leaf = p.split(".")
-        for part in parents:
-            node = node.setdefault(part, {})
-        node[leaf] = element[f"_{i}"]
-
-    def build(node: dict) -> Column:
-        return F.struct(*[(build(v) if isinstance(v, dict) else v).alias(k)
-                          for k, v in node.items()])
-    return build(tree)
-
-
 def weekly_items(fixture_responses: DataFrame) -> DataFrame:
     """Every listed fixture of every good weekly document, with its position in the list.
 
@@ -118,8 +97,8 @@ def weekly_items(fixture_responses: DataFrame) -> DataFrame:
     items = (fixture_responses
              .where(good_document(F.col("errors")))
              .select("file_key", "landed_ts", F.col("parameters")["from"].alias("date_from"),
-                     F.posexplode(_only_fields("response", WEEKLY_ITEM_FIELDS)).alias("pos", "r")))
-    r = _nested(F.col("r"), WEEKLY_ITEM_FIELDS)
+                     F.posexplode(only_fields("response", WEEKLY_ITEM_FIELDS)).alias("pos", "r")))
+    r = nested_element(F.col("r"), WEEKLY_ITEM_FIELDS)
     flat = items.select(
         "file_key", "pos", *_weekly_item(r),
         r["league"]["id"].alias("idleague"), r["league"]["season"].alias("season"),
@@ -149,8 +128,8 @@ def backfill_items(backfill_fixtures: DataFrame) -> DataFrame:
     """Every fixture of every older-layout document, with its position in the list."""
     items = backfill_fixtures.select(
         "file_key", "landed_ts", "idleague", "season",
-        F.posexplode(_only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r"))
-    r = _nested(F.col("r"), BACKFILL_ITEM_FIELDS)
+        F.posexplode(only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r"))
+    r = nested_element(F.col("r"), BACKFILL_ITEM_FIELDS)
     flat = items.select(
         "file_key", "pos", *_backfill_item(r),
         "idleague", "season", r["round"].alias("round"),

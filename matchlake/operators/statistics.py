@@ -15,6 +15,8 @@ from matchlake.functions import (
     first_per_key,
     fixture_id_from_key,
     is_decimal_text,
+    nested_element,
+    only_fields,
     percent_number,
     trimmed,
     whole_number,
@@ -134,7 +136,9 @@ def backfill_statistics_rows(backfill_statistics: DataFrame, backfill_fixtures:
     an unknown or unfinished fixture gives no row. Repeated season documents
     list the same teams, so one (home, away) pair is kept per fixture first.
     """
-    finished = (backfill_fixtures.select(F.explode("api.fixtures").alias("r"))
+    fields = ["fixture_id", "status", "homeTeam.team_id", "awayTeam.team_id"]
+    items = backfill_fixtures.select(F.explode(only_fields("api.fixtures", fields)).alias("e"))
+    finished = (items.select(nested_element(F.col("e"), fields).alias("r"))
                 .where(F.col("r.status") == "Match Finished")
                 .groupBy(F.col("r.fixture_id").alias("idfixture"))
                 .agg(F.min(F.struct(F.col("r.homeTeam.team_id").alias("h"),
