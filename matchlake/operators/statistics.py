@@ -78,15 +78,28 @@ def _weekly_pivot(docs: DataFrame, keep: list[str]) -> DataFrame:
     return _typed_metrics(texts, [*keep, "idfixture", "idhometeam", "idawayteam"])
 
 
+# Fields of a weekly statistics entry the pivot reads: team names and logos are not.
+WEEKLY_ENTRY_FIELDS = ["team.id", "statistics"]
+
+
+def _entries_cut(statistics_responses: DataFrame) -> DataFrame:
+    """The documents with each team entry cut down to its team id and metric list."""
+    cut = F.transform(only_fields("response", WEEKLY_ENTRY_FIELDS),
+                      lambda e: nested_element(e, WEEKLY_ENTRY_FIELDS))
+    return statistics_responses.withColumn("response", cut)
+
+
 def pivot_statistics_weekly(statistics_responses: DataFrame) -> DataFrame:
     """One row per weekly document with two or more team entries: entry 0 home, 1 away."""
-    return _weekly_pivot(statistics_responses.where(F.size("response") >= 2), []) \
+    docs = _entries_cut(statistics_responses)
+    return _weekly_pivot(docs.where(F.size("response") >= 2), []) \
         .select(*STATISTICS_COLUMNS)
 
 
 def weekly_statistics_rows(statistics_responses: DataFrame) -> DataFrame:
     """Pivoted rows of good documents (no error, two or more entries), copies not collapsed."""
-    good = statistics_responses.where(good_document(F.col("errors")) & (F.size("response") >= 2))
+    docs = _entries_cut(statistics_responses)
+    good = docs.where(good_document(F.col("errors")) & (F.size("response") >= 2))
     return _weekly_pivot(good, ["file_key", "landed_ts"]) \
         .select("file_key", "landed_ts", *STATISTICS_COLUMNS)
 

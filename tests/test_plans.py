@@ -49,7 +49,8 @@ def test_landing_cutoff_reaches_the_scan(spark, lake_small):
 
 
 @pytest.mark.parametrize("query", [analysis.league_table, ingest.current_fixtures,
-                                   ingest.build_team_match, ingest.ingest_fixtures],
+                                   ingest.build_team_match, ingest.ingest_fixtures,
+                                   ingest.current_statistics, ingest.ingest_statistics],
                          ids=lambda q: q.__name__)
 def test_scans_read_only_needed_nested_fields(spark, lake_small, query):
     plan = _physical(query(spark, lake_small))
