@@ -62,13 +62,14 @@ def _typed_metrics(df: DataFrame, keep: list[str]) -> DataFrame:
 
 def _weekly_value(entry: Column):
     def value(name: str) -> Column:
-        return F.get(F.filter(entry["statistics"], lambda s: s["type"] == name), 0)["value"]
+        return F.get(F.filter(entry["_1"], lambda s: s["type"] == name), 0)["value"]
     return value
 
 
 def _weekly_row(response: Column) -> list[Column]:
+    # Entries as cut by _entries_cut: _0 is the team id, _1 the metric list.
     home, away = F.get(response, 0), F.get(response, 1)
-    return [home["team"]["id"].alias("idhometeam"), away["team"]["id"].alias("idawayteam"),
+    return [home["_0"].alias("idhometeam"), away["_0"].alias("idawayteam"),
             *_metric_texts(_weekly_value(home), _weekly_value(away))]
 
 
@@ -84,9 +85,7 @@ WEEKLY_ENTRY_FIELDS = ["team.id", "statistics"]
 
 def _entries_cut(statistics_responses: DataFrame) -> DataFrame:
     """The documents with each team entry cut down to its team id and metric list."""
-    cut = F.transform(only_fields("response", WEEKLY_ENTRY_FIELDS),
-                      lambda e: nested_element(e, WEEKLY_ENTRY_FIELDS))
-    return statistics_responses.withColumn("response", cut)
+    return statistics_responses.withColumn("response", only_fields("response", WEEKLY_ENTRY_FIELDS))
 
 
 def pivot_statistics_weekly(statistics_responses: DataFrame) -> DataFrame:
