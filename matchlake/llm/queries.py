@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import contamination
+from matchlake.llm.licenses import scan_licenses
+from matchlake.llm.line_dedup import remove_repeated_lines
 from matchlake.llm.mixture import mix_sources
+from matchlake.llm.personal_data import KINDS, find_personal_data
+from matchlake.llm.quality import score_documents
 from matchlake.llm.simhash import near_duplicates
 
 
@@ -33,3 +37,37 @@ def source_mixture(spark: SparkSession, lake_root: str) -> DataFrame:
     """Words taken of every document when sources are mixed 5 : 2 : 1, none more than three times over."""
     return (mix_sources(_table(spark, lake_root, "documents"), weights=(5, 2, 1), most=3)
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def lines_without_repeats(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has."""
+    return remove_repeated_lines(_table(spark, lake_root, "documents"))
+
+
+def license_scan(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Licences that every document names, and the known sentences that say so."""
+    return scan_licenses(_table(spark, lake_root, "documents"))
+
+
+def personal_data(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict finds, and all spans."""
+    def listed(spans: str):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str):
+        return F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = find_personal_data(_table(spark, lake_root, "documents"))
+    return found.select("doc_id", *map(count, KINDS),
+                        F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def good_labels(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Labelled documents; good ones are of quality and not toxic."""
+    return _table(spark, lake_root, "labels").select("doc_id", F.expr("quality = 1 and toxic = 0").alias("good"))
+
+
+def document_quality(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Chance that each document is good, from its text, its source and its language there, and whether to keep it."""
+    found = score_documents(_table(spark, lake_root, "documents"), good_labels(spark, lake_root))
+    return found.select("doc_id", "evidence", "prior", "quality", (F.col("quality") >= 0.5).alias("keep"))

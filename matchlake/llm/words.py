@@ -43,16 +43,24 @@ def alphanumeric_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8").translate(_SPACED).split() if text else []
 
 
-def word_hashes(raw: bytes, in_word: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each word of ``raw``, in order."""
+def locate(raw: bytes, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of ``raw``, which of them are in words, and where words start and end."""
     data = np.frombuffer(raw, np.uint8)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = in_word[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    return data, inside[1:-1], edges[::2], edges[1::2]
+
+
+def word_hashes(raw: bytes, in_word: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each word of ``raw``, in order."""
+    return hashes_at(*locate(raw, in_word))
+
+
+def hashes_at(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each located word."""
     cuts = [0, *np.unique(np.searchsorted(ends, np.arange(_BLOCK, len(data), _BLOCK))), len(starts)]
-    parts = [_hash_block(data, inside[1:-1], starts[a:b], ends[a:b])
-             for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
+    parts = [_hash_block(data, inside, starts[a:b], ends[a:b]) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
