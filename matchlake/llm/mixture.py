@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -74,20 +74,15 @@ def schedule(targets: DataFrame, block: int, slots: int, most: int) -> DataFrame
                     F.floor(F.col("turn") / F.col("blocks")).alias("epoch")))
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted.
+def _entry(key: Column, text: Column, source: Column) -> Column:
+    """What the mix knows of a document: id, source and size in words."""
+    words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.struct(key.alias("id"), source.alias("source"), words.alias("size"))
 
-    Returns one row for each document: its id, ``source``, ``size`` in words,
-    ``source_size`` and ``target`` of its source, and ``taken``. Null and blank
-    texts have no words and nothing is taken of them; a null source is a source
-    like others. Rows equal in id, source and size share evenly what is taken of them. The
-    order in which a source's documents come depends on ``seed`` and ids only,
-    so that reruns agree. ``slots`` sets how fine the mix is: each slot has
-    that part of all words, and a source's share is met to a few slots.
-    """
-    sizes = saved(docs.select(F.col(key).alias("id"), F.col(source).alias("source"),
-                              F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+
+def _shares(docs: DataFrame, key: str, text: str, source: str, weights: Sequence[float], most: int, slots: int,
+            seed: int) -> DataFrame:
+    sizes = saved(docs.select(_entry(F.col(key), F.col(text), F.col(source)).alias("entry")).select("entry.*")
                   .groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("copies")))
     words = sizes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
     block = max(1, -(-words // slots))
@@ -106,7 +101,30 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     return (laid.withColumn("block", F.explode_outer(inside)).withColumn("part", part)
             .join(plays, ["no", "block"], "left")
             .groupBy("id", "no", "source", "size", "copies", "source_size", "target")
-            .agg(F.coalesce(F.sum(F.col("part") * F.col("plays")), F.lit(0)).alias("taken"))
+            .agg(F.floor(F.coalesce(F.sum(F.col("part") * F.col("plays")), F.lit(0)) / F.col("copies")).alias("taken")))
+
+
+def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
+    """How many words the mix takes of each document, repeats counted.
+
+    Returns one row for each document: its id, ``source``, ``size`` in words,
+    ``source_size`` and ``target`` of its source, and ``taken``. Null and blank
+    texts have no words and nothing is taken of them; a null source is a source
+    like others. Rows equal in id, source and size share evenly what is taken of
+    them. The order in which a source's documents come depends on ``seed`` and
+    ids only, so that reruns agree. ``slots`` sets how fine the mix is: each
+    slot has that part of all words, and a source's share is met to a few slots.
+    """
+    return (_shares(docs, key, text, source, weights, most, slots, seed)
             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-            .select(F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target",
-                    F.floor(F.col("taken") / F.col("copies")).alias("taken")))
+            .select(F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target", "taken"))
+
+
+def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                    weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
+    """``docs`` with the column ``taken`` of ``mix_sources`` added."""
+    shares = (_shares(docs, key, text, source, weights, most, slots, seed)
+              .select(F.struct("id", "source", "size").alias("_entry"), F.col("taken").alias("_taken")))
+    return (docs.join(shares, _entry(docs[key], docs[text], docs[source]) == shares["_entry"])
+            .select(*[docs[c] for c in docs.columns if c != "taken"], F.col("_taken").alias("taken")))

@@ -25,17 +25,24 @@ from matchlake.llm.words import ALPHANUMERIC, alphanumeric_words, document_key
 #: Labelled documents that the classifier learns from, and telling words it knows, at most.
 SAMPLE = 20_000
 TELLING_WORDS = 2_000
+#: Bytes of a word that make its stems.
+STEMS = (5, 6, 7)
 _UPPER = string.ascii_uppercase.encode()
 _MARKS = bytes(b for b in range(33, 127) if not ALPHANUMERIC[b] and b not in b".,;:!?'\"()-")
 
 
+def vocabulary(words: list[bytes]) -> set[bytes]:
+    """The distinct words, and the stems of longer ones, which inflected and compound forms share."""
+    distinct = set(words)
+    return distinct.union(*[{w[:size] + b"*" for w in distinct if len(w) > size} for size in STEMS])
+
+
 def document_features(text: str | None, telling: dict[bytes, float]) -> list[float]:
     """Form of a text, and how strongly its telling words point to bad documents."""
     raw, words = (text or "").encode(), alphanumeric_words(text)
     size, n = max(1, len(raw)), max(1, len(words))
-    distinct = set(words)
-    told = [telling[w] for w in distinct & telling.keys()] or [0.0]
-    return [math.log1p(len(words)), len(distinct) / n, sum(a == b for a, b in zip(words, words[1:])) / n,
+    told = [telling[w] for w in vocabulary(words) & telling.keys()] or [0.0]
+    return [math.log1p(len(words)), len(set(words)) / n, sum(a == b for a, b in zip(words, words[1:])) / n,
             (len(raw) - len(raw.translate(None, _UPPER))) / size, (len(raw) - len(raw.translate(None, _MARKS))) / size,
             raw.count(b"!") / n, size / n, max(told), sum(t > 3 for t in told), sum(told) / len(told)]
 
@@ -43,14 +50,18 @@ def document_features(text: str | None, telling: dict[bytes, float]) -> list[flo
 def telling_words(sample: DataFrame) -> dict[bytes, float]:
     """Words whose share of documents differs most between bad and good ones, with the log ratio of these shares."""
     n = sample.agg(F.count_if("good"), F.count_if(~F.col("good"))).first()
-    words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    table = (sample.select("good", F.explode(words).alias("word")).where("word <> ''")
+
+    @F.pandas_udf("array<binary>")
+    def words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list(vocabulary(alphanumeric_words(t))))
+
+    table = (sample.select("good", F.explode(words("text")).alias("word"))
              .groupBy("word").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
     good, bad = (F.col("good") + 0.5) / (n[0] + 1), (F.col("bad") + 0.5) / (n[1] + 1)
     spread = F.abs(bad - good) / F.sqrt(good / (n[0] + 1) + bad / (n[1] + 1))
     rows = (table.where("good + bad >= 5").select("word", F.log(bad / good).alias("ratio"), spread.alias("spread"))
             .orderBy(F.desc("spread"), "word").limit(TELLING_WORDS).collect())
-    return {r["word"].encode(): r["ratio"] for r in rows}
+    return {bytes(r["word"]): r["ratio"] for r in rows}
 
 
 class Classifier:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import contamination
+from matchlake.llm.language_model import score_texts
 from matchlake.llm.licenses import scan_licenses
 from matchlake.llm.line_dedup import remove_repeated_lines
 from matchlake.llm.mixture import mix_sources
@@ -71,3 +72,10 @@ def document_quality(spark: SparkSession, lake_root: str) -> DataFrame:
     """Chance that each document is good, from its text, its source and its language there, and whether to keep it."""
     found = score_documents(_table(spark, lake_root, "documents"), good_labels(spark, lake_root))
     return found.select("doc_id", "evidence", "prior", "quality", (F.col("quality") >= 0.5).alias("keep"))
+
+
+def language_model_scores(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Log probability of every document by a model of nine tenths of them; the rest are held out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    found = score_texts(_table(spark, lake_root, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
