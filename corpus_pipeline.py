@@ -7,6 +7,7 @@ checkpoint folder, so a lost executor never costs more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import without_benchmark
 from matchlake.llm.mixture import mixed_documents
@@ -34,7 +35,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, lake_root: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, lake_root: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return redact(docs)
+    return redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, lake_root: str) -> DataFrame:

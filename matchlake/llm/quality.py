@@ -22,7 +22,7 @@ from matchlake.llm.boosting import BoostedTrees
 from matchlake.llm.spread import saved
 from matchlake.llm.words import ALPHANUMERIC, alphanumeric_words, document_key
 
-#: Labelled documents that the classifier learns from, and telling words it knows, at most.
+#: Labelled documents that the classifier learns from, about, and telling words it knows, at most.
 SAMPLE = 20_000
 TELLING_WORDS = 2_000
 #: Bytes of a word that make its stems.
@@ -79,13 +79,14 @@ class Classifier:
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, key: str, text: str) -> Classifier:
-    """Fit on up to ``SAMPLE`` labelled documents; words are learnt from one half, trees from the other.
+    """Fit on about ``SAMPLE`` labelled documents; words are learnt from one half, trees from the other.
 
     ``labels`` has the documents' ids and the column ``good``. Rows without a
     label are left out. Without labels of both kinds there is no evidence.
     """
-    chosen = (labels.where("good is not null").select(F.col(key).alias("_key"), "good")
-              .orderBy(F.xxhash64("_key"), "_key").limit(SAMPLE))
+    known = labels.where("good is not null").select(F.col(key).alias("_key"), "good")
+    part = int(1e6 * min(1.0, SAMPLE / max(1, known.count())))
+    chosen = known.where(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < part)
     sample = saved(docs.join(F.broadcast(chosen), docs[key] == chosen["_key"])
                    .select("good", docs[text].alias("text"), (F.xxhash64("_key", F.lit(1)) % 2 == 0).alias("for_words")))
     telling = telling_words(sample.where("for_words"))
