@@ -81,10 +81,23 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
 
 
+def _least_kept(counts: DataFrame) -> float:
+    """A count that no more than ``KEPT_COUNTS`` tokens reach, from a histogram with 32 steps for each doubling."""
+    steps = counts.groupBy(F.floor(F.log2("n") * 32).alias("step")).agg(F.count(F.lit(1)).alias("tokens")).collect()
+    least, reached = float("inf"), 0
+    for step, number in sorted(steps, reverse=True):
+        reached += number
+        if reached > KEPT_COUNTS:
+            break
+        least = step
+    return 2.0 ** (least / 32) * (1 - 1e-12)
+
+
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """Collect the kept words and the classes' masses; both are of fixed size."""
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    rows = counts.orderBy(F.desc("n"), "token").limit(KEPT_COUNTS).select("token", "n", "ending").collect()
+    rows = sorted(counts.where(F.col("n") >= _least_kept(counts)).select("token", "n", "ending").collect(),
+                  key=lambda r: (-r["n"], r["token"]))
     hashes = np.array([r["token"] for r in rows], np.int64).view(np.uint64)
     n, words = np.array([r["n"] for r in rows], np.int64), hashes != END
     own = np.where(words, np.cumsum(words), 0)
