@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.spread import saved
 from matchlake.llm.words import document_key, folded
 
 
@@ -74,8 +75,9 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lines = texts.mapInArrow(digests, f"document {texts.schema['document'].dataType.simpleString()}, "
                                       "start bigint, digest binary")
     # Counted within each task first, so a line that a third of all documents share costs a row for each task.
-    first = (lines.groupBy("digest").agg(F.min(F.struct("document", "start")).alias("first"),
-                                         F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first"))
+    # Saved, so that the join can split the many rows of such a line over tasks.
+    first = saved(lines.groupBy("digest").agg(F.min(F.struct("document", "start")).alias("first"),
+                                              F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first"))
     repeats = (lines.join(first, "digest").where(F.struct("document", "start") != F.col("first"))
                .groupBy("document").agg(F.collect_set("start").alias("starts")))
     without = F.pandas_udf(_without, "struct<text:string,removed:array<struct<start:long,end:long>>>")
