@@ -21,6 +21,11 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|FLOA
 STRETCH = 1024
 
 
+def _sought(key: str, row: Column) -> Column:
+    """``key`` to join on; nulls, which find nothing, become distinct texts so that they don't all meet in one task."""
+    return F.coalesce(F.col(key), F.concat(F.lit("~"), row.cast("string")))
+
+
 def call_order(calls: DataFrame) -> DataFrame:
     """For each call: ``anchor``, the turn it can follow, ``done``, the one its result can, ``depth`` and ``looped``.
 
@@ -29,21 +34,20 @@ def call_order(calls: DataFrame) -> DataFrame:
     call looks back, so chains of any length take few passes. Calls that use
     each other in a circle never end; they are marked and keep their own turn.
     """
-    known = calls.select(F.col("key").alias("uses"))
-    state = saved(calls.join(known, "uses", "left_semi").select("key", "uses", "ready", F.lit(1).alias("depth"))
-                  .unionByName(calls.join(known, "uses", "left_anti")
-                               .select("key", F.lit(None).cast("string").alias("uses"), "ready", F.lit(0).alias("depth"))))
+    known = calls.select(F.col("key").alias("sought"), F.col("key").alias("found"))
+    state = saved(calls.withColumn("sought", _sought("uses", F.xxhash64("key"))).join(known, "sought", "left")
+                  .select("key", F.col("found").alias("uses"), "ready", F.col("found").isNotNull().cast("int").alias("depth")))
     left, before = state.where("uses is not null").count(), -1
     while left not in (0, before):
-        above = state.select(F.col("key").alias("uses"), F.col("uses").alias("next"), F.col("ready").alias("above"),
+        above = state.select(F.col("key").alias("sought"), F.col("uses").alias("next"), F.col("ready").alias("above"),
                              F.col("depth").alias("more"))
-        state = saved(state.join(above, "uses", "left").select(
+        state = saved(state.withColumn("sought", _sought("uses", F.xxhash64("key"))).join(above, "sought", "left").select(
             "key", F.col("next").alias("uses"), F.greatest("ready", "above").alias("ready"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
         left, before = state.where("uses is not null").count(), left
     ends = state.select("key", F.col("ready").alias("done"), F.when(F.col("uses").isNull(), F.col("depth")).alias("depth"))
-    above = ends.select(F.col("key").alias("uses"), F.when(F.col("depth").isNotNull(), F.col("done")).alias("from"))
-    return (calls.join(ends, "key").join(above, "uses", "left")
+    above = ends.select(F.col("key").alias("sought"), F.when(F.col("depth").isNotNull(), F.col("done")).alias("from"))
+    return (calls.join(ends, "key").withColumn("sought", _sought("uses", F.xxhash64("key"))).join(above, "sought", "left")
             .select("key", F.greatest("turn", "from").alias("anchor"),
                     F.when(F.col("depth").isNotNull(), F.col("done")).otherwise(F.col("ready")).alias("done"),
                     F.coalesce("depth", F.lit(0)).alias("depth"), F.col("depth").isNull().alias("looped")))
@@ -91,7 +95,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "key", "first", "result_at", F.col("first.uses").alias("uses"), F.col("first.at").alias("turn"),
         F.greatest("first.at", "result_at").alias("ready")))
     order = call_order(linked.select("key", "uses", "turn", "ready"))
-    linked = linked.select("key", "first", "result_at").join(order, "key")
+    linked = saved(linked.select("key", "first", "result_at").join(order, "key")).withColumnRenamed("key", "sought")
 
     arguments = F.map_from_entries(F.filter(F.collect_list(F.struct("argument", F.struct("type", "required"))),
                                             lambda e: e["argument"].isNotNull())).alias("schema")
@@ -108,7 +112,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     message = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), "call_id", F.col("text").alias("content"),
                                  "role", F.col("tool").alias("tool")))
     ready = F.when(is_result, F.greatest("at", "done")).otherwise(F.greatest("at", "anchor"))
-    placed = (rows.join(linked, "key", "left").join(known, "tool", "left")
+    sought = _sought("key", F.xxhash64("conv_id", "turn", "text"))
+    placed = (rows.withColumn("sought", sought).join(linked, "sought", "left").join(known, "tool", "left")
               .select("conv_id", "turn", problems.alias("problems"), message.alias("message"), ready.alias("ready"),
                       F.coalesce("depth", F.lit(0)).alias("depth"), is_result.alias("late"), "at", F.lit(1).alias("one"),
                       F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("_conversation"),
