@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from matchlake.llm.spread import saved, small_side
-from matchlake.llm.words import ALPHANUMERIC, alphanumeric_words, document_key, folded, mix, shingle_hashes, word_hashes
+from matchlake.llm.words import (ALPHANUMERIC, alphanumeric_words, document_key, folded, mix, shingle_hashes,
+                                 without_documents, word_hashes)
 
 #: Words of a gram, where windows are long enough.
 GRAM = 5
@@ -143,4 +144,4 @@ def without_benchmark(docs: DataFrame, items: DataFrame, key: str = "doc_id", te
                       item_key: str = "item_id", item_text: str = "text", span: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
     found = saved(find_benchmark(docs, items, key, text, item_key, item_text, span).select("document").distinct())
-    return docs.join(found, document_key(docs[key], docs[text]) == found["document"], "left_anti")
+    return without_documents(docs, found, key, text)

@@ -126,5 +126,6 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     """``docs`` with the column ``taken`` of ``mix_sources`` added."""
     shares = (_shares(docs, key, text, source, weights, most, slots, seed)
               .select(F.struct("id", "source", "size").alias("_entry"), F.col("taken").alias("_taken")))
-    return (docs.join(shares, _entry(docs[key], docs[text], docs[source]) == shares["_entry"])
-            .select(*[docs[c] for c in docs.columns if c != "taken"], F.col("_taken").alias("taken")))
+    # The entry is a column of its own, so that words are counted once and not whenever the join compares rows.
+    return (docs.withColumn("_entry", _entry(docs[key], docs[text], docs[source])).join(shares, "_entry")
+            .select(*[c for c in docs.columns if c != "taken"], F.col("_taken").alias("taken")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.boosting import BoostedTrees
 from matchlake.llm.spread import saved
-from matchlake.llm.words import ALPHANUMERIC, alphanumeric_words, document_key
+from matchlake.llm.words import ALPHANUMERIC, alphanumeric_words, document_key, without_documents
 
 #: Labelled documents that the classifier learns from, about, and telling words it knows, at most.
 SAMPLE = 20_000
@@ -156,4 +156,4 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, key:
                    site: str = "source", path: str = "lang") -> DataFrame:
     """The documents whose quality is ``least`` or more, with all their columns."""
     bad = score_documents(docs, labels, key, text, site, path).where(F.col("quality") < least).select("document").distinct()
-    return docs.join(bad, document_key(docs[key], docs[text]) == bad["document"], "left_anti")
+    return without_documents(docs, bad, key, text)

@@ -8,7 +8,7 @@ an ASCII separator. Case folding covers A-Z only.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Pattern of a word: a run of anything but ASCII white space.
@@ -92,3 +92,9 @@ def document_key(key: Column, text: Column) -> Column:
     still join with what was found about them.
     """
     return F.struct(key.alias("id"), F.xxhash64(text).alias("text"))
+
+
+def without_documents(docs: DataFrame, gone: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` without those in column ``document`` of ``gone``, with all their columns."""
+    marked = docs.withColumn("_document", document_key(docs[key], docs[text]))
+    return marked.join(gone.select(F.col("document").alias("_document")), "_document", "left_anti").drop("_document")
