@@ -35,6 +35,7 @@ def duplicate_documents(tables: dict[str, DataFrame]) -> DataFrame:
 
     Equality is tested on a SHA-256 digest of each row's JSON text, so only
     (table, key, time, digest) is shuffled, never the documents themselves.
+    Landing times are compared on their own, since JSON text drops microseconds.
     """
     parts = []
     for name, df in tables.items():
@@ -47,7 +48,7 @@ def duplicate_documents(tables: dict[str, DataFrame]) -> DataFrame:
     return (rows.groupBy("table_name", "file_key")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("landed_ts").alias("versions"),
-                 (F.count_distinct("digest") == 1).alias("identical"))
+                 ((F.count_distinct("digest") == 1) & (F.count_distinct("landed_ts") == 1)).alias("identical"))
             .where(F.col("rows") > 1))
 
 

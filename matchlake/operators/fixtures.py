@@ -88,8 +88,13 @@ BACKFILL_ITEM_FIELDS = ["fixture_id", "status", "event_date", "homeTeam.team_id"
                         "awayTeam.team_id", "goalsHomeTeam", "goalsAwayTeam", "round"]
 
 
+def _listed_first(ids: str) -> Column:
+    """Whether an exploded element is the first of its document's list with its fixture id."""
+    return F.col("r._0").isNull() | (F.array_position(ids, F.col("r._0")) == F.col("pos") + 1)
+
+
 def weekly_items(fixture_responses: DataFrame) -> DataFrame:
-    """Every listed fixture of every good weekly document, with its position in the list.
+    """Each fixture of every good weekly document, where it is listed first, with its position.
 
     The run day (``as_of``) is the request's start date plus 7 days; ``iso``
     keeps the landed kick-off text. Copies of a document are not collapsed.
@@ -97,7 +102,9 @@ def weekly_items(fixture_responses: DataFrame) -> DataFrame:
     items = (fixture_responses
              .where(good_document(F.col("errors")))
              .select("file_key", "landed_ts", F.col("parameters")["from"].alias("date_from"),
-                     F.posexplode(only_fields("response", WEEKLY_ITEM_FIELDS)).alias("pos", "r")))
+                     F.col("response.fixture.id").alias("ids"),
+                     F.posexplode(only_fields("response", WEEKLY_ITEM_FIELDS)).alias("pos", "r"))
+             .where(_listed_first("ids")))
     r = nested_element(F.col("r"), WEEKLY_ITEM_FIELDS)
     flat = items.select(
         "file_key", "pos", *_weekly_item(r),
@@ -125,10 +132,10 @@ def _one_per_document(items: DataFrame) -> DataFrame:
 
 
 def backfill_items(backfill_fixtures: DataFrame) -> DataFrame:
-    """Every fixture of every older-layout document, with its position in the list."""
+    """Each fixture of every older-layout document, where it is listed first, with its position."""
     items = backfill_fixtures.select(
-        "file_key", "landed_ts", "idleague", "season",
-        F.posexplode(only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r"))
+        "file_key", "landed_ts", "idleague", "season", F.col("api.fixtures.fixture_id").alias("ids"),
+        F.posexplode(only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r")).where(_listed_first("ids"))
     r = nested_element(F.col("r"), BACKFILL_ITEM_FIELDS)
     flat = items.select(
         "file_key", "pos", *_backfill_item(r),

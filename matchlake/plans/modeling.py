@@ -210,10 +210,9 @@ def train_boosted_trees(spark: SparkSession, root: str, max_iter: int = 50, max_
 
 def train_interactions(spark: SparkSession, root: str, factor_size: int = 4,
                        step_size: float = 0.01, reg_param: float = 0.0, seed: int = 7) -> DataFrame:
-    """Factorization machine on scaled features; validation predictions."""
+    """Factorization machine on scaled features, trained until it converges; validation predictions."""
     fs = feature_set(spark, root)
-    params = {"factorSize": factor_size, "stepSize": step_size, "regParam": reg_param,
-              "maxIter": 100}
+    params = {"factorSize": factor_size, "stepSize": step_size, "regParam": reg_param}
     return _validation_predictions(models.regressor("interactions", "scaled", params, seed)
                                    .fit(fs.train), fs)
 

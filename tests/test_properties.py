@@ -27,19 +27,19 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, lake_odd):
 def test_both_layouts_flatten_alike(spark):
     # Made up for the test: one finished fixture landed in both layouts, in UTC.
     weekly = fixtures_frame(spark, [fixtures_doc(
-        "w", datetime(2021, 1, 5, 8), [fixture_item(7, "Match Finished", "2020-12-13T19:15:00+00:00",
-                                                    42, 44, 0, 1)])])
+        "w", datetime(2021, 1, 5, 8), [fixture_item(7, "Match Finished", "2020-10-07T16:40:00+00:00",
+                                                    901, 902, 3, 2)])])
     older = spark.createDataFrame([{
         "file_key": "b", "landed_ts": datetime(2021, 1, 4, 17), "idleague": 1, "season": 2020,
         "api": {"results": 1, "fixtures": [{
-            "fixture_id": 7, "league_id": 1, "event_date": "2020-12-13T19:15:00+00:00",
-            "event_timestamp": 0, "round": "Regular Season - 12", "status": "Match Finished",
-            "statusShort": "FT", "homeTeam": {"team_id": 42, "team_name": "A", "logo": ""},
-            "awayTeam": {"team_id": 44, "team_name": "B", "logo": ""}, "goalsHomeTeam": 0,
-            "goalsAwayTeam": 1, "score": {"halftime": "0-0", "fulltime": "0-1",
+            "fixture_id": 7, "league_id": 1, "event_date": "2020-10-07T16:40:00+00:00",
+            "event_timestamp": 0, "round": "Round 5", "status": "Match Finished",
+            "statusShort": "FT", "homeTeam": {"team_id": 901, "team_name": "A", "logo": ""},
+            "awayTeam": {"team_id": 902, "team_name": "B", "logo": ""}, "goalsHomeTeam": 3,
+            "goalsAwayTeam": 2, "score": {"halftime": "1-1", "fulltime": "3-2",
                                           "extratime": None, "penalty": None}}]}}],
         lake_schema(spark, "backfill_fixtures"))
     a = fx.flatten_fixtures_weekly(weekly).collect()
     b = fx.flatten_fixtures_backfill(older).collect()
     assert a == b
-    assert tuple(a[0]) == (7, "Match Finished", "2020-12-13", "19:15", 42, 44, 0, 1)
+    assert tuple(a[0]) == (7, "Match Finished", "2020-10-07", "16:40", 901, 902, 3, 2)
