@@ -95,7 +95,9 @@ def sample_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 # --- feature recipes ----------------------------------------------------------
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    return LakeViews(spark, root).labelled
+    """The labelled rows, saved once, so that fitting and transforming don't parse the lake again."""
+    checkpoint_root(spark)
+    return LakeViews(spark, root).labelled.checkpoint()
 
 
 def _train(rows: DataFrame) -> DataFrame:
@@ -190,8 +192,7 @@ def train_linear(spark: SparkSession, root: str, reg_param: float = 0.0,
         train = art["features"].train
     else:
         # Only the assembled recipe is needed: fit it alone on checkpointed rows.
-        checkpoint_root(spark)
-        rows = _labelled(spark, root).checkpoint(eager=True)
+        rows = _labelled(spark, root)
         train_rows = _train(rows)
         train = feat.fit_features(train_rows, "assembled").transform(train_rows)
     return models.least_squares(spark, train, "assembled", reg_param, elastic_net)
@@ -240,8 +241,8 @@ def best_trial(spark: SparkSession, root: str) -> DataFrame:
 
 def saved_model_path(spark: SparkSession, root: str, seed: int = 7) -> str:
     """Fit, chain and save the best trial's model once per session; return its folder."""
-    art = _artifacts(spark, root)
-    if "model" not in art:
+    art, name = _artifacts(spark, root), f"model-{seed}"
+    if name not in art:
         trials = tune_candidates(spark, root, seed=seed)
         best = models.best_trial(trials).first()
         params = json.loads(trials.where(F.col("trial_id") == best["trial_id"]).first()["params"])
@@ -249,9 +250,8 @@ def saved_model_path(spark: SparkSession, root: str, seed: int = 7) -> str:
                                    params, seed)
         path = work_dir(spark, "xg_model")
         model.write().save(path)
-        art["model"] = path
-        art["in_memory_model"] = model
-    return art["model"]
+        art[name], art["in_memory_model"] = path, model
+    return art[name]
 
 
 def final_xg_model(spark: SparkSession, root: str) -> DataFrame:
@@ -262,12 +262,13 @@ def final_xg_model(spark: SparkSession, root: str) -> DataFrame:
     return reloaded.transform(validation).select("idfixture", "idteam", models.PREDICTION)
 
 
-def score_team_matches(spark: SparkSession, root: str) -> DataFrame:
+def score_team_matches(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Score every team_match row with the saved model; write and return the prediction lines.
 
+    ``model_path`` names a model that an earlier run saved; without it one is trained.
     Predictions land in a folder beside (not under) the training data.
     """
-    model = PipelineModel.load(saved_model_path(spark, root))
+    model = PipelineModel.load(model_path or saved_model_path(spark, root))
     rows = LakeViews(spark, root).team_match
     out = work_dir(spark, "scoring")
     files.write_csv(rows, f"{out}/training")
@@ -316,8 +317,6 @@ def candidate_features(spark: SparkSession, root: str) -> DataFrame:
     One row per candidate: recipe, model family, rows, vector size, folders.
     """
     rows = _labelled(spark, root)
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
     train = _train(rows)
     out = work_dir(spark, "candidates")
     facts = []

@@ -46,7 +46,9 @@ def run_match_facts(spark: SparkSession, root: str, out: str, scale: int = 4,
                     jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """The serving job: write violations, then load new match rows to the lake and database.
 
-    Returns the rows this run appended; a repeated run appends none.
+    Returns the rows this run appended; a repeated run appends none. The
+    database gets every served row that it lacks, so a run makes good what an
+    earlier one failed to load.
     """
     views = LakeViews(spark, root)
     cands = views.match_candidates
@@ -56,7 +58,7 @@ def run_match_facts(spark: SparkSession, root: str, out: str, scale: int = 4,
     appended = files.append_new_rows(served, f"{out}/match_facts", ["idfixture"],
                                      f"{out}/staging/{run}")
     if jdbc_url:
-        jdbc.append_new_rows(appended, jdbc_url, "match_facts", "idfixture", jdbc_properties,
+        jdbc.append_new_rows(spark.read.parquet(f"{out}/match_facts"), jdbc_url, "match_facts", "idfixture", jdbc_properties,
                              create_column_types=jdbc.MATCH_FACTS_DDL)
     return appended
 
@@ -70,11 +72,21 @@ def run_team_dimension(spark: SparkSession, root: str, out: str, jdbc_url: str |
     appended = files.append_new_rows(marts.team_dimension(seed), f"{out}/teams", ["idteam"],
                                      f"{out}/staging/teams-{run}")
     if jdbc_url:
-        jdbc.append_new_rows(appended, jdbc_url, "teams", "idteam", jdbc_properties,
+        jdbc.append_new_rows(spark.read.parquet(f"{out}/teams"), jdbc_url, "teams", "idteam", jdbc_properties,
                              create_column_types=jdbc.TEAMS_DDL)
     return appended
 
 
+def load_match_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the serving job over a lake into a fresh folder; return the rows it loaded."""
+    return run_match_facts(spark, root, work_dir(spark, "match_facts"))
+
+
+def load_team_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Run the team job over a lake into a fresh folder; return the rows it loaded."""
+    return run_team_dimension(spark, root, work_dir(spark, "teams"))
+
+
 def load_new_rows(spark: SparkSession, root: str, cutoff: datetime = FIRST_LOAD_CUTOFF) -> DataFrame:
     """Rows a later serving run appends to a table already holding an earlier run's rows.
 

@@ -4,8 +4,9 @@ Jobs never delete what an earlier run wrote. A rerun that must replace a
 table writes a new ``version=<id>`` folder; readers pick the greatest id.
 Version ids sort by write time (UTC, microseconds) with a random suffix.
 Tables merged piecewise (stream state) keep versions per hash bucket:
-``bucket=<b>/version=<id>``, and the latest version of each bucket is found
-from partition metadata alone, without reading data files.
+``bucket=<b>/version=<id>``. Each write is recorded in a small table of
+versions once its data is complete; readers find the newest ones there, so a
+version without rows counts and an unfinished one doesn't.
 """
 
 from __future__ import annotations
@@ -18,37 +19,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 
+#: Folder of the recorded versions; Spark leaves it out when it reads the table.
+MANIFEST = "_versions"
+
+
 def new_version() -> str:
     """A version id that sorts after every earlier one written by this clock."""
     return f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _missing(err: Exception) -> bool:
+def is_missing(err: Exception) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
     text = str(err)
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def write_version(df: DataFrame, table: str, partition_by: tuple[str, ...] = (),
-                  fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new version of ``table``; return the version's folder."""
-    path = f"{table}/version={new_version()}"
+def _record(spark: SparkSession, table: str, version: str, groups: list[int | None]) -> None:
+    """Make a written version visible, for the whole table or for some of its groups."""
+    (spark.createDataFrame([(g, version) for g in groups], "part int, version string")
+     .coalesce(1).write.mode("append").parquet(f"{table}/{MANIFEST}"))
+
+
+def _recorded(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of the table or of each of its groups (None before the first write)."""
+    try:
+        entries = spark.read.schema("part int, version string").parquet(f"{table}/{MANIFEST}")
+    except Exception as err:
+        if is_missing(err):
+            return None
+        raise
+    return entries.groupBy("part").agg(F.max("version").alias("version"))
+
+
+def write_version(df: DataFrame, table: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
+                  group: tuple[str, int] | None = None, **options) -> str:
+    """Write ``df`` as a new version of ``table``, or of one of its groups; return the version's folder.
+
+    Readers see the version once it is complete, since only then is it recorded.
+    """
+    version = new_version()
+    path = f"{table}/{group[0]}={group[1]}/version={version}" if group else f"{table}/version={version}"
     writer = df.write.options(**options)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
+    _record(df.sparkSession, table, version, [group[1] if group else None])
     return path
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The folder of the newest version of ``table``, or None before the first write."""
-    try:
-        versions = spark.read.parquet(table).select("version")
-    except Exception as err:
-        if _missing(err):
-            return None
-        raise
-    row = versions.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else f"{table}/version={row['v']}"
+    newest = _recorded(spark, table)
+    row = newest.first() if newest is not None else None
+    return f"{table}/version={row['version']}" if row else None
 
 
 def read_latest(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
@@ -68,33 +91,21 @@ def _bucket_schema(schema: StructType, group: str) -> StructType:
 
 def read_latest_buckets(spark: SparkSession, table: str, schema: StructType,
                         group: str = "bucket") -> DataFrame:
-    """Rows of the newest version of every bucket (empty before the first write).
-
-    The latest version per bucket is an aggregate over partition columns only,
-    which Spark answers from the file listing; its size is bounded by the
-    bucket count, so it is broadcast to prune the scan.
-    """
+    """Rows of the newest version of every bucket (empty before the first write)."""
     full = _bucket_schema(schema, group)
-    try:
-        rows = spark.read.schema(full).parquet(table)
-        latest = rows.groupBy(group).agg(F.max("version").alias("version"))
-        return rows.join(F.broadcast(latest), [group, "version"], "left_semi").drop("version")
-    except Exception as err:
-        if _missing(err):
-            return spark.createDataFrame([], full).drop("version")
-        raise
+    newest = _recorded(spark, table)
+    if newest is None:
+        return spark.createDataFrame([], full).drop("version")
+    rows = spark.read.schema(full).parquet(table)
+    return rows.join(newest.withColumnRenamed("part", group), [group, "version"], "left_semi").drop("version")
 
 
 def write_buckets(df: DataFrame, table: str, touched: list[int]) -> None:
     """Write new versions of the ``touched`` buckets; ``df`` holds their full new content.
 
-    A touched bucket with no rows gets an empty version, which hides its
-    older rows.
+    A touched bucket without rows gets a version without files, which hides its older rows.
     """
     version = new_version()
     df.withColumn("version", F.lit(version)).write.mode("append") \
         .partitionBy("bucket", "version").parquet(table)
-    present = {r["bucket"] for r in df.select("bucket").distinct().collect()}
-    empty = df.drop("bucket").limit(0)
-    for b in sorted(set(touched) - present):
-        empty.coalesce(1).write.parquet(f"{table}/bucket={b}/version={version}")
+    _record(df.sparkSession, table, version, touched)

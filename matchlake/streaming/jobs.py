@@ -161,8 +161,8 @@ def start_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, ch
     docs = read_landed(spark, "fixture_responses", landing_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        versions.write_version(fx.ingest_fixtures(batch), f"{out}/fixtures/batch={batch_id}")
-        versions.write_version(fx.fixture_rejects(batch), f"{out}/fixture_rejects/batch={batch_id}")
+        versions.write_version(fx.ingest_fixtures(batch), f"{out}/fixtures", group=("batch", batch_id))
+        versions.write_version(fx.fixture_rejects(batch), f"{out}/fixture_rejects", group=("batch", batch_id))
 
     writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
