@@ -14,11 +14,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from matchlake.plans import analysis, audits, ingest, jobs, modeling, serving
+from matchlake.plans import analysis, audits, ingest, jobs, modeling, serving, weekly
 from matchlake.sources import versions
 from matchlake.sources.lake import Lake
 
-REPORT_MODULES = (ingest, analysis, audits, serving, modeling)
+REPORT_MODULES = (ingest, analysis, audits, serving, modeling, weekly)
 
 
 def _report(name: str):
@@ -32,18 +32,21 @@ def _report(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="matchlake")
     parser.add_argument("command", choices=["ingest", "backfill", "features", "serve", "teams",
-                                            "train", "report"])
+                                            "train", "weekly", "report"])
     parser.add_argument("name", nargs="?", help="report name, for the report command")
-    parser.add_argument("--lake", required=True, help="lake root holding the landed tables")
+    parser.add_argument("--lake", required=True, help="lake root holding the landed tables, or the output folder of ingest")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--jdbc-url", default=None, help="database to load served tables into")
+    parser.add_argument("--model", default=None, help="folder of a saved model, for the weekly command")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"matchlake-{args.command}").getOrCreate()
-    lake = Lake(spark, args.lake)
     if args.command == "ingest":
-        jobs.run_ingest_fixtures(lake.fixture_responses, args.out)
-        jobs.run_ingest_statistics(lake.statistics_responses, args.out)
+        jobs.run_ingest_all(Lake(spark, args.lake), args.out)
+    elif args.command == "weekly":
+        if not args.model:
+            raise SystemExit("weekly needs --model")
+        weekly.run_weekly_chain(spark, args.lake, args.out, args.model)
     elif args.command == "backfill":
         jobs.run_backfill(spark, args.lake, args.out)
     elif args.command == "features":

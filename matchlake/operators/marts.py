@@ -36,14 +36,18 @@ def _side(side: str, team: str) -> Column:
         F.col(f"ballpossession{team}").alias("ballpossession"))
 
 
-def team_match(current_fixtures: DataFrame, current_statistics: DataFrame) -> DataFrame:
-    """Two rows per match joined on fixture and both team ids; swapped statistics drop out."""
+def team_match(current_fixtures: DataFrame, current_statistics: DataFrame,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Two rows per match joined on fixture and both team ids; swapped statistics drop out.
+
+    ``keep`` names further fixture columns, such as the season, that both rows carry.
+    """
     keys = ["idfixture", "idhometeam", "idawayteam"]
-    fx = current_fixtures.select(*keys, "goalshometeam", "goalsawayteam")
+    fx = current_fixtures.select(*keys, "goalshometeam", "goalsawayteam", *keep)
     joined = fx.join(current_statistics.select(*keys, *METRIC_COLUMNS), keys, "inner")
-    return (joined.select("idfixture", F.inline(F.array(_side("home", "hometeam"),
-                                                        _side("away", "awayteam"))))
-            .select(*TEAM_MATCH_COLUMNS))
+    return (joined.select("idfixture", *keep, F.inline(F.array(_side("home", "hometeam"),
+                                                               _side("away", "awayteam"))))
+            .select(*TEAM_MATCH_COLUMNS, *keep))
 
 
 def training_set(team_match_rows: DataFrame) -> DataFrame:
@@ -117,30 +121,36 @@ def _duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
             .select(key, F.lit("duplicate_key").alias("rule"), "rows"))
 
 
-def served_match_facts(candidates: DataFrame, scale: int = 4) -> DataFrame:
-    """Rows that meet every constraint, typed for the served table.
-
-    xG rounds half away from zero to ``scale`` decimals.
-    """
-    ids = ["idfixture", "idhometeam", "idawayteam"]
+def fits_match_facts() -> Column:
+    """Whether a candidate match row meets every constraint of the served table."""
     ok = F.lit(True)
-    for c in ids:
+    for c in ("idfixture", "idhometeam", "idawayteam"):
         ok = ok & F.col(c).isNotNull() & _in_int_range(F.col(c))
     for c, w in MATCH_WIDTHS.items():
         ok = ok & F.coalesce(F.char_length(c) <= w, F.lit(True))
-    dec = DecimalType(10, scale)
+    return ok
+
+
+def served_xg(xgoals: Column | str, scale: int = 4) -> Column:
+    """xG as served: rounded half away from zero to ``scale`` decimals, null when out of range."""
+    return F.round(xgoals, scale).try_cast(DecimalType(10, scale))
+
+
+def served_match_facts(candidates: DataFrame, scale: int = 4) -> DataFrame:
+    """Rows that meet every constraint, typed for the served table."""
+    ids = ["idfixture", "idhometeam", "idawayteam"]
     typed = []
     for c in MATCH_FACTS_COLUMNS:
         if c in ids:
             typed.append(F.col(c).cast("int").alias(c))
         elif c.startswith("xgoals"):
-            typed.append(F.round(F.col(c), scale).try_cast(dec).alias(c))
+            typed.append(served_xg(c, scale).alias(c))
         else:
             typed.append(F.col(c))
     # Candidates come from tables holding one row per fixture (and one
     # prediction per fixture and team), so the key is unique by construction;
     # the duplicate-key rule is still checked in match_facts_violations.
-    return candidates.where(ok).select(*typed)
+    return candidates.where(fits_match_facts()).select(*typed)
 
 
 def distinct_seed(team_codes: DataFrame) -> DataFrame:

@@ -249,10 +249,9 @@ def team_form(results_xg: DataFrame, games: int = 5,
         F.sum("xg_for").over(w).alias("xg_for_last5"))
 
 
-def shot_conversion(team_match_rows: DataFrame, current_fixtures: DataFrame) -> DataFrame:
-    """Goals per shot, per shot on goal, and shot totals per team and season."""
-    rows = (team_match_rows.where(F.col("goals").isNotNull())
-            .join(current_fixtures.select("idfixture", "season"), "idfixture", "inner"))
+def shot_conversion(team_match_rows: DataFrame) -> DataFrame:
+    """Goals per shot, per shot on goal, and shot totals per team and season, which the rows carry."""
+    rows = team_match_rows.where(F.col("goals").isNotNull())
     def ratio(den: str) -> Column:
         num = F.sum(F.when(F.col(den).isNotNull(), F.col("goals")))
         d = F.sum(F.col(den))

@@ -141,25 +141,33 @@ def pivot_statistics_backfill(backfill_statistics: DataFrame, keep_doc: bool = F
     return _typed_metrics(texts, [*doc, "idfixture"])
 
 
-def backfill_statistics_rows(backfill_statistics: DataFrame, backfill_fixtures: DataFrame) -> DataFrame:
-    """Older-layout statistics paired with their finished fixture for the team ids.
+def older_results(backfill_fixtures: DataFrame) -> DataFrame:
+    """(file_key, landed_ts, idfixture, idhometeam, idawayteam) of listings that are exactly 'Match Finished'."""
+    fields = ["fixture_id", "status", "homeTeam.team_id", "awayTeam.team_id"]
+    items = backfill_fixtures.select("file_key", "landed_ts", F.explode(only_fields("api.fixtures", fields)).alias("e"))
+    return (items.select("file_key", "landed_ts", nested_element(F.col("e"), fields).alias("r"))
+            .where(F.col("r.status") == "Match Finished")
+            .select("file_key", "landed_ts", F.col("r.fixture_id").alias("idfixture"),
+                    F.col("r.homeTeam.team_id").alias("idhometeam"), F.col("r.awayTeam.team_id").alias("idawayteam")))
+
+
+def paired_statistics(pivoted: DataFrame, results: DataFrame) -> DataFrame:
+    """Older-layout statistics with the team ids of their finished fixture.
 
-    Only fixtures whose status is exactly 'Match Finished' pair; a document of
-    an unknown or unfinished fixture gives no row. Repeated season documents
-    list the same teams, so one (home, away) pair is kept per fixture first.
+    A document of an unknown or unfinished fixture gives no row. Repeated
+    season documents list the same teams, so one (home, away) pair is kept
+    per fixture first.
     """
-    fields = ["fixture_id", "status", "homeTeam.team_id", "awayTeam.team_id"]
-    items = backfill_fixtures.select(F.explode(only_fields("api.fixtures", fields)).alias("e"))
-    finished = (items.select(nested_element(F.col("e"), fields).alias("r"))
-                .where(F.col("r.status") == "Match Finished")
-                .groupBy(F.col("r.fixture_id").alias("idfixture"))
-                .agg(F.min(F.struct(F.col("r.homeTeam.team_id").alias("h"),
-                                    F.col("r.awayTeam.team_id").alias("a"))).alias("teams"))
-                .select("idfixture", F.col("teams.h").alias("idhometeam"),
-                        F.col("teams.a").alias("idawayteam")))
-    pivot = pivot_statistics_backfill(backfill_statistics, keep_doc=True)
-    return pivot.join(finished, "idfixture", "inner").select("file_key", "landed_ts",
-                                                              *STATISTICS_COLUMNS)
+    finished = (results.groupBy("idfixture")
+                .agg(F.min(F.struct(F.col("idhometeam").alias("h"), F.col("idawayteam").alias("a"))).alias("teams"))
+                .select("idfixture", F.col("teams.h").alias("idhometeam"), F.col("teams.a").alias("idawayteam")))
+    return pivoted.join(finished, "idfixture", "inner").select("file_key", "landed_ts", *STATISTICS_COLUMNS)
+
+
+def backfill_statistics_rows(backfill_statistics: DataFrame, backfill_fixtures: DataFrame) -> DataFrame:
+    """Older-layout statistics paired with their finished fixture for the team ids."""
+    return paired_statistics(pivot_statistics_backfill(backfill_statistics, keep_doc=True),
+                             older_results(backfill_fixtures))
 
 
 def current_statistics(weekly: DataFrame, backfill: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def home_advantage_by_league(spark: SparkSession, root: str) -> DataFrame:
 def shot_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Goals per shot and per shot on goal per team and season."""
     v = LakeViews(spark, root)
-    return standings.shot_conversion(v.team_match, v.current_fixtures)
+    return standings.shot_conversion(v.team_match_seasons)
 
 
 def xg_calibration(spark: SparkSession, root: str) -> DataFrame:

@@ -300,6 +300,13 @@ def train_xg_model(spark: SparkSession, root: str) -> DataFrame:
     return final_xg_model(spark, root)
 
 
+def backtest_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Predict each season but the first from all earlier ones; write each season's errors."""
+    checkpoint_root(spark)
+    rows = LakeViews(spark, root).team_match_seasons.where("goals IS NOT NULL AND season IS NOT NULL").checkpoint()
+    return models.season_backtest(rows, work_dir(spark, "backtest"))
+
+
 # The model search declares ten candidates over five feature recipes.
 CANDIDATES = {
     "dpp0": ("scaled_tfidf", "trees"), "dpp1": ("scaled_onehot_tfidf", "trees"),

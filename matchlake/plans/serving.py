@@ -20,6 +20,7 @@ from matchlake.sources.lake import Lake
 
 FIRST_LOAD_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
 LATE_XG_CUTOFF = datetime(2023, 12, 1, tzinfo=timezone.utc)
+BETWEEN_LANDINGS = datetime(2024, 2, 6, 9, tzinfo=timezone.utc)
 
 
 def serve_match_facts(spark: SparkSession, root: str, scale: int = 4) -> DataFrame:
@@ -100,22 +101,35 @@ def load_new_rows(spark: SparkSession, root: str, cutoff: datetime = FIRST_LOAD_
     return files.append_new_rows(later, table, ["idfixture"], f"{out}/staging/later")
 
 
-def refresh_late_xg(spark: SparkSession, root: str, cutoff: datetime = LATE_XG_CUTOFF) -> DataFrame:
-    """Served matches whose xG was missing or different at first load, merged by key.
+def run_late_xg(spark: SparkSession, root: str, out: str, cutoff: datetime, jdbc_url: str | None = None,
+                connect=None, jdbc_properties: dict | None = None) -> DataFrame:
+    """Merge xG that became known or changed since ``cutoff`` into the table served then.
 
-    The served table is rewritten as a new version with the later values.
+    The merged table is a new version beside the old one; the database, if
+    given (see ``jdbc.make_equal``), is corrected to match it. Returns the
+    changed matches with their old and new values.
     """
-    out = work_dir(spark, "refresh_late_xg")
     earlier = marts.served_match_facts(LakeViews(spark, root, cutoff).match_candidates)
-    earlier.write.parquet(f"{out}/match_facts/v1")
-    served = spark.read.parquet(f"{out}/match_facts/v1")
+    served = spark.read.parquet(versions.write_version(earlier, f"{out}/match_facts"))
     later = marts.served_match_facts(LakeViews(spark, root).match_candidates)
-    changes = marts.changed_xg(served, later)
-    changes.write.parquet(f"{out}/changes")
-    staged = spark.read.parquet(f"{out}/changes")
-    updates = staged.select("idfixture", "xgoalshometeam", "xgoalsawayteam")
-    marts.merge_by_key(served, updates).write.parquet(f"{out}/match_facts/v2")
-    return staged
+    marts.changed_xg(served, later).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    updates = changes.select("idfixture", "xgoalshometeam", "xgoalsawayteam")
+    merged = spark.read.parquet(versions.write_version(marts.merge_by_key(served, updates), f"{out}/match_facts"))
+    if jdbc_url:
+        jdbc.make_equal(merged, jdbc_url, "match_facts", "idfixture", connect, jdbc_properties,
+                        create_column_types=jdbc.MATCH_FACTS_DDL)
+    return changes
+
+
+def refresh_late_xg(spark: SparkSession, root: str, cutoff: datetime = LATE_XG_CUTOFF) -> DataFrame:
+    """Served matches whose xG was missing or different at first load, merged by key."""
+    return run_late_xg(spark, root, work_dir(spark, "refresh_late_xg"), cutoff)
+
+
+def refresh_late_xg_by_cutoff(spark: SparkSession, root: str, cutoff: datetime = BETWEEN_LANDINGS) -> DataFrame:
+    """The same merge for a table loaded between a week's statistics and its predictions."""
+    return refresh_late_xg(spark, root, cutoff)
 
 
 # DuckDB check SQL over the landed tables.

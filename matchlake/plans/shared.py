@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.operators import fixtures as fx
 from matchlake.operators import marts, predictions, standings
 from matchlake.operators import statistics as st
+from matchlake.schemas import SNAPSHOTS
+from matchlake.sources import versions
 from matchlake.sources.lake import Lake
 
 
@@ -19,28 +21,53 @@ class LakeViews:
     Each property is a lazy DataFrame; nothing runs until an action. Using a
     property twice inside one plan reuses the same logical subtree, which
     Spark's exchange reuse then computes once.
+
+    ``root`` holds either the landed documents or the tables that the
+    ingestion jobs stored from them (their output folder). The second saves
+    parsing every document again for each report.
     """
 
     def __init__(self, spark: SparkSession, root: str, landed_before: datetime | None = None):
         self.lake = Lake(spark, root, landed_before)
         self.spark = self.lake.spark
 
+    @cached_property
+    def older_results(self) -> DataFrame:
+        return self.lake.stored("older_results") if self.lake.is_stored else st.older_results(self.lake.backfill_fixtures)
+
+    @cached_property
+    def older_pivots(self) -> DataFrame:
+        """Older-layout statistics before they are paired with their fixture's teams."""
+        if self.lake.is_stored:
+            return self.lake.stored("older_statistics")
+        return st.pivot_statistics_backfill(self.lake.backfill_statistics, keep_doc=True)
+
     @cached_property
     def snapshots(self) -> DataFrame:
+        if self.lake.is_stored:
+            return self.lake.stored("fixtures", "snapshot_ts", SNAPSHOTS)
         return fx.union_snapshots(self.lake.fixture_responses, self.lake.backfill_fixtures)
 
+    @cached_property
+    def snapshot_candidates(self) -> DataFrame:
+        """What the current state is picked from: the snapshots, copies of a document not collapsed."""
+        if self.lake.is_stored:
+            return self.snapshots
+        return fx.snapshot_candidates(self.lake.fixture_responses, self.lake.backfill_fixtures)
+
     @cached_property
     def current_fixtures(self) -> DataFrame:
-        cands = fx.snapshot_candidates(self.lake.fixture_responses, self.lake.backfill_fixtures)
-        return fx.current_fixtures(cands)
+        return fx.current_fixtures(self.snapshot_candidates)
 
     @cached_property
     def weekly_statistics(self) -> DataFrame:
+        if self.lake.is_stored:
+            return self.lake.stored("statistics")
         return st.weekly_statistics_rows(self.lake.statistics_responses)
 
     @cached_property
     def backfill_statistics(self) -> DataFrame:
-        return st.backfill_statistics_rows(self.lake.backfill_statistics, self.lake.backfill_fixtures)
+        return st.paired_statistics(self.older_pivots, self.older_results)
 
     @cached_property
     def current_statistics(self) -> DataFrame:
@@ -48,7 +75,11 @@ class LakeViews:
 
     @cached_property
     def parsed_predictions(self) -> DataFrame:
-        return predictions.parse_prediction_lines(self.lake.xg_lines)
+        if not self.lake.is_stored:
+            return predictions.parse_prediction_lines(self.lake.xg_lines)
+        landed = self.lake.stored("predictions")
+        scored = versions.read_latest(self.spark, f"{self.lake.root}/scored_lines")
+        return landed if scored is None else landed.unionByName(predictions.parse_prediction_lines(scored))
 
     @cached_property
     def chosen_predictions(self) -> DataFrame:
@@ -58,6 +89,11 @@ class LakeViews:
     def team_match(self) -> DataFrame:
         return marts.team_match(self.current_fixtures, self.current_statistics)
 
+    @cached_property
+    def team_match_seasons(self) -> DataFrame:
+        """team_match rows with the season of their fixture."""
+        return marts.team_match(self.current_fixtures, self.current_statistics, keep=("season",))
+
     @cached_property
     def labelled(self) -> DataFrame:
         """team_match rows with a result, with their train/validation split."""

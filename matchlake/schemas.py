@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -10,6 +11,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 
@@ -22,6 +24,14 @@ TEAM_MATCH = _schema(
     ("shotsongoal", IntegerType()), ("shotsinsidebox", IntegerType()),
     ("totalshots", IntegerType()), ("ballpossession", StringType()))
 
+# Fixture snapshots as the ingestion jobs store them.
+SNAPSHOTS = _schema(
+    ("idfixture", LongType()), ("status", StringType()), ("date", StringType()), ("time", StringType()),
+    ("idhometeam", LongType()), ("idawayteam", LongType()), ("goalshometeam", IntegerType()),
+    ("goalsawayteam", IntegerType()), ("idleague", LongType()), ("season", IntegerType()), ("round", StringType()),
+    ("kickoff_ts", TimestampType()), ("snapshot_ts", TimestampType()), ("source", StringType()),
+    ("file_key", StringType()), ("as_of", DateType()))
+
 TRAINING_SET = _schema(*[(f.name, f.dataType) for f in TEAM_MATCH.fields[2:]])
 
 PREDICTIONS = _schema(("idfixture", LongType()), ("idteam", LongType()), ("xgoals", DoubleType()))

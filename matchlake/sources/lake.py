@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from matchlake.session import configure
+from matchlake.sources.versions import is_missing
 
 LANDED_TABLES = (
     "fixture_responses",
@@ -53,6 +55,23 @@ class Lake:
             df = df.where(F.col("landed_ts") < F.lit(self.landed_before))
         return df
 
+    @cached_property
+    def is_stored(self) -> bool:
+        """Whether the root is an ingestion job's output folder rather than one of landed documents."""
+        try:
+            self.spark.read.parquet(f"{self.root}/older_results")
+        except Exception as err:
+            if not is_missing(err):
+                raise
+            return False
+        return True
+
+    def stored(self, name: str, landed: str = "landed_ts", schema: StructType | None = None) -> DataFrame:
+        """A table that the ingestion jobs stored below the root, with its column of landing times."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        df = reader.parquet(f"{self.root}/{name}")
+        return df if self.landed_before is None else df.where(F.col(landed) < F.lit(self.landed_before))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in LANDED_TABLES:
             return self.read(name)
