@@ -172,22 +172,44 @@ def possession_text_stages(labels: list[str], vocabulary_size: int = 1000) -> li
     ]
 
 
-# Candidate recipes of the model search: the numeric block, then text blocks.
+# Candidate recipes of the model search: the blocks merged into one vector, and
+# what is then fitted on the merged vector. Trees learn from flags what was missing.
 CANDIDATE_RECIPES = {
-    "scaled_tfidf": ["scaled", "possession_tfidf"],
-    "scaled_onehot_tfidf": ["scaled", "possession_onehot", "possession_tfidf"],
-    "reduced_onehot_tfidf": ["reduced", "possession_onehot", "possession_tfidf"],
-    "scaled": ["scaled"],
+    "flagged_text": (["assembled", "possession_tfidf"], ["scale"]),
+    "flagged_categories_text": (["assembled", "possession_onehot", "possession_tfidf"], ["scale"]),
+    "buckets_reduced": (["buckets", "possession_onehot", "possession_tfidf"], ["reduce", "scale"]),
+    "filled_text": (["filled", "possession_tfidf"], ["scale"]),
+    "scaled_text": (["scaled", "possession_tfidf"], []),
 }
 
 
-def fit_candidate(train: DataFrame, blocks: list[str], min_count: int = 10) -> PipelineModel:
-    """Fit one candidate recipe: the numeric recipe, the possession encodings, one merged vector."""
-    numeric = Pipeline(stages=feature_stages("reduced")).fit(train)
+def _number_blocks() -> list:
+    """Stages after the numeric recipe: 'filled' numbers alone, and 'buckets' of them with the missing flags."""
+    numbers = [*COUNTS_IMPUTED, "possession"]
+    bucketed = [f"{c}_bucket" for c in numbers]
+    return [VectorAssembler(inputCols=numbers, outputCol="filled"),
+            QuantileDiscretizer(inputCols=numbers, outputCols=bucketed, numBuckets=10, relativeError=0.001),
+            VectorAssembler(inputCols=[*bucketed, *FLAGS], outputCol="buckets")]
+
+
+def fit_candidate(train: DataFrame, blocks: list[str], after: list[str] | tuple = (), min_count: int = 10,
+                  max_categories: int = 100) -> PipelineModel:
+    """Fit one candidate recipe from raw columns to one 'features' vector.
+
+    ``after`` is applied to the merged ``blocks``: 'reduce' keeps the leading
+    principal components, 'scale' divides by the standard deviation, which
+    keeps sparse vectors sparse. The ``max_categories`` most frequent
+    possession texts seen ``min_count`` times get a place of their own.
+    """
+    numeric = Pipeline(stages=[*feature_stages("scaled"), *_number_blocks()]).fit(train)
     prepared = numeric.transform(train)
-    labels = [r["category"] for r in
-              frequent_categories(prepared, "possession_text", min_count).orderBy(
-                  "category_index").collect()]
-    merge = VectorAssembler(inputCols=blocks, outputCol="features", handleInvalid="keep")
-    text = Pipeline(stages=[*possession_text_stages(labels), merge]).fit(prepared)
-    return PipelineModel(stages=[*numeric.stages, *text.stages])
+    frequent = frequent_categories(prepared, "possession_text", min_count).where(F.col("category_index") < max_categories)
+    labels = [r["category"] for r in frequent.orderBy("category_index").collect()]
+    names = ["merged", *[f"merged_{step}" for step in after]]
+    names[-1] = "features"
+    stages = [*possession_text_stages(labels),
+              VectorAssembler(inputCols=blocks, outputCol=names[0], handleInvalid="keep")]
+    for step, source, target in zip(after, names, names[1:]):
+        stages.append(PCA(k=PCA_K, inputCol=source, outputCol=target) if step == "reduce"
+                      else StandardScaler(inputCol=source, outputCol=target, withMean=False, withStd=True))
+    return PipelineModel(stages=[*numeric.stages, *Pipeline(stages=stages).fit(prepared).stages])

@@ -309,11 +309,11 @@ def backtest_by_season(spark: SparkSession, root: str) -> DataFrame:
 
 # The model search declares ten candidates over five feature recipes.
 CANDIDATES = {
-    "dpp0": ("scaled_tfidf", "trees"), "dpp1": ("scaled_onehot_tfidf", "trees"),
-    "dpp2": ("scaled_onehot_tfidf", "trees"), "dpp3": ("scaled_tfidf", "trees"),
-    "dpp4": ("reduced_onehot_tfidf", "linear"), "dpp5": ("scaled_tfidf", "linear"),
-    "dpp6": ("scaled_onehot_tfidf", "trees"), "dpp7": ("scaled_onehot_tfidf", "trees"),
-    "dpp8": ("scaled_onehot_tfidf", "trees"), "dpp9": ("scaled", "interactions"),
+    "dpp0": ("flagged_text", "trees"), "dpp1": ("flagged_categories_text", "trees"),
+    "dpp2": ("flagged_categories_text", "trees"), "dpp3": ("flagged_text", "trees"),
+    "dpp4": ("buckets_reduced", "linear"), "dpp5": ("filled_text", "linear"),
+    "dpp6": ("flagged_categories_text", "trees"), "dpp7": ("flagged_categories_text", "trees"),
+    "dpp8": ("flagged_categories_text", "trees"), "dpp9": ("scaled_text", "interactions"),
 }
 
 
@@ -328,7 +328,7 @@ def candidate_features(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "candidates")
     facts = []
     for recipe in sorted({r for r, _ in CANDIDATES.values()}):
-        model = feat.fit_candidate(train, feat.CANDIDATE_RECIPES[recipe])
+        model = feat.fit_candidate(train, *feat.CANDIDATE_RECIPES[recipe])
         model.write().save(f"{out}/{recipe}/model")
         data = model.transform(rows).select("idfixture", "idteam", "split", "label", "features")
         data.write.parquet(f"{out}/{recipe}/data")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from matchlake.operators import features as feat
 from matchlake.operators import models
 from matchlake.plans import modeling
 
@@ -70,7 +72,6 @@ def test_saved_model_reloads_and_scores_alike(spark, lake_small):
 def test_candidate_recipe_encodes_rare_and_unseen_possession_as_zeros(spark):
     from pyspark.ml.functions import vector_to_array
 
-    from matchlake.operators import features as feat
     # Made up for the test: 30 team rows, '50%' frequent, '61%' rare.
     rows = [(i, 1, i % 3, 4, 7, 12, "50%" if i < 25 else "61%") for i in range(30)]
     df = spark.createDataFrame(rows, "idfixture bigint, idteam bigint, goals int, shotsongoal int, "
@@ -90,3 +91,12 @@ def test_search_does_not_depend_on_parallelism(spark, lake_small):
     b = models.tune(spark, fs, trials=4, seed=3, parallelism=4).orderBy("trial_id").collect()
     assert [r[:4] for r in a] == [r[:4] for r in b]
     assert all(np.isclose(x["objective"], y["objective"], rtol=1e-9) for x, y in zip(a, b))
+
+
+def test_every_candidate_recipe_is_fitted_and_stored(spark, lake_small):
+    rows = {r.candidate: r for r in modeling.candidate_features(spark, lake_small).collect()}
+    assert len(rows) == 10 and {r.recipe for r in rows.values()} == set(feat.CANDIDATE_RECIPES)
+    assert len({r.rows for r in rows.values()}) == 1 and rows["dpp4"].vector_size == feat.PCA_K
+    stored = spark.read.parquet(f"{rows['dpp0'].path}/data").where("split = 'train'")
+    shots = stored.agg(F.stddev_samp(vector_to_array("features")[0])).first()[0]
+    assert abs(shots - 1) < 1e-6
