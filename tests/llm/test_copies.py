@@ -81,6 +81,19 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert remove_repeated_lines(docs).count() == docs.count() and remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_are_removed_from_the_middle_of_lines(spark):
+    rng = np.random.default_rng(6)
+    sentences = [f"{words(rng, 9)}." for _ in range(7)]
+    pasted, own = " ".join(sentences[:4]) + "\n" + " ".join(sentences[4:]), [f"{words(rng, 12)}." for _ in range(6)]
+    texts = [f"{own[0]} {words(rng, 3)} {pasted} {own[1]}", f"{own[2]}\n{own[3]} {pasted} {own[4]}\n{own[5]}", own[0][:40]]
+    docs = table(spark, [(20 + i, t) for i, t in enumerate(texts)])
+    got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
+    assert got[20].text == texts[0] and got[22].text == texts[2]
+    # The first sentence follows other words without a full stop in the first text, so it is another sentence there.
+    assert got[21].text == f"{own[2]}\n{own[3]} {sentences[0]} {own[4]}\n{own[5]}"
+    assert [texts[1][a:b] for a, b in got[21].removed] == [pasted[len(sentences[0]) + 1:]]
+
+
 def test_benchmark_windows_are_all_found(spark):
     rng = np.random.default_rng(5)
     item, short = words(rng, 30).split(), ["tiny", "item", "here"]
