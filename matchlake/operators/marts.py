@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from matchlake.functions import starts_with_finished
+from matchlake.operators.predictions import with_both_sides
 from matchlake.operators.statistics import COUNT_METRICS, METRIC_COLUMNS
 
 TEAM_MATCH_COLUMNS = ["idfixture", "idteam", "goals", "shotsongoal", "shotsinsidebox",
@@ -41,10 +42,15 @@ def team_match(current_fixtures: DataFrame, current_statistics: DataFrame,
     """Two rows per match joined on fixture and both team ids; swapped statistics drop out.
 
     ``keep`` names further fixture columns, such as the season, that both rows carry.
+    Both inputs are split by fixture already. The teams are compared as ranges,
+    since Spark would take equalities as join keys and shuffle both sides again.
     """
-    keys = ["idfixture", "idhometeam", "idawayteam"]
-    fx = current_fixtures.select(*keys, "goalshometeam", "goalsawayteam", *keep)
-    joined = fx.join(current_statistics.select(*keys, *METRIC_COLUMNS), keys, "inner")
+    fx = current_fixtures.select("idfixture", "idhometeam", "idawayteam", "goalshometeam", "goalsawayteam", *keep)
+    st = current_statistics.select(F.col("idfixture").alias("_idfixture"), F.col("idhometeam").alias("_home"),
+                                   F.col("idawayteam").alias("_away"), *METRIC_COLUMNS)
+    same_teams = (F.col("idhometeam").between(F.col("_home"), F.col("_home"))
+                  & F.col("idawayteam").between(F.col("_away"), F.col("_away")))
+    joined = fx.join(st, (F.col("idfixture") == F.col("_idfixture")) & same_teams, "inner")
     return (joined.select("idfixture", *keep, F.inline(F.array(_side("home", "hometeam"),
                                                                _side("away", "awayteam"))))
             .select(*TEAM_MATCH_COLUMNS, *keep))
@@ -80,12 +86,7 @@ def match_candidates(current_fixtures: DataFrame, current_statistics: DataFrame,
           .select("idfixture", "idhometeam", "idawayteam", "date", "time",
                   "goalshometeam", "goalsawayteam"))
     m = fx.join(current_statistics.select("idfixture", *METRIC_COLUMNS), "idfixture", "inner")
-    home = chosen_predictions.select("idfixture", F.col("idteam").alias("idhometeam"),
-                                     F.col("xgoals").alias("xgoalshometeam"))
-    away = chosen_predictions.select("idfixture", F.col("idteam").alias("idawayteam"),
-                                     F.col("xgoals").alias("xgoalsawayteam"))
-    return (m.join(home, ["idfixture", "idhometeam"], "left")
-            .join(away, ["idfixture", "idawayteam"], "left")
+    return (with_both_sides(m, chosen_predictions, "xgoalshometeam", "xgoalsawayteam")
             .select(*MATCH_FACTS_COLUMNS))
 
 

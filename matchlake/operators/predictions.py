@@ -44,6 +44,19 @@ def chosen_predictions(parsed: DataFrame) -> DataFrame:
             .agg(F.max_by("xgoals", _pick_order()).alias("xgoals")))
 
 
+def with_both_sides(matches: DataFrame, chosen: DataFrame, home: str, away: str) -> DataFrame:
+    """Add each side's chosen prediction as ``home`` and ``away`` (null when unscored).
+
+    A fixture's predictions are first gathered by team, so matches are joined
+    once, on the fixture that they are split by already.
+    """
+    by_fixture = (chosen.groupBy("idfixture")
+                  .agg(F.map_from_entries(F.collect_list(F.struct("idteam", "xgoals"))).alias("_by_team")))
+    return (matches.join(by_fixture, "idfixture", "left")
+            .withColumn(home, F.try_element_at("_by_team", F.col("idhometeam")))
+            .withColumn(away, F.try_element_at("_by_team", F.col("idawayteam"))).drop("_by_team"))
+
+
 def prediction_conflicts(parsed: DataFrame) -> DataFrame:
     """Fixture and team pairs scored more than once, their spread and the kept value."""
     return (parsed.groupBy("idfixture", "idteam")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions import competition_rank, starts_with_finished
+from matchlake.operators.predictions import with_both_sides
 
 MAX_GOALS = 20  # Poisson score grid runs 0..MAX_GOALS for each side.
 RANK_SCORES = ["points", "goal_diff", "goals_for"]
@@ -21,12 +22,7 @@ RANK_SCORES = ["points", "goal_diff", "goals_for"]
 
 def with_predictions(matches: DataFrame, chosen: DataFrame) -> DataFrame:
     """Attach each side's chosen prediction (null when unscored) to match rows."""
-    home = chosen.select("idfixture", F.col("idteam").alias("idhometeam"),
-                         F.col("xgoals").alias("xg_home"))
-    away = chosen.select("idfixture", F.col("idteam").alias("idawayteam"),
-                         F.col("xgoals").alias("xg_away"))
-    return (matches.join(home, ["idfixture", "idhometeam"], "left")
-            .join(away, ["idfixture", "idawayteam"], "left"))
+    return with_both_sides(matches, chosen, "xg_home", "xg_away")
 
 
 def _points(gf: Column, ga: Column) -> Column:
@@ -77,9 +73,9 @@ def matchweek_start(kickoff_ts: Column) -> Column:
 def standings_by_round(results: DataFrame) -> DataFrame:
     """Cumulative table after every matchweek of each competition and season.
 
-    A competition's weeks form a short array (bounded by the calendar), which
-    is joined to each team once and exploded from the team's first week, so
-    the grid is built without pairing rows inside a group.
+    A competition's weeks form a short array (bounded by the calendar), and so
+    do a team's weekly sums. They are joined once; each week from the team's
+    first on then adds up the sums so far.
     """
     rows = team_rows(results.withColumn("week_start", matchweek_start(F.col("kickoff_ts"))),
                      keep=("idleague", "season", "week_start"))
@@ -89,19 +85,20 @@ def standings_by_round(results: DataFrame) -> DataFrame:
         F.sum("goals_for").alias("w_gf"))
     weeks = (weekly.groupBy("idleague", "season")
              .agg(F.array_sort(F.collect_set("week_start")).alias("weeks")))
-    first = weekly.groupBy("idleague", "season", "idteam").agg(F.min("week_start").alias("first_week"))
-    grid = (first.join(weeks, ["idleague", "season"], "inner")
-            .select("idleague", "season", "idteam",
-                    F.explode(F.filter("weeks", lambda w: w >= F.col("first_week"))).alias("week_start")))
-    filled = grid.join(weekly, ["idleague", "season", "idteam", "week_start"], "left")
-    w = (Window.partitionBy("idleague", "season", "idteam").orderBy("week_start")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    cum = filled.select(
-        "idleague", "season", "idteam", "week_start",
-        F.sum(F.coalesce("w_played", F.lit(0))).over(w).cast("bigint").alias("played"),
-        F.sum(F.coalesce("w_points", F.lit(0))).over(w).cast("bigint").alias("points"),
-        F.sum(F.coalesce("w_gd", F.lit(0))).over(w).cast("bigint").alias("goal_diff"),
-        F.sum(F.coalesce("w_gf", F.lit(0))).over(w).cast("bigint").alias("goals_for"))
+    teams = weekly.groupBy("idleague", "season", "idteam").agg(
+        F.min("week_start").alias("first_week"),
+        F.collect_list(F.struct("week_start", "w_played", "w_points", "w_gd", "w_gf")).alias("by_week"))
+    grid = (teams.join(weeks, ["idleague", "season"], "inner")
+            .select("idleague", "season", "idteam", "by_week",
+                    F.explode(F.filter("weeks", lambda w: w >= F.col("first_week"))).alias("week_start"))
+            .withColumn("so_far", F.filter("by_week", lambda w: w["week_start"] <= F.col("week_start"))))
+
+    def total(name: str) -> Column:
+        return F.aggregate("so_far", F.lit(0).cast("bigint"), lambda total, w: total + w[name])
+
+    cum = grid.select("idleague", "season", "idteam", "week_start", total("w_played").alias("played"),
+                      total("w_points").alias("points"), total("w_gd").alias("goal_diff"),
+                      total("w_gf").alias("goals_for"))
     return competition_rank(cum, ["idleague", "season", "week_start"], RANK_SCORES).select(
         "idleague", "season", "idteam", "week_start", "played", "points", "goal_diff",
         "goals_for", "rank")

@@ -58,3 +58,13 @@ def test_scans_read_only_needed_nested_fields(spark, lake_small, query):
     assert scans
     for line in scans:
         assert "logo" not in line and "venue" not in line and "referee" not in line
+
+
+@pytest.mark.parametrize("view,most", [("team_match", 4), ("match_candidates", 6)])
+def test_matches_stay_split_by_fixture(spark, lake_small, view, most):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        plan = _physical(getattr(LakeViews(spark, lake_small), view))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") <= most, plan
