@@ -4,8 +4,9 @@ Every word belongs to a class: the end of a text and each frequent word have
 their own, other words share one by their ending. The model predicts a token's
 class from the classes of the two tokens before it: their vectors, each turned
 by its place's matrix, are added and multiplied with the vectors of all
-classes. It is trained with noise-contrastive estimation. Within a class, words
-have their share of the class's smoothed counts, so all tokens together have
+classes. It is trained with noise-contrastive estimation on all training texts:
+tasks each pass over a part of them, and their parameters are averaged after
+every pass. Within a class, words have their share of the class's smoothed counts, so all tokens together have
 probability one, with one unseen word in each shared class.
 
 The sum over all classes that normalises a prediction splits into a factor for
@@ -14,12 +15,14 @@ each of the two places, so one matrix product gives it for every context.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,10 @@ FREQUENT, ENDINGS = 767, 256
 CLASSES = 1 + FREQUENT + ENDINGS
 #: Most frequent words whose counts every task holds; others get theirs by a join.
 KEPT_COUNTS = 1 << 16
-#: Tokens, at most about, that the class vectors are trained on. Counts cover all training texts.
-TRAINED_TOKENS = 1_000_000
+#: Tokens, about, that one task learns from before parameters are averaged.
+TASK_TOKENS = 1 << 21
+#: Tokens shuffled in memory at a time.
+POOL = 1 << 20
 SMOOTHING = 0.1
 END = np.uint64(0)
 
@@ -117,62 +122,104 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(total, distinct, hashes[order], n[order], own[order], np.maximum(mass, SMOOTHING))
 
 
+def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to its row of ``total``; flat places are several times faster than whole rows."""
+    size = total.shape[1]
+    np.add.at(total.reshape(-1), (at[:, None] * size + np.arange(size)).ravel(), rows.ravel())
+
+
 class LogBilinear:
     """Class vectors, two context matrices and biases."""
 
     def __init__(self, mass: np.ndarray, size: int = 48, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.rng, self.noise = rng, mass / mass.sum()
-        self.bias = np.log(self.noise)
-        self.into, self.out = (rng.normal(0, 0.1, (len(mass), size)) for _ in range(2))
-        self.turn = np.stack([np.eye(size), np.eye(size) * 0.5])
+        self.bias = np.log(self.noise).astype(np.float32)
+        self.into, self.out = (rng.normal(0, 0.1, (len(mass), size)).astype(np.float32) for _ in range(2))
+        self.turn = np.stack([np.eye(size), np.eye(size) * 0.5]).astype(np.float32)
+        self.sums = [np.full(p.shape, 1e-2, np.float32) for p in self._parameters()]
+
+    def _parameters(self) -> tuple[np.ndarray, ...]:
+        return self.into, self.out, self.bias, self.turn
+
+    def state(self) -> np.ndarray:
+        """All parameters and their sums of squared slopes, in one row of fixed size."""
+        return np.concatenate([p.ravel() for p in (*self._parameters(), *self.sums)])
+
+    def restore(self, state: np.ndarray) -> None:
+        at = 0
+        for p in (*self._parameters(), *self.sums):
+            p[...] = state[at:at + p.size].reshape(p.shape)
+            at += p.size
 
-    def fit(self, sequences: list[np.ndarray], epochs: int = 3, batch: int = 1024, samples: int = 256,
+    def fit(self, sequences: Iterable[np.ndarray], epochs: int = 3, batch: int = 1024, samples: int = 256,
             rate: float = 0.1) -> LogBilinear:
-        """Tell each token's class from ``samples`` noise classes; AdaGrad steps over shuffled tokens."""
-        if not sequences:
-            return self
-        rows = np.concatenate([np.stack(self._context(s) + (s,), axis=1) for s in sequences])
-        sums = [np.full(p.shape, 1e-2) for p in (self.into, self.out, self.bias, self.turn)]
+        """Pass over the sequences ``epochs`` times."""
         for _ in range(epochs):
+            self.learn(sequences, batch, samples, rate)
+        return self
+
+    def learn(self, sequences: Iterable[np.ndarray], batch: int = 1024, samples: int = 256, rate: float = 0.1) -> int:
+        """Tell each token's class from ``samples`` noise classes; AdaGrad steps over shuffled tokens, whose number is returned."""
+        seen = 0
+        for rows in self._pools(sequences):
             self.rng.shuffle(rows)
             for i in range(0, len(rows), batch):
-                self._step(rows[i:i + batch], samples, rate, sums)
-        return self
+                self._step(rows[i:i + batch], samples, rate)
+            seen += len(rows)
+        return seen
+
+    def _pools(self, sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Classes with their contexts, about ``POOL`` tokens at a time; a longer sequence is a pool of its own."""
+        pool, size = [], 0
+        for s in sequences:
+            pool.append(np.stack((*self._context(s), s), axis=1))
+            size += len(s)
+            if size >= POOL:
+                yield np.concatenate(pool)
+                pool, size = [], 0
+        if pool:
+            yield np.concatenate(pool)
 
     @staticmethod
     def _context(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Classes one and two tokens before; ends of text stand before the first."""
-        before = np.concatenate([[0, 0], classes])
+        before = np.concatenate([np.zeros(2, classes.dtype), classes])
         return before[1:-1], before[:-2]
 
-    def _step(self, rows: np.ndarray, samples: int, rate: float, sums: list[np.ndarray]) -> None:
-        one, two, seen = rows.T
+    def _step(self, rows: np.ndarray, samples: int, rate: float) -> None:
+        one, two, seen = rows.T.astype(np.int64)
         noise = self.rng.choice(len(self.bias), samples, p=self.noise)
-        a, b = self.into[one], self.into[two]
+        a, b, target, others = self.into[one], self.into[two], self.out[seen], self.out[noise]
         predicted = a @ self.turn[0] + b @ self.turn[1]
-        expected = np.log(samples * self.noise)
-        true = (predicted * self.out[seen]).sum(axis=1) + self.bias[seen] - expected[seen]
-        false = predicted @ self.out[noise].T + self.bias[noise] - expected[noise]
-        up, down = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
-        ahead = up[:, None] * self.out[seen] + down @ self.out[noise]
+        expected = np.log(samples * self.noise).astype(np.float32)
+        true = (predicted * target).sum(axis=1) + self.bias[seen] - expected[seen]
+        up = 1 / (1 + np.exp(np.minimum(true, 80)))
+        down = predicted @ others.T
+        down += self.bias[noise] - expected[noise]
+        np.negative(down, out=down)
+        np.exp(np.minimum(down, 80, out=down), out=down)
+        down += 1
+        np.divide(-1, down, out=down)
+        ahead = up[:, None] * target + down @ others
         into, out, bias = np.zeros_like(self.into), np.zeros_like(self.out), np.zeros_like(self.bias)
-        np.add.at(into, one, ahead @ self.turn[0].T)
-        np.add.at(into, two, ahead @ self.turn[1].T)
-        np.add.at(out, seen, up[:, None] * predicted)
-        np.add.at(out, noise, down.T @ predicted)
+        _add_rows(into, one, ahead @ self.turn[0].T)
+        _add_rows(into, two, ahead @ self.turn[1].T)
+        _add_rows(out, seen, up[:, None] * predicted)
+        _add_rows(out, noise, down.T @ predicted)
         np.add.at(bias, seen, up)
         np.add.at(bias, noise, down.sum(axis=0))
         turn = np.stack([a.T @ ahead, b.T @ ahead])
-        for value, slope, total in zip((self.into, self.out, self.bias, self.turn), (into, out, bias, turn), sums):
+        for value, slope, total in zip(self._parameters(), (into, out, bias, turn), self.sums):
             slope /= len(rows)
             total += slope ** 2
-            value += rate * slope / np.sqrt(total)
+            value += np.float32(rate) * slope / np.sqrt(total)
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Terms of a class given the class one and two before (rows), and the log of each context's sum."""
-        one = self.into @ self.turn[0] @ self.out.T + self.bias
-        two = self.into @ self.turn[1] @ self.out.T
+        into, out, bias, turn = (p.astype(np.float64) for p in self._parameters())
+        one = into @ turn[0] @ out.T + bias
+        two = into @ turn[1] @ out.T
         tops = one.max(axis=1, keepdims=True), two.max(axis=1, keepdims=True)
         whole = np.log(np.exp(one - tops[0]) @ np.exp(two - tops[1]).T) + tops[0] + tops[1].T
         return tuple(t.astype(np.float32) for t in (one, two, whole))
@@ -183,13 +230,51 @@ class LogBilinear:
         return float((tables[0][one, classes] + tables[1][two, classes] - tables[2][one, two]).sum(dtype=np.float64))
 
 
-def _sequences(texts: DataFrame, words: Vocabulary, part: int) -> list[np.ndarray]:
+def _average(rows: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray]:
+    """Tokens in all, and the states' mean weighted by the tokens behind each."""
+    seen, total = 0, np.zeros(1)
+    for n, state in rows:
+        seen, total = seen + n, total + n * np.frombuffer(state, np.float32).astype(np.float64)
+    return seen, total / max(1, seen)
+
+
+def train(texts: DataFrame, words: Vocabulary, epochs: int = 3) -> LogBilinear:
+    """Learn the classes of all ``texts`` in ``epochs`` passes; only averaged parameters reach the driver.
+
+    Texts are dealt to tasks and ordered by their identity, so the same texts
+    give the same model however they are stored.
+    """
+    model = LogBilinear(words.mass)
+    if not words.total:
+        return model
+
     @F.pandas_udf("binary")
     def classes(values: pd.Series) -> pd.Series:
         return values.map(lambda t: words.classify(*tokens(t)).astype("<i2").tobytes())
 
-    chosen = texts.where(F.pmod(F.xxhash64("document"), F.lit(1_000_000)) < part).select(classes("text").alias("c"))
-    return [np.frombuffer(r["c"], "<i2").astype(np.int64) for r in sorted(chosen.collect(), key=lambda r: r["c"])]
+    parts = -(-words.total // TASK_TOKENS)
+    dealt = saved(texts.select("document", classes("text").alias("classes")).repartition(parts, "document")
+                  .sortWithinPartitions("document").select("classes"))
+
+    def rows(seen: int, state: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([state.astype(np.float32).tobytes()])],
+                                             names=["seen", "state"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from rows(*_average((r["seen"], r["state"]) for batch in batches for r in batch.to_pylist()))
+
+    for epoch in range(epochs):
+        def learn(batches: Iterator[pa.RecordBatch], epoch: int = epoch) -> Iterator[pa.RecordBatch]:
+            model.rng = np.random.default_rng([epoch, TaskContext.get().partitionId()])
+            seen = model.learn(np.frombuffer(c.as_buffer(), "<i2") for batch in batches for c in batch.column(0))
+            yield from rows(seen, model.state())
+
+        schema = "seen bigint, state binary"
+        # Averaged in some tasks first, so that the driver gets few states however many tasks have learnt.
+        merged = dealt.mapInArrow(learn, schema).repartition(math.isqrt(parts)).mapInArrow(merge, schema)
+        model.restore(_average(sorted(tuple(r) for r in merged.collect()))[1])
+    return model
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,8 +291,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     learnt = texts.where("training")
     counts = saved(count_tokens(learnt))
     words = vocabulary(counts)
-    part = int(1e6 * min(1.0, TRAINED_TOKENS / max(1, words.total)))
-    model = LogBilinear(words.mass).fit(_sequences(learnt, words, part))
+    model = train(learnt, words)
     tables = model.tables()
     log_mass, log_counts = np.log10(words.mass), np.log10(words.counts + SMOOTHING)
 
