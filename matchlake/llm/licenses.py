@@ -1,7 +1,9 @@
 """Recognise licences from the order of the known sentences in a text.
 
-A text is cut into sentences. Each is normalised and looked up among known
-licence sentences; the identifiers found, in order, are matched against rules.
+Known licence sentences are looked for in the normalised text, from one possible
+start or end of a sentence to another. Such places may also lie within a known
+sentence, since notices are wrapped, commented out and punctuated in many ways.
+The identifiers found, in order, are matched against rules.
 A rule is a run of identifiers that names a licence; a sentence that a rule
 has used is not matched again, so longer rules come before their parts.
 """
@@ -71,19 +73,24 @@ RULES = (
     ("All-Rights-Reserved", ("all-rights-reserved",)),
 )
 
-#: A sentence ends after a stop and white space, or where a line starts anew with a capital, digit or list mark.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n\s*(?=[\p{Lu}0-9*(•-])"
-#: Every known sentence has one of these words; only sentences with one are looked up.
+#: Where a sentence may start or end: after a stop and white space, or where a line starts anew with a capital, digit or
+#: list mark, behind comment marks if there are any.
+SENTENCE_END = r"(?<=[.!?:;])\s+|\n[\s*#/;%!<>-]*(?=[\p{Lu}0-9])|\n\s*(?=[*(•-])"
+#: Every known sentence has one of these words; only texts with one are searched.
 ANCHORS = ("licens", "permission", "rights reserved", "redistribut")
+#: A known sentence between two places marked ``|``, the longest that fits.
+KNOWN = r"(?<=\|)(?:" + "|".join(s.replace(".", r"\.").replace(" ", "[ |]+") for s in sorted(
+    SENTENCES, key=len, reverse=True)) + r")(?=\|)"
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in order."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    candidates = F.filter(F.split(text, SENTENCE_END), lambda s: F.rlike(s, F.lit(f"(?i){'|'.join(ANCHORS)}")))
-    plain = F.transform(candidates, lambda s: F.trim(F.regexp_replace(F.regexp_replace(
-        F.lower(s), r"[^a-z0-9.]+|\.(?![a-z0-9])", " "), " +", " ")))
-    return F.filter(F.transform(plain, lambda s: known[s]), lambda i: i.isNotNull())
+    marked = F.concat(F.lit("|"), F.regexp_replace(F.translate(text, "|", " "), SENTENCE_END, "|"), F.lit("|"))
+    plain = F.regexp_replace(F.lower(marked), r"[^a-z0-9.|]+|\.(?![a-z0-9])", " ")
+    sentences = F.regexp_extract_all(F.regexp_replace(plain, r" *\|[ |]*", "|"), F.lit(KNOWN), F.lit(0))
+    ids = F.transform(sentences, lambda s: known[F.regexp_replace(s, "[ |]+", " ")])
+    return F.when(F.rlike(text, F.lit(f"(?i){'|'.join(ANCHORS)}")), ids)
 
 
 def match_rules(ids: Column) -> Column:

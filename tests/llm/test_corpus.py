@@ -66,6 +66,50 @@ def test_licences(spark):
     assert {i for _, run in RULES for i in run} <= set(SENTENCES.values())
 
 
+GPL = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice,
+   this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law"""
+
+
+def test_usual_notices_plain_wrapped_anew_and_in_comments(spark):
+    notices = [("GPL-3.0-or-later", GPL.format(":", 3)), ("GPL-2.0-or-later", GPL.format(";", 2)), ("BSD-2-Clause", BSD),
+               ("MIT", MIT), ("Apache-2.0", APACHE)]
+    forms = [str, lambda t: "/*\n" + "".join(f" * {line}\n" for line in t.split("\n")) + " */\nint x;",
+             lambda t: "".join(f"# {line}\n" for line in t.split("\n")), lambda t: "".join(f"// {line}\r\n" for line in t.split("\n")),
+             lambda t: t.replace(" General", "\nGeneral").replace(" Software", "\nSoftware")]
+    rows = [(name, i, form(text)) for name, text in notices for i, form in enumerate(forms)]
+    got = scan_licenses(spark.createDataFrame(rows, "name string, form int, text string")
+                        .selectExpr("struct(name, form) AS doc_id", "text")).collect()
+    assert {tuple(r.doc_id): r.licenses for r in got} == {(name, i): [name] for name, i, _ in rows}
+
+
 #: Tools and messages are made up for this test.
 TOOLS = [("find", "what", "string", True), ("find", "limit", "integer", False), ("now", None, None, None)]
 CALL = "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, uses string, message string"
