@@ -2,7 +2,8 @@
 
 Two kinds of units are hashed: whole lines, and *passages*, which are runs of
 whole sentences. A passage begins at every sentence that isn't very short and
-ends with the first sentence that gives it enough words. So a text pasted into
+ends with the first sentence that gives it enough words; another ends with every
+sentence and begins with the last that gives it enough. So a text pasted into
 the middle of other text is found too, from its first whole sentence to its
 last, wherever lines break.
 """
@@ -10,7 +11,7 @@ last, wherever lines break.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -51,6 +52,9 @@ def unit_digests(text: str, min_words: int, passage_words: int) -> list[tuple[in
             b = bisect_left(before, before[a] + passage_words, a)
             if b < len(before):
                 units.add((a, b))
+        first = bisect_right(before, before[a + 1] - passage_words, 0, a + 1) - 1
+        if first >= 0 and sizes[a]:
+            units.add((first, a + 1))
     return [(spans[a][0], spans[b - 1][1], xxhash.xxh3_128_digest(b" ".join(sentences[a:b]))) for a, b in sorted(units)]
 
 

@@ -94,6 +94,14 @@ def test_repeated_passages_are_removed_from_the_middle_of_lines(spark):
     assert [texts[1][a:b] for a, b in got[21].removed] == [pasted[len(sentences[0]) + 1:]]
 
 
+def test_repeated_passages_are_removed_to_their_last_sentence(spark):
+    rng = np.random.default_rng(7)
+    shared = f"{words(rng, 45)}. {words(rng, 20)}."
+    texts = [f"{words(rng, 12)}. {shared} {words(rng, 12)}." for _ in range(2)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(table(spark, [(20 + i, t) for i, t in enumerate(texts)])).collect()}
+    assert got == {20: texts[0], 21: texts[1].replace(f"{shared} ", "")}
+
+
 def test_benchmark_windows_are_all_found(spark):
     rng = np.random.default_rng(5)
     item, short = words(rng, 30).split(), ["tiny", "item", "here"]
