@@ -3,8 +3,9 @@
 The mix is a sequence of equal slots. Golden-ratio points, mapped through the
 cumulative target shares, say which source fills a slot, so every stretch of
 the schedule holds the sources in proportion. Each source's documents are
-shuffled, laid end to end and cut into blocks of as many words as a slot has;
-the source's slots take these blocks in turn, starting again when they run out.
+shuffled and laid end to end, starting again when they run out. Its slots take
+equal parts of that in turn, the last one ending at the source's target. So all
+slots of a source together give its first ``target`` words, whatever its size.
 """
 
 from __future__ import annotations
@@ -52,26 +53,29 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
                     F.least("most", F.col("level") * F.col("weight")).alias("target")))
 
 
-def schedule(targets: DataFrame, block: int, slots: int, most: int) -> DataFrame:
-    """The mix in order: ``slot``, the source's ``no``, and which ``block`` of it fills the slot, in which ``epoch``."""
+def schedule(targets: DataFrame, slots: int) -> DataFrame:
+    """The mix in order: ``slot``, the ``no`` of the source that fills it, and which ``turn`` of the source this is.
+
+    A source too small for a slot of its own shares one with another.
+    """
     by_no = Window.orderBy("no")
     before = by_no.rowsBetween(Window.unboundedPreceding, -1)
-    shares = (targets.where("target > 0")
-              .withColumn("share", F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0))))
+    wanted = targets.where("target > 0")
+    shares = (wanted.withColumn("share", F.col("target") / F.sum("target").over(Window.partitionBy(F.lit(0))))
               .withColumn("low", F.coalesce(F.sum("share").over(before), F.lit(0.0)))
               .withColumn("high", F.lead("low", 1, 1.0).over(by_no))
-              .withColumn("blocks", F.ceil(F.col("source_size") / block))
               .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS)))))
-    turns = F.col("slot") * F.lit(GOLDEN)
-    points = (targets.sparkSession.range(slots).withColumnRenamed("id", "slot")
-              .withColumn("point", turns - F.floor(turns))
+
+    def point(number: Column) -> Column:
+        return number * F.lit(GOLDEN) - F.floor(number * F.lit(GOLDEN))
+
+    points = (targets.sparkSession.range(slots).withColumnRenamed("id", "slot").withColumn("point", point(F.col("slot")))
               .withColumn("cell", F.floor(F.col("point") * CELLS)))
     filled = (points.join(shares, "cell").where("point >= low and point < high")
-              .select("slot", "no", "blocks", F.floor(F.col("slot") / 4096).alias("stretch"), F.lit(1).alias("one")))
-    return (total_before(filled, "no", "stretch", [F.col("slot")], "one", "turn")
-            .where(F.col("turn") < F.col("blocks") * most)
-            .select("slot", "no", (F.col("turn") % F.col("blocks")).alias("block"),
-                    F.floor(F.col("turn") / F.col("blocks")).alias("epoch")))
+              .select("slot", "no", F.floor(F.col("slot") / 4096).alias("stretch"), F.lit(1).alias("one")))
+    shared = (wanted.join(filled.select("no").distinct(), "no", "left_anti")
+              .select(F.floor(point(F.col("no")) * slots).alias("slot"), "no", F.lit(0).cast("long").alias("turn")))
+    return total_before(filled, "no", "stretch", [F.col("slot")], "one", "turn").select("slot", "no", "turn").union(shared)
 
 
 def _entry(key: Column, text: Column, source: Column) -> Column:
@@ -80,14 +84,12 @@ def _entry(key: Column, text: Column, source: Column) -> Column:
     return F.struct(key.alias("id"), source.alias("source"), words.alias("size"))
 
 
-def _shares(docs: DataFrame, key: str, text: str, source: str, weights: Sequence[float], most: int, slots: int,
-            seed: int) -> DataFrame:
+def _shares(docs: DataFrame, key: str, text: str, source: str, weights: Sequence[float], most: int,
+            seed: int) -> tuple[DataFrame, DataFrame]:
+    """What is taken of each document, with its place in its source, and the sources' targets."""
     sizes = saved(docs.select(_entry(F.col(key), F.col(text), F.col(source)).alias("entry")).select("entry.*")
                   .groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("copies")))
-    words = sizes.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    block = max(1, -(-words // slots))
     targets = saved(source_targets(sizes, weights, most))
-    plays = schedule(targets, block, -(-words // block), most).groupBy("no", "block").agg(F.count(F.lit(1)).alias("plays"))
 
     order = F.xxhash64("id", "size", F.lit(seed))
     named = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
@@ -95,17 +97,14 @@ def _shares(docs: DataFrame, key: str, text: str, source: str, weights: Sequence
                      (F.col("size") * F.col("copies")).alias("length"), order.alias("order"),
                      F.shiftrightunsigned(order, 52).alias("chunk")))
     laid = total_before(named, "no", "chunk", [F.col("order"), F.col("id"), F.col("size")], "length", "start")
-    end = F.col("start") + F.col("length")
-    inside = F.when(F.col("length") > 0, F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block)))
-    part = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    return (laid.withColumn("block", F.explode_outer(inside)).withColumn("part", part)
-            .join(plays, ["no", "block"], "left")
-            .groupBy("id", "no", "source", "size", "copies", "source_size", "target")
-            .agg(F.floor(F.coalesce(F.sum(F.col("part") * F.col("plays")), F.lit(0)) / F.col("copies")).alias("taken")))
+    given = F.round("target").cast("long")
+    passes = F.when(F.col("source_size") > 0, F.floor(given / F.col("source_size"))).otherwise(0)
+    rest = F.least(F.col("length"), F.greatest(F.lit(0), given - passes * F.col("source_size") - F.col("start")))
+    return laid.withColumn("taken", F.floor((passes * F.col("length") + rest) / F.col("copies"))), targets
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
+                weights: Sequence[float] = (1,), most: int = 3, seed: int = 7) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
     Returns one row for each document: its id, ``source``, ``size`` in words,
@@ -113,18 +112,17 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     texts have no words and nothing is taken of them; a null source is a source
     like others. Rows equal in id, source and size share evenly what is taken of
     them. The order in which a source's documents come depends on ``seed`` and
-    ids only, so that reruns agree. ``slots`` sets how fine the mix is: each
-    slot has that part of all words, and a source's share is met to a few slots.
+    ids only, so that reruns agree.
     """
-    return (_shares(docs, key, text, source, weights, most, slots, seed)
+    return (_shares(docs, key, text, source, weights, most, seed)[0]
             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
             .select(F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target", "taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                    weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
+                    weights: Sequence[float] = (1,), most: int = 3, seed: int = 7) -> DataFrame:
     """``docs`` with the column ``taken`` of ``mix_sources`` added."""
-    shares = (_shares(docs, key, text, source, weights, most, slots, seed)
+    shares = (_shares(docs, key, text, source, weights, most, seed)[0]
               .select(F.struct("id", "source", "size").alias("_entry"), F.col("taken").alias("_taken")))
     # The entry is a column of its own, so that words are counted once and not whenever the join compares rows.
     return (docs.withColumn("_entry", _entry(docs[key], docs[text], docs[source])).join(shares, "_entry")

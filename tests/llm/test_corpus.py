@@ -6,6 +6,8 @@ import json
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from matchlake.llm.licenses import RULES, SENTENCES, scan_licenses
 from matchlake.llm.mixture import mix_sources, mixed_documents
@@ -66,6 +68,14 @@ def test_licences(spark):
     assert {i for _, run in RULES for i in run} <= set(SENTENCES.values())
 
 
+def test_small_sources_beside_large_ones_meet_their_targets(spark):
+    sizes = {"a": 3_000_000, "b": 3, "c": 7, "d": 40}  # words; the first source dwarfs the others
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(sizes)], "doc_id long, source string")
+    texts = docs.withColumn("text", F.repeat(F.lit("w "), F.create_map(*[F.lit(x) for p in sizes.items() for x in p])[F.col("source")]))
+    got = {r.source: (r.taken, round(r.target)) for r in mix_sources(texts, weights=(1, 1, 2, 1), most=3).collect()}
+    assert all(taken == target for taken, target in got.values()) and got["b"] == (9, 9)
+
+
 GPL = """This program is free software{} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version {} of the License, or
