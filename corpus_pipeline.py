@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import without_benchmark
-from matchlake.llm.mixture import mixed_documents
+from matchlake.llm.mixture import mix_documents
 from matchlake.llm.personal_data import redact
 from matchlake.llm.quality import good_documents
 from matchlake.llm.queries import good_labels
@@ -33,14 +33,19 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, lake_root: str) ->
     return without_benchmark(docs, spark.read.parquet(f"{lake_root}/benchmark.parquet"), span=10)
 
 
+def with_length(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as the texts are now."""
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+
+
 def redact_personal_data(spark: SparkSession, docs: DataFrame, lake_root: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+    return with_length(redact(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, lake_root: str) -> DataFrame:
-    """Say how many words of each document go into the training mix."""
-    return mixed_documents(docs, weights=(5, 2, 1), most=3)
+    """Return the training mix: each document as often as it is played, or not at all."""
+    return with_length(mix_documents(docs, weights=(5, 2, 1), most=3))
 
 
 STAGES = [
@@ -53,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The lake's documents after all stages."""
+    """The training mix made of the lake's documents by all stages."""
     docs, folder = spark.read.parquet(f"{lake_root}/documents.parquet"), work_dir(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, lake_root).write.parquet(f"{folder}/{i}")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchlake.llm.spread import saved, total_before
+from matchlake.llm.spread import saved, small_side, total_before
 from matchlake.llm.words import WORD
 
 GOLDEN = (5 ** 0.5 - 1) / 2
@@ -127,3 +127,34 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     # The entry is a column of its own, so that words are counted once and not whenever the join compares rows.
     return (docs.withColumn("_entry", _entry(docs[key], docs[text], docs[source])).join(shares, "_entry")
             .select(*[c for c in docs.columns if c != "taken"], F.col("_taken").alias("taken")))
+
+
+def _first_words(text: Column, number: Column) -> Column:
+    """``text`` up to its ``number``-th word."""
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")  # a word and the space behind it, or leading space
+    leading = F.when(F.rlike(text, F.lit(r"^[\x20\x09-\x0D]")), 1).otherwise(0)
+    return F.rtrim(F.array_join(F.slice(pieces, F.lit(1), (number + leading).cast("int")), ""))
+
+
+def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+                  weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
+    """The mix itself: a row of ``docs`` for each time that a document is played, none for those left out.
+
+    Adds ``taken``, the words played, and ``slot``, where the row stands in the
+    mix: rows in this order hold the sources in proportion. A document that its
+    source's target cuts is played up to there. ``slots`` sets how fine the order is.
+    """
+    shares, targets = _shares(docs, key, text, source, weights, most, seed)
+    order = saved(schedule(targets, slots))
+    turns = small_side(order.groupBy("no").agg(F.count(F.lit(1)).alias("turns")))
+    place = F.col("pass") * F.col("source_size") + F.col("start")
+    plays = (shares.where("taken > 0").join(turns, "no")
+             .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))))
+             .withColumn("turn", F.least(F.floor(place / F.col("target") * F.col("turns")), F.col("turns") - 1))
+             .join(order, ["no", "turn"])
+             .select(F.struct("id", "source", "size").alias("_entry"), "slot",
+                     F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size")).alias("_taken")))
+    played = F.when(F.col("_taken") < F.col("_entry.size"), _first_words(F.col(text), F.col("_taken"))).otherwise(F.col(text))
+    return (docs.withColumn("_entry", _entry(docs[key], docs[text], docs[source])).join(plays, "_entry")
+            .select(*[played.alias(c) if c == text else F.col(c) for c in docs.columns if c not in ("taken", "slot")],
+                    F.col("_taken").alias("taken"), "slot"))

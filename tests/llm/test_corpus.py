@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchlake.llm.licenses import RULES, SENTENCES, scan_licenses
-from matchlake.llm.mixture import mix_sources, mixed_documents
+from matchlake.llm.mixture import mix_documents, mix_sources, mixed_documents
 from matchlake.llm.tool_calls import link_tool_calls
 
 ODD = [(None, None, None), (1, None, "a"), (2, "", None), (3, "one two", "b"), (3, "one two", "b"), (4, "x" * 100_000, "a")]
@@ -76,6 +76,23 @@ def test_small_sources_beside_large_ones_meet_their_targets(spark):
     assert all(taken == target for taken, target in got.values()) and got["b"] == (9, 9)
 
 
+def test_mix_plays_documents_as_often_as_their_source_needs(spark):
+    rows = [(i, " ".join(f"w{i}.{k}" for k in range(i % 7 + 20)), "abc"[i % 3]) for i in range(10, 610)]
+    docs = spark.createDataFrame(rows + [(1000, "  few\n words", "tiny")] + ODD[:4], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mix_sources(docs, weights=(9, 2, 1), most=3).collect()}
+    got = mix_documents(docs, weights=(9, 2, 1), most=3).collect()
+    texts, words = {r.doc_id: r.text for r in docs.collect()}, defaultdict(int)
+    for r in got:
+        words[r.doc_id] += len(r.text.split())
+        assert r.taken == len(r.text.split()) and texts[r.doc_id].startswith(r.text)
+    assert words == {i: n for i, n in taken.items() if n}
+    assert any(n == 0 for n in taken.values()) and len(got) > len(words)
+    half = sorted(got, key=lambda r: r.slot)[:len(got) // 2]
+    for s in "abc":  # every stretch of the mix has the sources in proportion
+        whole = sum(r.taken for r in got if r.source == s) / sum(r.taken for r in got)
+        assert abs(sum(r.taken for r in half if r.source == s) / sum(r.taken for r in half) - whole) < 0.02
+
+
 GPL = """This program is free software{} you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version {} of the License, or
