@@ -13,6 +13,7 @@ from matchlake.llm.mixture import mix_sources
 from matchlake.llm.personal_data import KINDS, find_personal_data
 from matchlake.llm.quality import score_documents
 from matchlake.llm.simhash import near_duplicates
+from matchlake.llm.vector_codes import codebooks_digest, compress_vectors, error_by
 
 
 def _table(spark: SparkSession, lake_root: str, name: str) -> DataFrame:
@@ -79,3 +80,11 @@ def language_model_scores(spark: SparkSession, lake_root: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
     found = score_texts(_table(spark, lake_root, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with their errors alone and summed by label."""
+    coded, books = compress_vectors(_table(spark, lake_root, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    digits = F.concat_ws("", F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
+    return error_by(coded, "label").select("vec_id", digits.alias("code"), "error", "label_error",
+                                           F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
