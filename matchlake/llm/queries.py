@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.decontamination import contamination
+from matchlake.llm.exact_dedup import equal_texts
 from matchlake.llm.language_model import score_texts
 from matchlake.llm.licenses import scan_licenses
 from matchlake.llm.line_dedup import remove_repeated_lines
@@ -88,3 +89,20 @@ def vector_codes(spark: SparkSession, lake_root: str) -> DataFrame:
     digits = F.concat_ws("", F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")))
     return error_by(coded, "label").select("vec_id", digits.alias("code"), "error", "label_error",
                                            F.lit(codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def equal_documents(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Which document stays for every text of the lake, with the size of its group of equal texts."""
+    return (equal_texts(_table(spark, lake_root, "documents"))
+            .select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")))
+
+
+EQUAL_DOCUMENTS_SQL = """
+with texts as (
+    select doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as plain
+    from documents)
+select doc_id, max(doc_id) over same as keep_id, count(*) over same as group_size,
+       doc_id = max(doc_id) over same as kept, sha256(plain) as text_sha256
+from texts
+window same as (partition by plain)
+"""
