@@ -88,25 +88,32 @@ BACKFILL_ITEM_FIELDS = ["fixture_id", "status", "event_date", "homeTeam.team_id"
                         "awayTeam.team_id", "goalsHomeTeam", "goalsAwayTeam", "round"]
 
 
-def _listed_first(ids: str) -> Column:
+def _repeating(ids: str) -> Column:
+    """A document's list of fixture ids if one of them repeats, else null, so that few rows carry a list."""
+    return F.when(F.size(F.array_distinct(ids)) < F.size(ids), F.col(ids)).alias("ids")
+
+
+def _listed_first() -> Column:
     """Whether an exploded element is the first of its document's list with its fixture id."""
-    return F.col("r._0").isNull() | (F.array_position(ids, F.col("r._0")) == F.col("pos") + 1)
+    return F.col("ids").isNull() | F.col("r._0").isNull() | (F.array_position("ids", F.col("r._0")) == F.col("pos") + 1)
 
 
-def weekly_items(fixture_responses: DataFrame) -> DataFrame:
-    """Each fixture of every good weekly document, where it is listed first, with its position.
+def weekly_lists(fixture_responses: DataFrame) -> DataFrame:
+    """Every good weekly document with its list of fixtures, cut to the fields that snapshots keep."""
+    return (fixture_responses.where(good_document(F.col("errors")))
+            .select("file_key", "landed_ts", F.col("parameters")["from"].alias("date_from"), _repeating("response.fixture.id"),
+                    only_fields("response", WEEKLY_ITEM_FIELDS).alias("fixtures")))
+
+
+def listed_items(weekly: DataFrame) -> DataFrame:
+    """Each fixture of ``weekly_lists``, where it is listed first, with its position.
 
     The run day (``as_of``) is the request's start date plus 7 days; ``iso``
-    keeps the landed kick-off text. Copies of a document are not collapsed.
+    keeps the landed kick-off text.
     """
-    items = (fixture_responses
-             .where(good_document(F.col("errors")))
-             .select("file_key", "landed_ts", F.col("parameters")["from"].alias("date_from"),
-                     F.col("response.fixture.id").alias("ids"),
-                     F.posexplode(only_fields("response", WEEKLY_ITEM_FIELDS)).alias("pos", "r"))
-             .where(_listed_first("ids")))
+    items = weekly.select("*", F.posexplode("fixtures").alias("pos", "r")).where(_listed_first())
     r = nested_element(F.col("r"), WEEKLY_ITEM_FIELDS)
-    flat = items.select(
+    return items.select(
         "file_key", "pos", *_weekly_item(r),
         r["league"]["id"].alias("idleague"), r["league"]["season"].alias("season"),
         r["league"]["round"].alias("round"),
@@ -115,7 +122,11 @@ def weekly_items(fixture_responses: DataFrame) -> DataFrame:
         F.lit("weekly").alias("source"),
         F.date_add(F.try_to_date("date_from"), 7).alias("as_of"),
         r["fixture"]["date"].alias("iso"))
-    return flat
+
+
+def weekly_items(fixture_responses: DataFrame) -> DataFrame:
+    """Each fixture of every good weekly document (see ``listed_items``); copies of a document are not collapsed."""
+    return listed_items(weekly_lists(fixture_responses))
 
 
 def weekly_snapshots(fixture_responses: DataFrame) -> DataFrame:
@@ -134,8 +145,8 @@ def _one_per_document(items: DataFrame) -> DataFrame:
 def backfill_items(backfill_fixtures: DataFrame) -> DataFrame:
     """Each fixture of every older-layout document, where it is listed first, with its position."""
     items = backfill_fixtures.select(
-        "file_key", "landed_ts", "idleague", "season", F.col("api.fixtures.fixture_id").alias("ids"),
-        F.posexplode(only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r")).where(_listed_first("ids"))
+        "file_key", "landed_ts", "idleague", "season", _repeating("api.fixtures.fixture_id"),
+        F.posexplode(only_fields("api.fixtures", BACKFILL_ITEM_FIELDS)).alias("pos", "r")).where(_listed_first())
     r = nested_element(F.col("r"), BACKFILL_ITEM_FIELDS)
     flat = items.select(
         "file_key", "pos", *_backfill_item(r),

@@ -150,38 +150,21 @@ def run_scoring_stream(spark: SparkSession, team_match_dir: str, model_path: str
     _run(q)
 
 
-def start_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
-                             every: str | None = None):
-    """Start the weekly ingestion as a stream; returns the running query.
-
-    With ``every`` (such as '1 second' or '7 days') the query keeps running
-    and handles files as they land; without it, it handles what has landed
-    and stops. See ``run_incremental_ingest``.
-    """
-    docs = read_landed(spark, "fixture_responses", landing_dir)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        versions.write_version(fx.ingest_fixtures(batch), f"{out}/fixtures", group=("batch", batch_id))
-        versions.write_version(fx.fixture_rejects(batch), f"{out}/fixture_rejects", group=("batch", batch_id))
-
-    writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> None:
+def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
+                           max_files: int | None = None) -> None:
     """One weekly run: ingest only fixtures documents not processed before.
 
-    The file source remembers processed files in the checkpoint; each
-    micro-batch is written to its own folder as a version, and readers take
-    one version per batch, so a replayed batch or a restarted run adds
-    nothing twice.
+    The file source remembers processed files, de-duplication state remembers
+    documents, so one delivered again in another file adds nothing, and the
+    file sink commits every batch once, also after a stop midway. Failed calls
+    go to a rejects table in the same way. ``max_files`` bounds a batch.
     """
-    _run(start_incremental_ingest(spark, landing_dir, out, checkpoint))
-
-
-def read_incremental(spark: SparkSession, out: str) -> DataFrame:
-    """All rows the incremental runs appended (the newest version of each batch)."""
-    schema = fx.ingest_fixtures(spark.createDataFrame([], landed_schema("fixture_responses"))).schema
-    return versions.read_latest_buckets(spark, f"{out}/fixtures", schema, group="batch") \
-        .drop("batch")
+    _state_on_disk(spark)
+    weekly = fx.weekly_lists(read_landed(spark, "fixture_responses", landing_dir, max_files))
+    rows = fx.listed_items(weekly.dropDuplicates(["file_key", "landed_ts"])).select(*fx.INGEST_COLUMNS)
+    rejects = fx.fixture_rejects(read_landed(spark, "fixture_responses", landing_dir))
+    queries = [frame.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start(f"{out}/{name}")
+               for name, frame in (("fixtures", rows), ("fixture_rejects", rejects))]
+    for query in queries:
+        _run(query)

@@ -3,6 +3,7 @@ and one join of fixtures and statistics serves both sides of team_match."""
 
 from __future__ import annotations
 
+import inspect
 from datetime import datetime, timezone
 
 import pytest
@@ -19,11 +20,14 @@ def _physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-PLANS = [(m, n) for m in (ingest, analysis, audits, serving)
-         for n in dir(m) if n.islower() and not n.startswith("_") and callable(getattr(m, n))
-         and getattr(getattr(m, n), "__module__", "") == m.__name__
-         and n not in ("load_new_rows", "refresh_late_xg", "run_match_facts",
-                       "run_team_dimension", "discover_schemas")]
+def _reports(module):
+    """The module's functions of a session and a lake alone."""
+    return [name for name, f in inspect.getmembers(module, inspect.isfunction)
+            if f.__module__ == module.__name__ and not name.startswith("_")
+            and [p for p, v in inspect.signature(f).parameters.items() if v.default is v.empty] == ["spark", "root"]]
+
+
+PLANS = [(m, n) for m in (ingest, analysis, audits, serving) for n in _reports(m)]
 
 
 @pytest.mark.parametrize("module,name", PLANS, ids=[p[1] for p in PLANS])
