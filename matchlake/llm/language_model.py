@@ -4,9 +4,11 @@ Every word belongs to a class: the end of a text and each frequent word have
 their own, other words share one by their ending. The model predicts a token's
 class from the classes of the two tokens before it: their vectors, each turned
 by its place's matrix, are added and multiplied with the vectors of all
-classes. It is trained with noise-contrastive estimation on all training texts:
-tasks each pass over a part of them, and their parameters are averaged after
-every pass. Within a class, words have their share of the class's smoothed counts, so all tokens together have
+classes. As it sees classes alone, the counts of all triples of neighbouring
+classes hold everything it can learn from the training texts. It is trained on
+the different triples by noise-contrastive estimation: on the driver from the
+counts of pairs, a table of fixed size, then in tasks that each take a part of
+the triples and average their parameters. Within a class, words have their share of the class's smoothed counts, so all tokens together have
 probability one, with one unseen word in each shared class.
 
 The sum over all classes that normalises a prediction splits into a factor for
@@ -15,8 +17,7 @@ each of the two places, so one matrix product gives it for every context.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,17 +28,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.spread import saved
-from matchlake.llm.words import PRINTED, document_key, folded, hashes_at, locate, mix
+from matchlake.llm.words import PRINTED, folded, hashes_at, locate, mix
 
 #: Words with a class of their own, after the end of a text; then classes by ending.
 FREQUENT, ENDINGS = 767, 256
 CLASSES = 1 + FREQUENT + ENDINGS
 #: Most frequent words whose counts every task holds; others get theirs by a join.
 KEPT_COUNTS = 1 << 16
-#: Tokens, about, that one task learns from before parameters are averaged.
-TASK_TOKENS = 1 << 21
-#: Tokens shuffled in memory at a time.
+#: Tokens whose triples are counted in memory at a time.
 POOL = 1 << 20
+#: Triples, about, that one task learns from before parameters are averaged.
+TASK_TRIPLES = 1 << 20
+#: States averaged by one task.
+MERGED = 16
 SMOOTHING = 0.1
 END = np.uint64(0)
 
@@ -122,10 +125,27 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(total, distinct, hashes[order], n[order], own[order], np.maximum(mass, SMOOTHING))
 
 
+def context(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes one and two tokens before; ends of text stand before the first."""
+    before = np.concatenate([np.zeros(2, classes.dtype), classes])
+    return before[1:-1], before[:-2]
+
+
+def triples(classes: np.ndarray) -> np.ndarray:
+    """Each token's class with those one and two tokens before, as one number."""
+    one, two = context(classes.astype(np.int64))
+    return (classes * CLASSES + one) * CLASSES + two
+
+
 def _add_rows(total: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to its row of ``total``; flat places are several times faster than whole rows."""
-    size = total.shape[1]
-    np.add.at(total.reshape(-1), (at[:, None] * size + np.arange(size)).ravel(), rows.ravel())
+    """Add each of ``rows`` to its row of ``total``."""
+    order = np.argsort(at, kind="stable")
+    first = np.flatnonzero(np.diff(at[order], prepend=-1))
+    total[at[order][first]] += np.add.reduceat(rows[order], first)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(np.minimum(-x, 80)))
 
 
 class LogBilinear:
@@ -136,84 +156,74 @@ class LogBilinear:
         self.rng, self.noise = rng, mass / mass.sum()
         self.bias = np.log(self.noise).astype(np.float32)
         self.into, self.out = (rng.normal(0, 0.1, (len(mass), size)).astype(np.float32) for _ in range(2))
-        self.turn = np.stack([np.eye(size), np.eye(size) * 0.5]).astype(np.float32)
-        self.sums = [np.full(p.shape, 1e-2, np.float32) for p in self._parameters()]
+        self.turn = np.stack([np.eye(size), np.zeros((size, size))]).astype(np.float32)
 
     def _parameters(self) -> tuple[np.ndarray, ...]:
         return self.into, self.out, self.bias, self.turn
 
     def state(self) -> np.ndarray:
-        """All parameters and their sums of squared slopes, in one row of fixed size."""
-        return np.concatenate([p.ravel() for p in (*self._parameters(), *self.sums)])
+        """All parameters in one row of fixed size."""
+        return np.concatenate([p.ravel() for p in self._parameters()])
 
     def restore(self, state: np.ndarray) -> None:
         at = 0
-        for p in (*self._parameters(), *self.sums):
+        for p in self._parameters():
             p[...] = state[at:at + p.size].reshape(p.shape)
             at += p.size
 
-    def fit(self, sequences: Iterable[np.ndarray], epochs: int = 3, batch: int = 1024, samples: int = 256,
-            rate: float = 0.1) -> LogBilinear:
-        """Pass over the sequences ``epochs`` times."""
-        for _ in range(epochs):
-            self.learn(sequences, batch, samples, rate)
-        return self
-
-    def learn(self, sequences: Iterable[np.ndarray], batch: int = 1024, samples: int = 256, rate: float = 0.1) -> int:
-        """Tell each token's class from ``samples`` noise classes; AdaGrad steps over shuffled tokens, whose number is returned."""
-        seen = 0
-        for rows in self._pools(sequences):
-            self.rng.shuffle(rows)
-            for i in range(0, len(rows), batch):
-                self._step(rows[i:i + batch], samples, rate)
-            seen += len(rows)
-        return seen
-
-    def _pools(self, sequences: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """Classes with their contexts, about ``POOL`` tokens at a time; a longer sequence is a pool of its own."""
-        pool, size = [], 0
-        for s in sequences:
-            pool.append(np.stack((*self._context(s), s), axis=1))
-            size += len(s)
-            if size >= POOL:
-                yield np.concatenate(pool)
-                pool, size = [], 0
-        if pool:
-            yield np.concatenate(pool)
-
-    @staticmethod
-    def _context(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Classes one and two tokens before; ends of text stand before the first."""
-        before = np.concatenate([np.zeros(2, classes.dtype), classes])
-        return before[1:-1], before[:-2]
+    def learn_pairs(self, counts: np.ndarray, steps: int = 150, samples: int = 64, rate: float = 0.02) -> None:
+        """Tell classes from noise by the class before alone.
 
-    def _step(self, rows: np.ndarray, samples: int, rate: float) -> None:
-        one, two, seen = rows.T.astype(np.int64)
+        ``counts`` holds how often each class (row) is followed by each other
+        (column). It is small enough to weigh every class as noise instead of
+        drawing ``samples`` for each token.
+        """
+        share = counts / max(counts.sum(), 1)
+        true = share.astype(np.float32)
+        noise = (share.sum(axis=1, keepdims=True) * samples * self.noise).astype(np.float32)
+        expected = np.log(samples * self.noise).astype(np.float32)
+        values = self.into, self.out, self.bias, self.turn[0]
+        squares = [np.zeros_like(v) for v in values]
+        for _ in range(steps):
+            predicted = self.into @ self.turn[0]
+            likely = _sigmoid(predicted @ self.out.T + self.bias - expected)
+            ahead = true * (1 - likely) - noise * likely
+            back = ahead @ self.out
+            slopes = back @ self.turn[0].T, ahead.T @ predicted, ahead.sum(axis=0), self.into.T @ back
+            for value, slope, square in zip(values, slopes, squares):
+                square += (slope ** 2 - square) / 10
+                value += np.float32(rate) * slope / (np.sqrt(square) + 1e-9)
+
+    def learn(self, found: np.ndarray, counts: np.ndarray, batch: int = 4096, samples: int = 32, rate: float = 0.02) -> None:
+        """Pass once over different ``triples``, weighted by their ``counts``, in random order and AdaGrad steps."""
+        sums = [np.full(p.shape, 1e-2, np.float32) for p in self._parameters()]
+        order, weights = self.rng.permutation(len(found)), (counts / counts.mean()).astype(np.float32)
+        for i in range(0, len(found), batch):
+            part = order[i:i + batch]
+            rest, two = np.divmod(found[part], CLASSES)
+            seen, one = np.divmod(rest, CLASSES)
+            slopes = self._slopes(one, two, seen, weights[part], samples)
+            for value, slope, total in zip(self._parameters(), slopes, sums):
+                slope /= len(part)
+                total += slope ** 2
+                value += np.float32(rate) * slope / np.sqrt(total)
+
+    def _slopes(self, one: np.ndarray, two: np.ndarray, seen: np.ndarray, weights: np.ndarray,
+                samples: int) -> tuple[np.ndarray, ...]:
         noise = self.rng.choice(len(self.bias), samples, p=self.noise)
         a, b, target, others = self.into[one], self.into[two], self.out[seen], self.out[noise]
         predicted = a @ self.turn[0] + b @ self.turn[1]
         expected = np.log(samples * self.noise).astype(np.float32)
-        true = (predicted * target).sum(axis=1) + self.bias[seen] - expected[seen]
-        up = 1 / (1 + np.exp(np.minimum(true, 80)))
-        down = predicted @ others.T
-        down += self.bias[noise] - expected[noise]
-        np.negative(down, out=down)
-        np.exp(np.minimum(down, 80, out=down), out=down)
-        down += 1
-        np.divide(-1, down, out=down)
+        up = weights * _sigmoid(expected[seen] - (predicted * target).sum(axis=1) - self.bias[seen])
+        down = -weights[:, None] * _sigmoid(predicted @ others.T + self.bias[noise] - expected[noise])
         ahead = up[:, None] * target + down @ others
-        into, out, bias = np.zeros_like(self.into), np.zeros_like(self.out), np.zeros_like(self.bias)
+        into, out = np.zeros_like(self.into), np.zeros_like(self.out)
         _add_rows(into, one, ahead @ self.turn[0].T)
         _add_rows(into, two, ahead @ self.turn[1].T)
         _add_rows(out, seen, up[:, None] * predicted)
         _add_rows(out, noise, down.T @ predicted)
-        np.add.at(bias, seen, up)
-        np.add.at(bias, noise, down.sum(axis=0))
-        turn = np.stack([a.T @ ahead, b.T @ ahead])
-        for value, slope, total in zip(self._parameters(), (into, out, bias, turn), self.sums):
-            slope /= len(rows)
-            total += slope ** 2
-            value += np.float32(rate) * slope / np.sqrt(total)
+        bias = np.bincount(seen, up, len(self.bias)) + np.bincount(noise, down.sum(axis=0), len(self.bias))
+        return into, out, bias.astype(np.float32), np.stack([a.T @ ahead, b.T @ ahead])
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Terms of a class given the class one and two before (rows), and the log of each context's sum."""
@@ -226,68 +236,89 @@ class LogBilinear:
 
     def log_probability(self, tables: tuple[np.ndarray, ...], classes: np.ndarray) -> float:
         """Natural logarithm of a sequence of classes."""
-        one, two = self._context(classes)
+        one, two = context(classes)
         return float((tables[0][one, classes] + tables[1][two, classes] - tables[2][one, two]).sum(dtype=np.float64))
 
 
-def _average(rows: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray]:
-    """Tokens in all, and the states' mean weighted by the tokens behind each."""
-    seen, total = 0, np.zeros(1)
-    for n, state in rows:
-        seen, total = seen + n, total + n * np.frombuffer(state, np.float32).astype(np.float64)
-    return seen, total / max(1, seen)
+def count_triples(texts: DataFrame, words: Vocabulary) -> DataFrame:
+    """(``triple``, ``n``) of all tokens in column ``text``, counted in each task first."""
 
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(n)], names=["triple", "n"])
 
-def train(texts: DataFrame, words: Vocabulary, epochs: int = 3) -> LogBilinear:
-    """Learn the classes of all ``texts`` in ``epochs`` passes; only averaged parameters reach the driver.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool, size = [], 0
+        for batch in batches:
+            for text in batch.column(0):
+                pool.append(triples(words.classify(*tokens(text.as_py()))))
+                size += len(pool[-1])
+                if size >= POOL:
+                    yield counted(pool)
+                    pool, size = [], 0
+        if pool:
+            yield counted(pool)
 
-    Texts are dealt to tasks and ordered by their identity, so the same texts
-    give the same model however they are stored.
-    """
-    model = LogBilinear(words.mass)
-    if not words.total:
-        return model
+    return texts.select("text").mapInArrow(count, "triple int, n bigint").groupBy("triple").agg(F.sum("n").alias("n"))
 
-    @F.pandas_udf("binary")
-    def classes(values: pd.Series) -> pd.Series:
-        return values.map(lambda t: words.classify(*tokens(t)).astype("<i2").tobytes())
 
-    parts = -(-words.total // TASK_TOKENS)
-    dealt = saved(texts.select("document", classes("text").alias("classes")).repartition(parts, "document")
-                  .sortWithinPartitions("document").select("classes"))
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of the states in all batches, weighted by the tokens behind each."""
+    seen, total = 0, np.zeros(1)
+    for batch in batches:
+        for n, state in zip(batch.column("seen").to_pylist(), batch.column("state")):
+            seen, total = seen + n, total + n * np.frombuffer(state.as_buffer(), np.float32).astype(np.float64)
+    if seen:
+        yield _state(seen, total / seen)
 
-    def rows(seen: int, state: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([state.astype(np.float32).tobytes()])],
-                                             names=["seen", "state"])
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from rows(*_average((r["seen"], r["state"]) for batch in batches for r in batch.to_pylist()))
+def _state(seen: int, state: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([state.astype(np.float32).tobytes()])], names=["seen", "state"])
 
-    for epoch in range(epochs):
-        def learn(batches: Iterator[pa.RecordBatch], epoch: int = epoch) -> Iterator[pa.RecordBatch]:
-            model.rng = np.random.default_rng([epoch, TaskContext.get().partitionId()])
-            seen = model.learn(np.frombuffer(c.as_buffer(), "<i2") for batch in batches for c in batch.column(0))
-            yield from rows(seen, model.state())
 
-        schema = "seen bigint, state binary"
-        # Averaged in some tasks first, so that the driver gets few states however many tasks have learnt.
-        merged = dealt.mapInArrow(learn, schema).repartition(math.isqrt(parts)).mapInArrow(merge, schema)
-        model.restore(_average(sorted(tuple(r) for r in merged.collect()))[1])
+def train(texts: DataFrame, words: Vocabulary) -> LogBilinear:
+    """Learn the classes of all ``texts``; only a table of pairs and one averaged state reach the driver.
+
+    Triples are dealt to tasks by their value and sorted, so the same texts
+    give the same model however they are stored.
+    """
+    model = LogBilinear(words.mass)
+    if not words.total:
+        return model
+    found = saved(count_triples(texts, words))
+    pair = F.floor(F.col("triple") / CLASSES).cast("int")
+    pairs = found.groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CLASSES * CLASSES)
+    counts[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    model.learn_pairs(counts.reshape(CLASSES, CLASSES).T)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("triple", pa.int32()), ("n", pa.int64())]))
+        if len(rows):
+            values, n = rows["triple"].to_numpy().astype(np.int64), rows["n"].to_numpy()
+            model.rng = np.random.default_rng(TaskContext.get().partitionId())
+            model.learn(values, n)
+            yield _state(int(n.sum()), model.state())
+
+    parts, schema = -(-found.count() // TASK_TRIPLES), "seen bigint, state binary"
+    states = found.repartition(parts, "triple").sortWithinPartitions("triple").mapInArrow(learn, schema)
+    merging = True
+    while merging:
+        parts = -(-parts // MERGED)
+        states, merging = states.repartition(parts).sortWithinPartitions("seen", "state").mapInArrow(_average, schema), parts > 1
+    model.restore(np.frombuffer(states.first()["state"], np.float32))
     return model
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model of the texts for which ``training`` holds.
 
-    One row for each document: ``document`` (see ``document_key``), its id,
-    ``n_tokens``, ``n_known`` (tokens that training texts have),
-    ``train_tokens``, ``base_score`` (log10 probability by smoothed token counts alone)
-    and ``score`` (by the model). A null text has no words, only its end. Rows
-    equal in id and text are one document. Words are told apart by 64-bit hashes.
+    One row for each document: its id, ``n_tokens``, ``n_known`` (tokens that
+    training texts have), ``train_tokens``, ``base_score`` (log10 probability by
+    smoothed token counts alone) and ``score`` (by the model). A null text has
+    no words, only its end. Words are told apart by 64-bit hashes.
     """
-    texts = docs.select(document_key(F.col(key), F.col(text)).alias("document"), F.col(text).alias("text"),
-                        training.alias("training"))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), training.alias("training"))
     learnt = texts.where("training")
     counts = saved(count_tokens(learnt))
     words = vocabulary(counts)
@@ -308,16 +339,14 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def scored(values: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([score(v) for v in values], columns=["n_tokens", "n_known", "by_count", "by_model", "others"])
 
-    rows = saved(texts.select("document", scored("text").alias("s")).select("document", "s.*"))
-    rare = (rows.select("document", F.explode("others").alias("token"))
-            .join(counts.select("token", "n"), "token", "left").groupBy("document")
+    rows = saved(texts.select("id", F.monotonically_increasing_id().alias("row"), scored("text").alias("s"))
+                 .select("id", "row", "s.*"))
+    rare = (rows.select("row", F.explode("others").alias("token"))
+            .join(counts.select("token", "n"), "token", "left").groupBy("row")
             .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare"), F.count("n").alias("rare_known")))
-    whole = rows.groupBy("document").agg(F.count(F.lit(1)).alias("copies"), *[
-        F.first(c).alias(c) for c in ("n_tokens", "n_known", "by_count", "by_model")])
-    rest = F.coalesce(F.col("rare") / F.col("copies"), F.lit(0.0))
+    rest = F.coalesce("rare", F.lit(0.0))
     level = float(np.log10(words.total + SMOOTHING * (words.distinct + 1)))
-    return whole.join(rare, "document", "left").select(
-        "document", F.col("document.id").alias(key), "n_tokens",
-        (F.col("n_known") + F.coalesce(F.col("rare_known") / F.col("copies"), F.lit(0))).cast("long").alias("n_known"),
+    return rows.join(rare, "row", "left").select(
+        F.col("id").alias(key), "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(words.total).cast("long").alias("train_tokens"),
         (F.col("by_count") + rest - F.col("n_tokens") * level).alias("base_score"), (F.col("by_model") + rest).alias("score"))
