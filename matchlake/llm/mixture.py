@@ -1,11 +1,11 @@
 """Mix document sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of equal slots. Golden-ratio points, mapped through the
-cumulative target shares, say which source fills a slot, so every stretch of
-the schedule holds the sources in proportion. Each source's documents are
-shuffled and laid end to end, starting again when they run out. Its slots take
-equal parts of that in turn, the last one ending at the source's target. So all
-slots of a source together give its first ``target`` words, whatever its size.
+The mix is a sequence of slots for blocks of equally many words. Golden-ratio
+points, mapped through the cumulative target shares, say which source fills a
+slot, so every stretch of the schedule holds the sources in proportion. Each
+source's documents are shuffled, laid end to end, starting again when they run
+out, and cut into blocks, the last one at the source's target. Its slots take
+these in turn, and what is taken of a document is the sum over its blocks.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from matchlake.llm.spread import saved, small_side, total_before
 from matchlake.llm.words import WORD
 
 GOLDEN = (5 ** 0.5 - 1) / 2
+#: Words of a block, about: a source's blocks are evened out to fill its slots.
+BLOCK = 1024
 #: Equal parts of the unit interval in which points meet the sources' shares.
 CELLS = 4096
 
@@ -84,27 +86,37 @@ def _entry(key: Column, text: Column, source: Column) -> Column:
     return F.struct(key.alias("id"), source.alias("source"), words.alias("size"))
 
 
-def _shares(docs: DataFrame, key: str, text: str, source: str, weights: Sequence[float], most: int,
-            seed: int) -> tuple[DataFrame, DataFrame]:
-    """What is taken of each document, with its place in its source, and the sources' targets."""
-    sizes = saved(docs.select(_entry(F.col(key), F.col(text), F.col(source)).alias("entry")).select("entry.*")
-                  .groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("copies")))
-    targets = saved(source_targets(sizes, weights, most))
-
-    order = F.xxhash64("id", "size", F.lit(seed))
-    named = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-             .select("no", "id", sizes["source"], "size", "copies", "source_size", "target",
-                     (F.col("size") * F.col("copies")).alias("length"), order.alias("order"),
-                     F.shiftrightunsigned(order, 52).alias("chunk")))
-    laid = total_before(named, "no", "chunk", [F.col("order"), F.col("id"), F.col("size")], "length", "start")
-    given = F.round("target").cast("long")
-    passes = F.when(F.col("source_size") > 0, F.floor(given / F.col("source_size"))).otherwise(0)
-    rest = F.least(F.col("length"), F.greatest(F.lit(0), given - passes * F.col("source_size") - F.col("start")))
-    return laid.withColumn("taken", F.floor((passes * F.col("length") + rest) / F.col("copies"))), targets
+def _shares(docs: DataFrame, key: str, text: str, source: str, weights: Sequence[float], most: int, block: int,
+            seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All entries; for each different one its place in its source and what is taken of it; and the schedule."""
+    entries = saved(docs.select(_entry(F.col(key), F.col(text), F.col(source)).alias("entry")))
+    sizes = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("copies")).select("entry", "entry.*", "copies")
+    targets = saved(source_targets(sizes, weights, most).withColumn("given", F.round("target").cast("long")))
+    order = saved(schedule(targets, -(-(targets.agg(F.sum("given")).first()[0] or 0) // block)))
+    turns = order.groupBy("no").agg(F.count(F.lit(1)).alias("turns"))
+    filled = small_side(targets.join(turns, "no", "left").withColumn("block", F.ceil(F.col("given") / F.col("turns")))
+                        .withColumnRenamed("source", "_source"))
+
+    mixed = F.xxhash64("id", "size", F.lit(seed))
+    named = (sizes.join(filled, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+             .withColumn("length", F.col("size") * F.col("copies"))
+             .withColumn("order", mixed).withColumn("chunk", F.shiftrightunsigned(mixed, 52)))
+    laid = saved(total_before(named, "no", "chunk", [F.col("order"), F.col("id"), F.col("size")], "length", "start"))
+
+    again = F.floor((F.col("given") - F.col("start") - 1) / F.col("source_size"))
+    begin = F.col("pass") * F.col("source_size") + F.col("start")
+    words = F.least("end", (F.col("turn") + 1) * F.col("block")) - F.greatest("begin", F.col("turn") * F.col("block"))
+    taken = (laid.where("length > 0 and start < given").withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), again)))
+             .withColumn("begin", begin).withColumn("end", F.least(F.col("begin") + F.col("length"), "given"))
+             .withColumn("turn", F.explode(F.sequence(F.floor(F.col("begin") / F.col("block")),
+                                                      F.floor((F.col("end") - 1) / F.col("block")))))
+             .join(order, ["no", "turn"]).groupBy("entry").agg(F.sum(words).alias("words")))
+    shares = laid.join(taken, "entry", "left").withColumn("taken", F.floor(F.coalesce("words", F.lit(0)) / F.col("copies")))
+    return entries, shares, order
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                weights: Sequence[float] = (1,), most: int = 3, seed: int = 7) -> DataFrame:
+                weights: Sequence[float] = (1,), most: int = 3, block: int = BLOCK, seed: int = 7) -> DataFrame:
     """How many words the mix takes of each document, repeats counted.
 
     Returns one row for each document: its id, ``source``, ``size`` in words,
@@ -114,16 +126,16 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     them. The order in which a source's documents come depends on ``seed`` and
     ids only, so that reruns agree.
     """
-    return (_shares(docs, key, text, source, weights, most, seed)[0]
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-            .select(F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target", "taken"))
+    entries, shares, _ = _shares(docs, key, text, source, weights, most, block, seed)
+    return (entries.join(shares.select("entry", "source_size", "target", "taken"), "entry")
+            .select(F.col("entry.id").alias(key), F.col("entry.source").alias(source), "entry.size", "source_size", "target", "taken"))
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                    weights: Sequence[float] = (1,), most: int = 3, seed: int = 7) -> DataFrame:
+                    weights: Sequence[float] = (1,), most: int = 3, block: int = BLOCK, seed: int = 7) -> DataFrame:
     """``docs`` with the column ``taken`` of ``mix_sources`` added."""
-    shares = (_shares(docs, key, text, source, weights, most, seed)[0]
-              .select(F.struct("id", "source", "size").alias("_entry"), F.col("taken").alias("_taken")))
+    shares = (_shares(docs, key, text, source, weights, most, block, seed)[1]
+              .select(F.col("entry").alias("_entry"), F.col("taken").alias("_taken")))
     # The entry is a column of its own, so that words are counted once and not whenever the join compares rows.
     return (docs.withColumn("_entry", _entry(docs[key], docs[text], docs[source])).join(shares, "_entry")
             .select(*[c for c in docs.columns if c != "taken"], F.col("_taken").alias("taken")))
@@ -137,22 +149,20 @@ def _first_words(text: Column, number: Column) -> Column:
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-                  weights: Sequence[float] = (1,), most: int = 3, slots: int = 1 << 18, seed: int = 7) -> DataFrame:
+                  weights: Sequence[float] = (1,), most: int = 3, block: int = BLOCK, seed: int = 7) -> DataFrame:
     """The mix itself: a row of ``docs`` for each time that a document is played, none for those left out.
 
-    Adds ``taken``, the words played, and ``slot``, where the row stands in the
-    mix: rows in this order hold the sources in proportion. A document that its
-    source's target cuts is played up to there. ``slots`` sets how fine the order is.
+    Adds ``taken``, the words played, and ``slot``, the slot of the block in which
+    the document begins: rows in this order hold the sources in proportion. Texts
+    stay whole across blocks; one that its source's target cuts is played up to there.
     """
-    shares, targets = _shares(docs, key, text, source, weights, most, seed)
-    order = saved(schedule(targets, slots))
-    turns = small_side(order.groupBy("no").agg(F.count(F.lit(1)).alias("turns")))
+    _, shares, order = _shares(docs, key, text, source, weights, most, block, seed)
     place = F.col("pass") * F.col("source_size") + F.col("start")
-    plays = (shares.where("taken > 0").join(turns, "no")
+    plays = (shares.where("taken > 0")
              .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size")))))
-             .withColumn("turn", F.least(F.floor(place / F.col("target") * F.col("turns")), F.col("turns") - 1))
+             .withColumn("turn", F.floor(F.least(place, F.col("given") - 1) / F.col("block")))
              .join(order, ["no", "turn"])
-             .select(F.struct("id", "source", "size").alias("_entry"), "slot",
+             .select(F.col("entry").alias("_entry"), "slot",
                      F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size")).alias("_taken")))
     played = F.when(F.col("_taken") < F.col("_entry.size"), _first_words(F.col(text), F.col("_taken"))).otherwise(F.col(text))
     return (docs.withColumn("_entry", _entry(docs[key], docs[text], docs[source])).join(plays, "_entry")

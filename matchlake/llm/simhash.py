@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
 from matchlake.llm.spread import saved
-from matchlake.llm.words import folded
+from matchlake.llm.words import document_key, folded, without_documents
 
 BITS = 64
 _STEP = 1 << 16  # shingles whose bits are counted at a time
@@ -73,6 +73,18 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
             .select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct())
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """Every document's ``document`` key, ``id``, ``print`` and ``component_id``."""
+    prints = saved(docs.select(document_key(F.col(key), F.col(text)).alias("document"), F.col(key).alias("id"),
+                               fingerprint(F.col(text), shingle).alias("print")))
+    groups = prints.groupBy("print").agg(F.min("id").alias("first"))
+    linked = connected_components(close_pairs(groups.select("print"), distance))
+    rooted = (groups.join(linked, groups["print"] == linked["node"], "left")
+              .select("print", "first", F.coalesce("root", "print").alias("root")))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(smallest, "root").select("print", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
                     distance: int = 3) -> DataFrame:
     """One row for each document: its id, ``fingerprint`` (bigint) and ``component_id``.
@@ -83,14 +95,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     fingerprint 0 and are linked like any other. Null ids never name a group,
     unless it has no other ids. An empty table gives an empty result.
     """
-    prints = saved(docs.select(F.col(key).alias("id"), fingerprint(F.col(text), shingle).alias("print")))
-    groups = prints.groupBy("print").agg(F.min("id").alias("first"))
-    linked = connected_components(close_pairs(groups.select("print"), distance))
-    rooted = (groups.join(linked, groups["print"] == linked["node"], "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("print", "component_id")
-    return (prints.join(named, "print")
+    return (_grouped(docs, key, text, shingle, distance)
             .select(F.col("id").alias(key), F.col("print").alias("fingerprint"), "component_id"))
 
 
@@ -98,8 +103,9 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       distance: int = 3) -> DataFrame:
     """The documents without near-duplicates of others: the smallest id of each group stays.
 
-    All columns are kept. Rows with the id that stays all stay, and so do rows without an id.
+    All columns are kept. A row that repeats an id with another text is judged by
+    its own text's group. Rows equal in id and text stay or go together, and
+    rows without an id stay.
     """
-    found = near_duplicates(docs, key, text, shingle, distance)
-    gone = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    found = _grouped(docs, key, text, shingle, distance)
+    return without_documents(docs, found.where("id <> component_id").select("document").distinct(), key, text)

@@ -69,6 +69,9 @@ def test_near_duplicate_groups(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, c in groups.items() if i == c} | {None}
     assert near_duplicates(docs.limit(0)).count() == 0
+    other = words(np.random.default_rng(8), 3000)
+    repeated = one_of_each_group(table(spark, [(3, text), (5, text), (5, other)]), shingle=3, distance=2)
+    assert {(r.doc_id, r.text) for r in repeated.collect()} == {(3, text), (5, other)}
 
 
 def test_repeated_lines_keep_their_first_place(spark):

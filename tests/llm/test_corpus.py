@@ -44,6 +44,14 @@ def test_mixture_meets_targets(spark):
     want = shares(size, (5, 2, 1), 3)
     for s in size:
         assert abs(target[s] - want[s]) < 1e-6 * want[s] and abs(taken[s] - want[s]) < 0.01 * want[s]
+    for s in size:
+        given = round(target[s])
+        assert taken[s] == given or s == "b"  # two equal rows share what is taken of them
+        whole, parts = given // size[s] if size[s] else 0, 0
+        for r in (r for r in got if r.source == s and r.size):
+            assert whole * r.size <= r.taken <= (whole + 1) * r.size
+            parts += r.taken % r.size > 0
+        assert parts <= 2  # only the document that the target cuts
     key = lambda r: str(tuple(r))
     assert sorted(map(key, mix_sources(docs.repartition(5), weights=(5, 2, 1), most=3).collect())) == sorted(map(key, got))
     mixed = mixed_documents(docs, weights=(5, 2, 1), most=3)
@@ -80,7 +88,7 @@ def test_mix_plays_documents_as_often_as_their_source_needs(spark):
     rows = [(i, " ".join(f"w{i}.{k}" for k in range(i % 7 + 20)), "abc"[i % 3]) for i in range(10, 610)]
     docs = spark.createDataFrame(rows + [(1000, "  few\n words", "tiny")] + ODD[:4], "doc_id long, text string, source string")
     taken = {r.doc_id: r.taken for r in mix_sources(docs, weights=(9, 2, 1), most=3).collect()}
-    got = mix_documents(docs, weights=(9, 2, 1), most=3).collect()
+    got = mix_documents(docs, weights=(9, 2, 1), most=3, block=16).collect()
     texts, words = {r.doc_id: r.text for r in docs.collect()}, defaultdict(int)
     for r in got:
         words[r.doc_id] += len(r.text.split())
