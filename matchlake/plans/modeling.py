@@ -218,6 +218,13 @@ def train_interactions(spark: SparkSession, root: str, factor_size: int = 4,
                                    .fit(fs.train), fs)
 
 
+def train_neural_network(spark: SparkSession, root: str, hidden: tuple[int, ...] = (8,), seed: int = 7) -> DataFrame:
+    """Neural network on scaled features; validation predictions."""
+    fs = feature_set(spark, root)
+    found = models.network_predictions(fs.train, fs.validation, "scaled", hidden, seed=seed)
+    return found.select("idfixture", "idteam", models.PREDICTION)
+
+
 def tune_candidates(spark: SparkSession, root: str, trials: int = 10, seed: int = 7) -> DataFrame:
     """The trials table of a seeded search; written beside the model artifacts."""
     art = _artifacts(spark, root)

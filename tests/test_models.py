@@ -51,6 +51,14 @@ def test_trees_beat_the_mean_and_repeat(spark, lake_small):
     assert a.exceptAll(b).count() == 0
 
 
+def test_network_beats_the_mean_and_repeats(spark, lake_small):
+    a, b = (modeling.train_neural_network(spark, lake_small) for _ in range(2))
+    mse, base = _mse_vs_mean(spark, lake_small, a)
+    assert mse <= 0.9 * base
+    both = a.join(b.withColumnRenamed("xgoals", "again"), ["idfixture", "idteam"])
+    assert both.agg(F.max(F.abs(F.col("xgoals") - F.col("again")))).first()[0] < 1e-6
+
+
 def test_saved_model_reloads_and_scores_alike(spark, lake_small):
     path = modeling.saved_model_path(spark, lake_small)
     in_memory = modeling._artifacts(spark, lake_small)["in_memory_model"]
