@@ -3,10 +3,9 @@
 Jobs never delete what an earlier run wrote. A rerun that must replace a
 table writes a new ``version=<id>`` folder; readers pick the greatest id.
 Version ids sort by write time (UTC, microseconds) with a random suffix.
-Tables merged piecewise (stream state) keep versions per hash bucket:
-``bucket=<b>/version=<id>``. Each write is recorded in a small table of
-versions once its data is complete; readers find the newest ones there, so a
-version without rows counts and an unfinished one doesn't.
+Each write is recorded in a small table of versions once its data is complete;
+readers find the newest one there, so a version without rows counts and an
+unfinished one doesn't.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-
+from pyspark.sql.types import StructType
 
 #: Folder of the recorded versions; Spark leaves it out when it reads the table.
 MANIFEST = "_versions"
@@ -34,44 +32,28 @@ def is_missing(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-def _record(spark: SparkSession, table: str, version: str, groups: list[int | None]) -> None:
-    """Make a written version visible, for the whole table or for some of its groups."""
-    (spark.createDataFrame([(g, version) for g in groups], "part int, version string")
-     .coalesce(1).write.mode("append").parquet(f"{table}/{MANIFEST}"))
-
-
-def _recorded(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of the table or of each of its groups (None before the first write)."""
-    try:
-        entries = spark.read.schema("part int, version string").parquet(f"{table}/{MANIFEST}")
-    except Exception as err:
-        if is_missing(err):
-            return None
-        raise
-    return entries.groupBy("part").agg(F.max("version").alias("version"))
-
-
-def write_version(df: DataFrame, table: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet",
-                  group: tuple[str, int] | None = None, **options) -> str:
-    """Write ``df`` as a new version of ``table``, or of one of its groups; return the version's folder.
+def write_version(df: DataFrame, table: str, fmt: str = "parquet", **options) -> str:
+    """Write ``df`` as a new version of ``table`` and return its folder.
 
     Readers see the version once it is complete, since only then is it recorded.
     """
     version = new_version()
-    path = f"{table}/{group[0]}={group[1]}/version={version}" if group else f"{table}/version={version}"
-    writer = df.write.options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(path)
-    _record(df.sparkSession, table, version, [group[1] if group else None])
+    path = f"{table}/version={version}"
+    df.write.options(**options).format(fmt).save(path)
+    (df.sparkSession.createDataFrame([(version,)], "version string")
+     .coalesce(1).write.mode("append").parquet(f"{table}/{MANIFEST}"))
     return path
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
     """The folder of the newest version of ``table``, or None before the first write."""
-    newest = _recorded(spark, table)
-    row = newest.first() if newest is not None else None
-    return f"{table}/version={row['version']}" if row else None
+    try:
+        newest = spark.read.schema("version string").parquet(f"{table}/{MANIFEST}").agg(F.max("version")).first()[0]
+    except Exception as err:
+        if is_missing(err):
+            return None
+        raise
+    return f"{table}/version={newest}" if newest else None
 
 
 def read_latest(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
@@ -81,31 +63,3 @@ def read_latest(spark: SparkSession, table: str, schema: StructType | None = Non
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
-
-
-def _bucket_schema(schema: StructType, group: str) -> StructType:
-    fields = [f for f in schema.fields if f.name not in (group, "version")]
-    return StructType([*fields, StructField(group, IntegerType()),
-                       StructField("version", StringType())])
-
-
-def read_latest_buckets(spark: SparkSession, table: str, schema: StructType,
-                        group: str = "bucket") -> DataFrame:
-    """Rows of the newest version of every bucket (empty before the first write)."""
-    full = _bucket_schema(schema, group)
-    newest = _recorded(spark, table)
-    if newest is None:
-        return spark.createDataFrame([], full).drop("version")
-    rows = spark.read.schema(full).parquet(table)
-    return rows.join(newest.withColumnRenamed("part", group), [group, "version"], "left_semi").drop("version")
-
-
-def write_buckets(df: DataFrame, table: str, touched: list[int]) -> None:
-    """Write new versions of the ``touched`` buckets; ``df`` holds their full new content.
-
-    A touched bucket without rows gets a version without files, which hides its older rows.
-    """
-    version = new_version()
-    df.withColumn("version", F.lit(version)).write.mode("append") \
-        .partitionBy("bucket", "version").parquet(table)
-    _record(df.sparkSession, table, version, touched)

@@ -1,24 +1,19 @@
-"""Streaming statistics, current-state upserts, scoring and incremental ingestion."""
+"""Streaming statistics, scoring and incremental ingestion."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.functions import first_per_key
 from matchlake.operators import fixtures as fx
 from matchlake.operators import statistics as st
 from matchlake.schemas import TEAM_MATCH, landed_schema
-from matchlake.session import checkpoint_root
-from matchlake.sources import versions
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_on_disk(spark: SparkSession) -> None:
+def state_on_disk(spark: SparkSession) -> None:
     # Join and de-duplication state grows with the fixtures seen; keep it in
     # RocksDB (spills to local disk, checkpointed) unless a provider is set.
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -29,7 +24,6 @@ def _state_on_disk(spark: SparkSession) -> None:
 
 def read_landed(spark: SparkSession, name: str, folder: str, max_files: int | None = None) -> DataFrame:
     """A file stream of landed documents of one table, with its fixed schema."""
-    checkpoint_root(spark)  # merges materialise micro-batches there
     reader = spark.readStream.schema(landed_schema(name)).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -42,7 +36,8 @@ def land_documents(df: DataFrame, folder: str) -> None:
         .partitionBy("landing_date").parquet(folder)
 
 
-def _run(query) -> None:
+def finish(query) -> None:
+    """Wait for a query's end and raise what it failed with."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -58,7 +53,7 @@ def run_statistics_stream(spark: SparkSession, fixtures_dir: str, statistics_dir
     both sides are de-duplicated in state, and the file sink commits each
     micro-batch exactly once. Rejected documents go to a rejects table.
     """
-    _state_on_disk(spark)
+    state_on_disk(spark)
     fixtures = read_landed(spark, "fixture_responses", fixtures_dir)
     finished = (fixtures.where(fx.good_document(F.col("errors")))
                 .select(F.explode("response").alias("r"))
@@ -75,64 +70,8 @@ def run_statistics_stream(spark: SparkSession, fixtures_dir: str, statistics_dir
     q2 = (rejects.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/rejects")
           .trigger(availableNow=True).start(f"{out}/statistics_rejects"))
-    _run(q1)
-    _run(q2)
-
-
-def _bucketed_merge(table: str, keys: list[str], pick: Callable[[DataFrame], DataFrame],
-                    buckets: int) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch merge into a Parquet table hash-partitioned on ``keys``.
-
-    Only the buckets a micro-batch touches are read, merged with ``pick``
-    and written as their new versions, so a batch costs its own size plus
-    the touched buckets, not the whole table, and nothing is deleted.
-    Replaying a batch gives the same table, so the at-least-once delivery of
-    foreachBatch is harmless.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-        incoming = incoming.checkpoint(eager=True)
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        current = versions.read_latest_buckets(spark, table, incoming.schema) \
-            .where(F.col("bucket").isin(touched))
-        merged = pick(current.unionByName(incoming))
-        versions.write_buckets(merged, table, touched)
-    return merge
-
-
-def _pick_current(rows: DataFrame) -> DataFrame:
-    order = [*fx.snapshot_order(), F.col("pos").asc()]
-    return first_per_key(rows, ["idfixture"], order)
-
-
-def run_current_fixtures_stream(spark: SparkSession, fixtures_dir: str, backfill_dir: str,
-                                table: str, checkpoint: str, buckets: int = 64) -> None:
-    """Keep a current-state fixtures table as documents of either layout arrive.
-
-    The winner per fixture depends only on run day, landing time and the tie
-    rules, never on arrival order, so a late copy of an older run never
-    overwrites a result.
-    """
-    weekly = fx.weekly_items(read_landed(spark, "fixture_responses", fixtures_dir))
-    older = fx.backfill_items(read_landed(spark, "backfill_fixtures", backfill_dir))
-    cols = [*fx.SNAPSHOT_COLUMNS, "pos"]
-    cands = (weekly.select(*cols).unionByName(older.select(*cols))
-             .where(F.col("idfixture").isNotNull()))
-    q = (cands.writeStream.foreachBatch(_bucketed_merge(table, ["idfixture"], _pick_current, buckets))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
-
-
-def read_current_fixtures(spark: SparkSession, table: str) -> DataFrame:
-    """The streamed current-state table in the columns of ``current_fixtures``."""
-    return versions.read_latest_buckets(spark, table, _candidate_schema(spark)) \
-        .select(*fx.SNAPSHOT_COLUMNS)
-
-
-def _candidate_schema(spark: SparkSession):
-    empty = fx.weekly_items(spark.createDataFrame([], landed_schema("fixture_responses")))
-    return empty.select(*fx.SNAPSHOT_COLUMNS, "pos").schema
+    finish(q1)
+    finish(q2)
 
 
 def run_scoring_stream(spark: SparkSession, team_match_dir: str, model_path: str, out: str,
@@ -147,7 +86,7 @@ def run_scoring_stream(spark: SparkSession, team_match_dir: str, model_path: str
     scored = model.transform(rows).select("idfixture", "idteam", "xgoals")
     q = (scored.writeStream.format("csv").option("header", False).outputMode("append")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out))
-    _run(q)
+    finish(q)
 
 
 def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
@@ -159,7 +98,7 @@ def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, chec
     file sink commits every batch once, also after a stop midway. Failed calls
     go to a rejects table in the same way. ``max_files`` bounds a batch.
     """
-    _state_on_disk(spark)
+    state_on_disk(spark)
     weekly = fx.weekly_lists(read_landed(spark, "fixture_responses", landing_dir, max_files))
     rows = fx.listed_items(weekly.dropDuplicates(["file_key", "landed_ts"])).select(*fx.INGEST_COLUMNS)
     rejects = fx.fixture_rejects(read_landed(spark, "fixture_responses", landing_dir))
@@ -167,4 +106,4 @@ def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, chec
                .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start(f"{out}/{name}")
                for name, frame in (("fixtures", rows), ("fixture_rejects", rejects))]
     for query in queries:
-        _run(query)
+        finish(query)

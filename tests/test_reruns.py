@@ -14,7 +14,7 @@ from matchlake.operators import fixtures as fx
 from matchlake.plans import jobs, modeling, serving
 from matchlake.sources import jdbc, versions
 from matchlake.sources.lake import Lake
-from matchlake.streaming.jobs import read_current_fixtures, run_current_fixtures_stream
+from matchlake.streaming.state import read_current_fixtures, run_current_fixtures_stream
 from tests.documents import fixture_item, fixtures_doc, fixtures_frame, lake_schema
 
 
@@ -22,18 +22,6 @@ def _fresh() -> str:
     return tempfile.mkdtemp(prefix="matchlake-")
 
 
-def test_emptied_buckets_stay_empty(spark):
-    table, schema = f"{_fresh()}/t", "k int, bucket int"
-    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], schema)
-    assert versions.read_latest_buckets(spark, table, rows.schema).count() == 0
-    versions.write_buckets(rows, table, [0, 1])
-    versions.write_buckets(rows.limit(0), table, [1])
-    assert [tuple(r) for r in versions.read_latest_buckets(spark, table, rows.schema)
-            .select("k", "bucket").collect()] == [(1, 0)]
-    versions.write_buckets(spark.createDataFrame([(4, 1)], schema), table, [1])
-    assert versions.read_latest_buckets(spark, table, rows.schema).count() == 2
-
-
 def test_latest_version_may_be_empty(spark):
     table, rows = f"{_fresh()}/t", spark.range(3)
     assert versions.read_latest(spark, table) is None
@@ -55,8 +43,8 @@ def test_first_listing_of_a_fixture_counts_in_batch_and_stream(spark):
     out = _fresh()
     weekly.write.parquet(f"{out}/weekly")
     older.write.parquet(f"{out}/older")
-    run_current_fixtures_stream(spark, f"{out}/weekly", f"{out}/older", f"{out}/table", f"{out}/checkpoint", buckets=4)
-    assert [r.status for r in read_current_fixtures(spark, f"{out}/table").collect()] == ["Not Started"]
+    run_current_fixtures_stream(spark, f"{out}/weekly", f"{out}/older", f"{out}/checkpoint")
+    assert [r.status for r in read_current_fixtures(spark, f"{out}/checkpoint").collect()] == ["Not Started"]
 
 
 def test_rejects_are_written_once(spark, lake_odd):
