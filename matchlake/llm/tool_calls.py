@@ -79,7 +79,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``position`` (from 0), ``turn``, ``problems`` (array of
     text, empty if all is well) and ``message``, JSON without spaces and with
-    sorted names. Every row of ``messages`` is returned, repeated ones too;
+    sorted names; arguments that are no JSON stay as text. Every row of ``messages`` is returned, repeated ones too;
     where ids repeat, the first call counts. Null turns come first, and messages without a
     conversation form one.
     """
@@ -109,7 +109,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                 F.when(is_call & F.col("key").isNotNull() & F.col("result_at").isNull(), "no result"),
                 F.when(is_call & F.col("looped"), "circular use of results"),
                 F.when(is_result & F.col("first").isNull(), "result without call"))))
-    message = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), "call_id", F.col("text").alias("content"),
+    given = F.coalesce(F.try_parse_json("arguments"), F.col("arguments").cast("variant"))
+    message = F.to_json(F.struct(given.alias("arguments"), "call_id", F.col("text").alias("content"),
                                  "role", F.col("tool").alias("tool")))
     ready = F.when(is_result, F.greatest("at", "done")).otherwise(F.greatest("at", "anchor"))
     sought = _sought("key", F.xxhash64("conv_id", "turn", "text"))

@@ -165,6 +165,7 @@ def test_tool_calls_are_ordered_and_checked(spark):
     random.Random(3).shuffle(chain)
     got = link_tool_calls(spark.createDataFrame(rows + chain, CALL), spark.createDataFrame(TOOLS, "tool string, argument string, type string, required boolean")).collect()
     assert len(got) == len(rows) + len(chain)
+    assert [json.loads(r.message)["arguments"] for r in got if '"f"' in r.message] == ["no json"]
     place, problems = {}, {}
     for r in got:
         m = json.loads(r.message)
