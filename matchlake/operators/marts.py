@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from matchlake.functions import starts_with_finished
+from matchlake.functions import only_fields, starts_with_finished
+from matchlake.operators.fixtures import good_document
 from matchlake.operators.predictions import with_both_sides
 from matchlake.operators.statistics import COUNT_METRICS, METRIC_COLUMNS
 
@@ -191,6 +192,31 @@ def team_dimension(team_codes: DataFrame) -> DataFrame:
                     F.col("teamcode").alias("code"), F.col("teamname").alias("name")))
 
 
+def playing_teams(fixture_responses: DataFrame, backfill_fixtures: DataFrame) -> DataFrame:
+    """(``idteam``, ``name``) of every team listed in a good document: its name in the latest one that gives any.
+
+    Of several names landed at the same time, the smallest counts.
+    """
+    def sides(docs: DataFrame, listed: str, fields: list[str]) -> DataFrame:
+        items = docs.select("landed_ts", F.explode(only_fields(listed, fields)).alias("r"))
+        teams = F.array(*[F.struct(F.col(f"r._{i}").alias("idteam"), F.col(f"r._{i + 1}").alias("name")) for i in (0, 2)])
+        return items.select("landed_ts", F.inline(teams))
+
+    weekly = sides(fixture_responses.where(good_document(F.col("errors"))), "response",
+                   ["teams.home.id", "teams.home.name", "teams.away.id", "teams.away.name"])
+    older = sides(backfill_fixtures, "api.fixtures",
+                  ["homeTeam.team_id", "homeTeam.team_name", "awayTeam.team_id", "awayTeam.team_name"])
+    return (weekly.unionByName(older).groupBy("idteam", "landed_ts").agg(F.min("name").alias("name"))
+            .groupBy("idteam").agg(F.max_by("name", F.when(F.col("name").isNotNull(), F.col("landed_ts"))).alias("name")))
+
+
+def missing_teams(playing: DataFrame, served: DataFrame) -> DataFrame:
+    """Teams that play but aren't in the ``served`` teams table, in its columns; names may be too long for it."""
+    return (playing.where(F.col("idteam").isNotNull() & _in_int_range(F.col("idteam")))
+            .select(F.col("idteam").cast("int").alias("idteam"), F.lit(None).cast("string").alias("code"), "name")
+            .join(served.select("idteam"), "idteam", "left_anti"))
+
+
 def new_rows(later: DataFrame, served: DataFrame, key: str = "idfixture") -> DataFrame:
     """Rows of a later run whose key the served table lacks; loading them twice adds nothing."""
     return later.join(served.select(key), key, "left_anti")

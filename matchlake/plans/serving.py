@@ -11,9 +11,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators import marts
-from matchlake.plans.shared import LakeViews, with_lake_views
+from matchlake.plans.shared import LakeViews, sql_good, with_lake_views
 from matchlake.session import work_dir
 from matchlake.sources import files, jdbc, versions
 from matchlake.sources.lake import Lake
@@ -78,6 +79,26 @@ def run_team_dimension(spark: SparkSession, root: str, out: str, jdbc_url: str |
     return appended
 
 
+def run_complete_teams(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Load the seed's teams and all others that play; a rerun adds none.
+
+    Names too long for the served column are written as violations and served as null.
+    """
+    lake = Lake(spark, root)
+    seeded = marts.team_dimension(lake.team_codes)
+    added = marts.missing_teams(marts.playing_teams(lake.fixture_responses, lake.backfill_fixtures), seeded)
+    fits = F.char_length("name") <= marts.TEAM_WIDTHS["name"]
+    versions.write_version(added.where(~fits).select("idteam", F.lit("name_width").alias("rule"), "name"), f"{out}/name_violations")
+    teams = seeded.unionByName(added.withColumn("name", F.when(fits, F.col("name"))))
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return files.append_new_rows(teams, f"{out}/teams", ["idteam"], f"{out}/staging/teams-{run}")
+
+
+def complete_team_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every team that is seeded or plays, loaded into a fresh folder."""
+    return run_complete_teams(spark, root, work_dir(spark, "complete_teams"))
+
+
 def load_match_facts(spark: SparkSession, root: str) -> DataFrame:
     """Run the serving job over a lake into a fresh folder; return the rows it loaded."""
     return run_match_facts(spark, root, work_dir(spark, "match_facts"))
@@ -170,6 +191,21 @@ SERVE_TEAM_DIMENSION_SQL = """
   WHERE k = 1 AND idteam BETWEEN -2147483648 AND 2147483647
     AND coalesce(length(teamcode) <= 4, true) AND coalesce(length(teamname) <= 45, true)"""
 
+COMPLETE_TEAM_DIMENSION_SQL = f"""
+  WITH seeded AS ({SERVE_TEAM_DIMENSION_SQL}),
+  items AS (
+    SELECT landed_ts, unnest([r.teams.home.id, r.teams.away.id]) AS id, unnest([r.teams.home.name, r.teams.away.name]) AS name
+    FROM (SELECT landed_ts, unnest(response) AS r FROM fixture_responses WHERE {sql_good('errors')})
+    UNION ALL
+    SELECT landed_ts, unnest([r.homeTeam.team_id, r.awayTeam.team_id]), unnest([r.homeTeam.team_name, r.awayTeam.team_name])
+    FROM (SELECT landed_ts, unnest(api.fixtures) AS r FROM backfill_fixtures)),
+  named AS (
+    SELECT id, name, row_number() OVER (PARTITION BY id ORDER BY name IS NULL, landed_ts DESC, name) AS rn FROM items)
+  SELECT * FROM seeded
+  UNION ALL
+  SELECT CAST(id AS INTEGER), NULL, CASE WHEN length(name) <= 45 THEN name END FROM named
+  WHERE rn = 1 AND id BETWEEN -2147483648 AND 2147483647 AND id NOT IN (SELECT idteam FROM seeded)"""
+
 TEAM_SEED_VIOLATIONS_SQL = """
   WITH seed AS (SELECT DISTINCT idteam, teamcode, teamname FROM team_codes),
   n AS (SELECT idteam, count(*) AS k FROM seed GROUP BY 1),

@@ -82,3 +82,11 @@ def test_load_new_rows_appends_only_unserved_keys(spark, lake_small):
     earlier_keys = later.join(new.select("idfixture"), "idfixture", "left_anti")
     assert new.count() + earlier_keys.count() == later.count()
     assert new.select("idfixture").distinct().count() == new.count()
+
+
+def test_all_playing_teams_are_loaded_once(spark, lake_odd):
+    out = _fresh("teams")
+    first = serving.run_complete_teams(spark, lake_odd, out)
+    assert first.count() == first.select("idteam").distinct().count() > serving.serve_team_dimension(spark, lake_odd).count()
+    assert first.where("length(name) > 45").count() == 0
+    assert serving.run_complete_teams(spark, lake_odd, out).count() == 0
