@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators import predictions, standings
+from matchlake.operators import predictions, standings, strengths
 from matchlake.plans.shared import LakeViews, with_lake_views
 
 
@@ -55,6 +55,11 @@ def team_form_by_competition(spark: SparkSession, root: str) -> DataFrame:
                                within=("idleague", "season"))
 
 
+def team_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """Attack and defence of every team per competition and season, adjusted for its opponents."""
+    return strengths.team_strengths(LakeViews(spark, root).results)
+
+
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Record of every pair of teams that met."""
     return standings.head_to_head(LakeViews(spark, root).results)

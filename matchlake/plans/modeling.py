@@ -236,6 +236,11 @@ def tune_candidates(spark: SparkSession, root: str, trials: int = 10, seed: int
     return spark.read.parquet(art[key])
 
 
+def tune_by_halving(spark: SparkSession, root: str, trials: int = 27, seed: int = 7) -> DataFrame:
+    """Rounds and survivors of a search that gives more training rows to fewer and fewer candidates."""
+    return models.tune_by_halving(spark, feature_set(spark, root), work_dir(spark, "halving"), trials, seed=seed)
+
+
 def trial_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """The twenty best trials of the search."""
     return models.leaderboard(tune_candidates(spark, root))

@@ -11,7 +11,7 @@ from matchlake.operators import fixtures as fx
 from matchlake.operators import marts, predictions, standings
 from matchlake.operators import statistics as st
 from matchlake.schemas import SNAPSHOTS
-from matchlake.sources import versions
+from matchlake.sources import files, versions
 from matchlake.sources.lake import Lake
 
 
@@ -24,12 +24,14 @@ class LakeViews:
 
     ``root`` holds either the landed documents or the tables that the
     ingestion jobs stored from them (their output folder). The second saves
-    parsing every document again for each report.
+    parsing every document again for each report. ``rescored`` is the folder of
+    scoring lines that later rescoring runs landed, by default one in ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, landed_before: datetime | None = None):
+    def __init__(self, spark: SparkSession, root: str, landed_before: datetime | None = None, rescored: str | None = None):
         self.lake = Lake(spark, root, landed_before)
         self.spark = self.lake.spark
+        self.rescored = rescored or f"{self.lake.root}/rescored_lines"
 
     @cached_property
     def older_results(self) -> DataFrame:
@@ -75,11 +77,16 @@ class LakeViews:
 
     @cached_property
     def parsed_predictions(self) -> DataFrame:
-        if not self.lake.is_stored:
-            return predictions.parse_prediction_lines(self.lake.xg_lines)
-        landed = self.lake.stored("predictions")
-        scored = versions.read_latest(self.spark, f"{self.lake.root}/scored_lines")
-        return landed if scored is None else landed.unionByName(predictions.parse_prediction_lines(scored))
+        further = [files.read_if_there(self.spark, self.rescored)]
+        if self.lake.is_stored:
+            landed = self.lake.stored("predictions")
+            further.append(versions.read_latest(self.spark, f"{self.lake.root}/scored_lines"))
+        else:
+            landed = predictions.parse_prediction_lines(self.lake.xg_lines)
+        for lines in further:
+            if lines is not None:
+                landed = landed.unionByName(predictions.parse_prediction_lines(lines))
+        return landed
 
     @cached_property
     def chosen_predictions(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -78,6 +79,16 @@ def read_prediction_files(spark: SparkSession, path: str) -> DataFrame:
     return typed.where(F.col("idfixture").isNotNull() & F.col("idteam").isNotNull())
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def append_new_rows(df: DataFrame, table_path: str, keys: list[str], staging_path: str) -> DataFrame:
     """Append to a Parquet table only the rows whose keys it lacks; return those rows.
 
