@@ -189,3 +189,39 @@ def test_pipeline_stages(spark, lake_small):
         docs = stage(spark, docs, lake_small).checkpoint()
         assert docs.columns[:5] == columns and 0 < docs.count() <= before + len(ODD)
     assert docs.where("taken > 0").count() > 0.3 * before
+
+
+FURTHER = {
+    "BSD-3-Clause": BSD + "\n3. Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or\n"
+    "   promote products derived from this software without specific prior written permission.",
+    "LGPL-2.1-or-later": GPL.format(";", "2.1").replace("program", "library", 1).replace("General", "Lesser General"),
+    "LGPL-3.0-or-later": GPL.format(";", "3").replace("program", "library", 1).replace("General", "Lesser General"),
+    "LGPL-2.0-or-later": GPL.format(";", "2").replace("program", "library", 1).replace("General", "Library General"),
+    "AGPL-3.0-or-later": GPL.format(":", "3").replace("General", "Affero General"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy was not given, look here.",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not.",
+    "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0.",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+           "provided that the above\ncopyright notice and this permission notice appear in all copies.",
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it "
+            "and redistribute it\nfreely, subject to the following restrictions:",
+    "WTFPL": "Everyone is permitted to copy and distribute verbatim or modified copies of this license document, and changing it is "
+             "allowed as long as the name is changed.",
+    "OFL-1.1": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "CDDL-1.0": "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    "CC-BY-NC-ND-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "LicenseRef-None": "// SPDX-License-Identifier: LicenseRef-None",
+}
+
+
+def test_further_licences_names_and_tags(spark):
+    rows = [(name, text) for name, text in FURTHER.items()]
+    rows += [("two", "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nimport os"), ("none", "SPDX-License-Identifier:")]
+    got = {r.doc_id: r.licenses for r in scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert got == {name: [name] for name in FURTHER} | {"two": ["MIT", "Apache-2.0"], "none": []}
+    assert len({name for name, _ in RULES}) > 30
