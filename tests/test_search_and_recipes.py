@@ -6,11 +6,14 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+from pyspark.ml import PipelineModel
 
 from matchlake.operators import features, models
 from matchlake.operators import fixtures as fx
+from matchlake.operators.predictions import split_train_validation
 from matchlake.plans import jobs, modeling
 from matchlake.plans.shared import LakeViews
+from matchlake.session import work_dir
 from matchlake.sources import versions
 from matchlake.sources.lake import Lake
 
@@ -55,3 +58,25 @@ def test_backfill_lands_fixtures_statistics_and_teams(spark, lake_odd):
     assert versions.read_latest(spark, f"{out}/teamcodes").count() == lake.team_codes.count()
     finished = landed.where("status = 'Match Finished'").select("idfixture", "idhometeam", "idawayteam")
     assert rows.count() > 0 and rows.join(finished, finished.columns, "left_anti").count() == 0
+
+
+def test_search_by_halving_lets_the_best_go_on(spark):
+    rng = np.random.default_rng(2)
+    shots = rng.poisson(5, 1200)  # goals made up to follow shots on goal
+    rows = spark.createDataFrame([(i // 2, i % 2, float(rng.poisson(s / 4)), int(s), int(s) // 2, int(s) * 2, "50%")
+                                  for i, s in enumerate(shots)],
+                                 "idfixture long, idteam long, goals double, shotsongoal int, shotsinsidebox int, totalshots int, "
+                                 "ballpossession string")
+    found = models.featurise(split_train_validation(rows).checkpoint())
+    out = work_dir(spark, "halving")
+    steps = {"linear": 20, "trees": 2, "interactions": 5}
+    trials = models.tune_by_halving(spark, found, out, trials=6, rounds=2, most_steps=steps).collect()
+    assert Counter(r["round"] for r in trials) == {1: 6, 2: 2}
+    first = sorted((r for r in trials if r["round"] == 1), key=lambda r: (r.objective, r.trial_id))
+    last = sorted((r for r in trials if r["round"] == 2), key=lambda r: (r.objective, r.trial_id))
+    assert [r.survives for r in first] == [True] * 2 + [False] * 4 and [r.survives for r in last] == [True, False]
+    assert {r.trial_id for r in last} == {r.trial_id for r in first[:2]}
+    assert first[0].train_rows < last[0].train_rows == found.train.count() and first[0].train_rows % 2 == 0
+    validation = split_train_validation(rows).where("split = 'validation'")
+    scored = PipelineModel.load(f"{out}/model").transform(validation)
+    assert np.isclose(models.mse(scored), last[0].objective, rtol=1e-9)
