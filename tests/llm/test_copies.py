@@ -57,6 +57,12 @@ def test_close_pairs_finds_all(spark):
         assert {(r.a, r.b) for r in close_pairs(frame, distance).collect()} == want
 
 
+def test_close_pairs_never_broadcasts_its_keys(spark):
+    """A short table by its size estimate has 64 keys a row."""
+    pairs = close_pairs(spark.range(100).withColumnRenamed("id", "print"), 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups(spark):
     text = words(np.random.default_rng(3), 3000)
     docs = table(spark, [(9, text), (7, text), (8, text + " end"), (20, words(np.random.default_rng(4), 3000)), *ODD])
