@@ -38,6 +38,16 @@ def test_export_csv_equals_team_match(spark, lake_odd):
     assert LakeViews(spark, lake_odd).team_match.exceptAll(back).count() == 0
 
 
+def test_landed_json_lines_take_a_fraction_of_their_text(spark):
+    docs = spark.range(2000).selectExpr("id", "repeat('field', 20) AS text", "'a' AS folder")
+    path = _fresh("json")
+    files.land_json_lines(docs, path, "folder")
+    size = sum(os.path.getsize(os.path.join(at, f)) for at, _, names in os.walk(path) for f in names)
+    back = files.read_json_lines(spark, path, docs.drop("folder").schema)
+    assert sorted(back.select("id", "text", "folder").collect()) == sorted(docs.collect())
+    assert size < docs.selectExpr("sum(length(text))").first()[0] / 4
+
+
 def test_raw_json_round_trip_is_exact(spark, lake_odd):
     back = jobs.raw_json_round_trip(spark, lake_odd)
     src = Lake(spark, lake_odd).fixture_responses.distinct()
