@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from matchlake.operators.fixtures import backfill_items
 from matchlake.plans import analysis, audits, ingest, serving
 from matchlake.plans.shared import LakeViews
 
@@ -45,6 +46,12 @@ def test_team_match_joins_fixtures_and_statistics_once(spark, lake_small):
     assert "Generate inline" in plan
 
 
+def test_lists_are_searched_for_repeated_ids_once_a_document(spark, lake_small):
+    plan = _optimized(backfill_items(LakeViews(spark, lake_small).lake.backfill_fixtures))
+    assert plan.count("array_distinct") == 1
+    assert plan.index("Generate posexplode") < plan.index("array_distinct"), plan  # below it, so before it
+
+
 def test_landing_cutoff_reaches_the_scan(spark, lake_small):
     cutoff = datetime(2023, 1, 1, tzinfo=timezone.utc)
     df = LakeViews(spark, lake_small, cutoff).current_fixtures
