@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchlake.operators import fixtures as fx
 from matchlake.operators import statistics as st
 from matchlake.schemas import TEAM_MATCH, landed_schema
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Fewest partitions of a new stream's state (if the session allows as many), since their number stays for good.
+LEAST_STATE_PARTITIONS = 16
 
 
 def state_on_disk(spark: SparkSession) -> None:
@@ -30,9 +33,27 @@ def read_landed(spark: SparkSession, name: str, folder: str, max_files: int | No
     return reader.parquet(folder)
 
 
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str | None = None) -> StreamingQuery:
+    """Start a stream that takes in what has landed, its state in two partitions for each task that runs at once.
+
+    Every batch opens and commits the state of all partitions, however little
+    arrived, so Spark's usual 200 would take most of the time.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.trigger(availableNow=True).start(folder)
+    finally:
+        spark.conf.set(key, before)
+
+
 def land_documents(df: DataFrame, folder: str) -> None:
-    """Land documents as Parquet files by landing date (appending, as new files arrive)."""
-    df.withColumn("landing_date", F.to_date("landed_ts")).write.mode("append") \
+    """Land documents as Parquet files by landing date (appending, as new files arrive).
+
+    A date's documents are gathered first, so that not every task writes a file for every date.
+    """
+    df.withColumn("landing_date", F.to_date("landed_ts")).hint("rebalance", "landing_date").write.mode("append") \
         .partitionBy("landing_date").parquet(folder)
 
 
@@ -63,13 +84,11 @@ def run_statistics_stream(spark: SparkSession, fixtures_dir: str, statistics_dir
     stats_docs = read_landed(spark, "statistics_responses", statistics_dir)
     rows = st.weekly_statistics_rows(stats_docs).dropDuplicates(["file_key", "landed_ts"])
     joined = rows.join(finished, rows["idfixture"] == finished["fid"], "inner").drop("fid")
-    q1 = (joined.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/statistics")
-          .trigger(availableNow=True).start(f"{out}/statistics"))
+    q1 = start(spark, joined.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{checkpoint}/statistics"), f"{out}/statistics")
     rejects = st.quarantine_statistics(stats_docs)
-    q2 = (rejects.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/rejects")
-          .trigger(availableNow=True).start(f"{out}/statistics_rejects"))
+    q2 = start(spark, rejects.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{checkpoint}/rejects"), f"{out}/statistics_rejects")
     finish(q1)
     finish(q2)
 
@@ -102,8 +121,8 @@ def run_incremental_ingest(spark: SparkSession, landing_dir: str, out: str, chec
     weekly = fx.weekly_lists(read_landed(spark, "fixture_responses", landing_dir, max_files))
     rows = fx.listed_items(weekly.dropDuplicates(["file_key", "landed_ts"])).select(*fx.INGEST_COLUMNS)
     rejects = fx.fixture_rejects(read_landed(spark, "fixture_responses", landing_dir))
-    queries = [frame.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start(f"{out}/{name}")
+    queries = [start(spark, frame.writeStream.format("parquet").outputMode("append")
+                     .option("checkpointLocation", f"{checkpoint}/{name}"), f"{out}/{name}")
                for name, frame in (("fixtures", rows), ("fixture_rejects", rejects))]
     for query in queries:
         finish(query)

@@ -18,7 +18,7 @@ from matchlake.operators import predictions, standings
 from matchlake.operators import statistics as st
 from matchlake.plans.shared import LakeViews
 from matchlake.session import configure
-from matchlake.streaming.jobs import finish, read_landed, state_on_disk
+from matchlake.streaming.jobs import finish, read_landed, start, state_on_disk
 
 
 def keep_newest(rows: DataFrame, keys: list[str], order: list[Column], checkpoint: str) -> StreamingQuery:
@@ -26,8 +26,7 @@ def keep_newest(rows: DataFrame, keys: list[str], order: list[Column], checkpoin
     state_on_disk(rows.sparkSession)
     newest = (rows.select(*keys, F.struct("*").alias("row"), F.struct(*order).alias("order"))
               .groupBy(*keys).agg(F.max_by("row", "order").alias("row")))
-    return (newest.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start(rows.sparkSession, newest.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint))
 
 
 def read_newest(spark: SparkSession, checkpoint: str) -> DataFrame:
