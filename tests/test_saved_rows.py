@@ -42,7 +42,7 @@ def team_rows(spark):
     return spark.createDataFrame([(i // 2, i % 2, i % 7 // 2, i % 7, i % 9, i % 9 + i % 7, "50%") for i in range(700)], TEAM_MATCH)
 
 
-@pytest.mark.parametrize("job", [modeling.final_xg_model])
+@pytest.mark.parametrize("job", [modeling.final_xg_model, modeling.train_xg_model])
 def test_model_jobs_compute_their_rows_once(spark, computed, team_rows, monkeypatch, job):
     tune = models.tune
     monkeypatch.setattr(models, "tune", lambda spark, fs, trials, seed: tune(spark, fs, 1, seed))
