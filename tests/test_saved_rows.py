@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
 from functools import cached_property
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from matchlake.operators import models
 from matchlake.plans import modeling
@@ -42,6 +45,13 @@ def team_rows(spark):
     return spark.createDataFrame([(i // 2, i % 2, i % 7 // 2, i % 7, i % 9, i % 9 + i % 7, "50%") for i in range(700)], TEAM_MATCH)
 
 
+@pytest.fixture
+def model_path(spark, team_rows) -> str:
+    path = f"{tempfile.mkdtemp(prefix='matchlake-')}/model"
+    PipelineModel(stages=[SQLTransformer(statement="SELECT *, 1.5D AS xgoals FROM __THIS__")]).write().save(path)
+    return path
+
+
 @pytest.mark.parametrize("job", [modeling.final_xg_model, modeling.train_xg_model])
 def test_model_jobs_compute_their_rows_once(spark, computed, team_rows, monkeypatch, job):
     tune = models.tune
@@ -49,3 +59,9 @@ def test_model_jobs_compute_their_rows_once(spark, computed, team_rows, monkeypa
     count = computed("team_match", team_rows)
     assert 0 < job(spark, f"made-up-lake-of-{job.__name__}").count() < 700
     assert count.value == 700
+
+
+def test_scoring_computes_its_rows_once(spark, computed, team_rows, model_path):
+    count = computed("team_match", team_rows)
+    assert modeling.score_team_matches(spark, "made-up-lake", model_path).count() == 700
+    assert count.value == 700
