@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 
 from matchlake.operators import models
-from matchlake.plans import modeling
+from matchlake.plans import modeling, weekly
 from matchlake.plans.shared import LakeViews
 from matchlake.schemas import TEAM_MATCH
 
@@ -65,3 +65,10 @@ def test_scoring_computes_its_rows_once(spark, computed, team_rows, model_path):
     count = computed("team_match", team_rows)
     assert modeling.score_team_matches(spark, "made-up-lake", model_path).count() == 700
     assert count.value == 700
+
+
+def test_rescoring_reads_statistics_once(spark, computed, lake_odd, model_path):
+    documents = LakeViews(spark, lake_odd).weekly_statistics.count()
+    count = computed("weekly_statistics")
+    assert weekly.rescore_changed_matches(spark, lake_odd, model_path).count() > 0
+    assert count.value == documents
