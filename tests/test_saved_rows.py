@@ -72,3 +72,9 @@ def test_rescoring_reads_statistics_once(spark, computed, lake_odd, model_path):
     count = computed("weekly_statistics")
     assert weekly.rescore_changed_matches(spark, lake_odd, model_path).count() > 0
     assert count.value == documents
+
+
+def test_weekly_chain_joins_matches_once(spark, computed, lake_odd, model_path):
+    count = computed("match_candidates")
+    served = weekly.run_weekly_jobs(spark, lake_odd, model_path).count()
+    assert 0 < served <= count.value < 2 * served
